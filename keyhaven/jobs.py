@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaven.operators import reports
+from keyhaven.operators import cleanse, reports
 from keyhaven.sources.tables import Tables
 
 
@@ -110,3 +110,57 @@ def campaign_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comparable_sales_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.comparable_sales_estimate(Tables(spark, tables_dir).property)
+
+
+# ---------------------------------------------------------------- feed cleansing
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.feed_rows(Tables(spark, tables_dir).listing_feed)
+
+
+def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed(spark, tables_dir)
+
+
+def feed_typed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.feed_typed_values(_feed(spark, tables_dir))
+
+
+def parsed_property_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.parsed_property_addresses(_feed(spark, tables_dir))
+
+
+def parsed_bed_bath(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.parsed_bed_bath(_feed(spark, tables_dir))
+
+
+def parsed_agent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.parsed_agent_names(_feed(spark, tables_dir))
+
+
+def parsed_buyer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.parsed_buyer_profiles(_feed(spark, tables_dir))
+
+
+def parsed_buyer_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.parsed_buyer_contacts(_feed(spark, tables_dir))
+
+
+def feed_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.feed_visits(_feed(spark, tables_dir))
+
+
+def parsed_commission_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.parsed_commission_splits(_feed(spark, tables_dir))
+
+
+def feed_required_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.feed_required_documents(_feed(spark, tables_dir))
+
+
+def parsed_lease_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.parsed_lease_periods(_feed(spark, tables_dir))
+
+
+def recoded_feed_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleanse.recoded_feed_codes(_feed(spark, tables_dir))
