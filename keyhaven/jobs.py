@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaven.operators import cleanse, reports
-from keyhaven.sources.tables import Tables
+from keyhaven.operators import cleanse, nested, quality, reports
+from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
 
 
 # ---------------------------------------------------------------- reports
@@ -164,3 +164,62 @@ def parsed_lease_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recoded_feed_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse.recoded_feed_codes(_feed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- nested child tables
+
+def client_role_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nested.client_role_rows(Tables(spark, tables_dir).client)
+
+
+def property_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nested.property_feature_rows(Tables(spark, tables_dir).property)
+
+
+def commission_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nested.commission_rows(Tables(spark, tables_dir).deal)
+
+
+def payment_record_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nested.payment_record_rows(Tables(spark, tables_dir).lease)
+
+
+# ---------------------------------------------------------------- integrity
+
+def _snapshot(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return {name: t[name] for name in SNAPSHOT_TABLES}
+
+
+def required_column_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.required_column_violations(_snapshot(spark, tables_dir))
+
+
+def capacity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.capacity_violations(_snapshot(spark, tables_dir))
+
+
+def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.domain_violations(_snapshot(spark, tables_dir))
+
+
+def unique_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unique_key_violations(_snapshot(spark, tables_dir))
+
+
+def reference_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reference_violations(_snapshot(spark, tables_dir))
+
+
+def check_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_rule_violations(_snapshot(spark, tables_dir))
+
+
+def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.integrity_audit(_snapshot(spark, tables_dir))
+
+
+def client_delete_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletability of every client (the audit form of a delete request)."""
+    t = Tables(spark, tables_dir)
+    return quality.client_delete_check(t.client, t.appointment, t.deal, t.lease)
