@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaven.operators import cleanse, nested, quality, reports
+from keyhaven.operators import changes, cleanse, nested, quality, reports
 from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
 
 
@@ -223,3 +223,47 @@ def client_delete_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deletability of every client (the audit form of a delete request)."""
     t = Tables(spark, tables_dir)
     return quality.client_delete_check(t.client, t.appointment, t.deal, t.lease)
+
+
+# ---------------------------------------------------------------- captured changes
+
+def deal_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.deal_change_rows(Tables(spark, tables_dir).change_event)[0]
+
+
+def lead_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.lead_change_rows(Tables(spark, tables_dir).change_event)[0]
+
+
+def deal_state_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return changes.deal_state_from_changes(t.deal, changes.deal_change_rows(t.change_event)[0])
+
+
+def close_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return changes.close_properties(t.property, changes.deal_change_rows(t.change_event)[0])
+
+
+def accrue_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return changes.accrue_commissions(t.deal, t.employee, changes.deal_change_rows(t.change_event)[0])
+
+
+def convert_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return changes.convert_leads(t.client_lead, t.client, changes.lead_change_rows(t.change_event)[0])
+
+
+def number_new_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return changes.number_new_employees(t.change_event, t.employee, t.office)
+
+
+def stamp_property_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return changes.stamp_property_updates(t.property, t.change_event, changes.deal_change_rows(t.change_event)[0])
+
+
+def apply_column_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.apply_column_defaults(Tables(spark, tables_dir).change_event)
