@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaven.operators import changes, cleanse, nested, quality, reports
+from keyhaven.operators import changes, cleanse, load, nested, quality, reports
 from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
 
 
@@ -267,3 +267,97 @@ def stamp_property_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_column_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.apply_column_defaults(Tables(spark, tables_dir).change_event)
+
+
+# ---------------------------------------------------------------- feed load
+
+def _staged(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return t, load.stage_feed(cleanse.feed_rows(t.listing_feed))
+
+
+def feed_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_offices(staged, t.office)
+
+
+def feed_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_employees(staged, t.employee)
+
+
+def feed_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_clients(staged, t.client)
+
+
+def feed_client_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_client_roles(load.feed_clients(staged, t.client), staged)
+
+
+def feed_property_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_property_types(staged, t.property_type)
+
+
+def feed_property_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_property_upsert(staged, t.property).drop("property_id", "listing_key")
+
+
+def feed_property_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, staged = _staged(spark, tables_dir)
+    return load.feed_property_features(staged)
+
+
+def feed_transaction_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_transaction_upsert(staged, t.deal).drop("transaction_id")
+
+
+def feed_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, staged = _staged(spark, tables_dir)
+    return load.feed_appointments(staged)
+
+
+def feed_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_commissions(staged, t.deal)
+
+
+def feed_deal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_deal_documents(staged, load.feed_transaction_upsert(staged, t.deal))
+
+
+def feed_client_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, staged = _staged(spark, tables_dir)
+    return load.feed_client_leads(staged)
+
+
+def feed_property_media(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_property_media(staged, load.feed_property_upsert(staged, t.property))
+
+
+def feed_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_leases(staged, t.lease)
+
+
+def feed_lease_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_lease_payments(load.feed_leases(staged, t.lease))
+
+
+def feed_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, staged = _staged(spark, tables_dir)
+    return load.feed_campaigns(staged)
+
+
+def feed_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load.feed_entity_keys(load.feed_offices(staged, t.office), load.feed_employees(staged, t.employee),
+                                 load.feed_clients(staged, t.client), load.feed_property_upsert(staged, t.property),
+                                 load.feed_transaction_upsert(staged, t.deal))
