@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyhaven.operators import changes, cleanse, load, nested, quality, reports
+from keyhaven.plans import change as change_plan
+from keyhaven.plans import load as load_plan
+from keyhaven.session import scratch_path
+from keyhaven.sources import snapshot
 from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
 
 
@@ -361,3 +365,30 @@ def feed_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.feed_entity_keys(load.feed_offices(staged, t.office), load.feed_employees(staged, t.employee),
                                  load.feed_clients(staged, t.client), load.feed_property_upsert(staged, t.property),
                                  load.feed_transaction_upsert(staged, t.deal))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, staged = _staged(spark, tables_dir)
+    return load_plan.quarantine(staged, t.office, t.property, t.lease)
+
+
+def load_feed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the whole feed load on top of the snapshot."""
+    t = Tables(spark, tables_dir)
+    feed = cleanse.feed_rows(t.listing_feed)
+    new, rejects = load_plan.normalize(feed, _snapshot(spark, tables_dir))
+    return load_plan.load_counts(feed, new, rejects)
+
+
+def apply_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of every output of the whole change job."""
+    t = Tables(spark, tables_dir)
+    return change_plan.change_summary(change_plan.apply_changes(t.change_event, _snapshot(spark, tables_dir)))
+
+
+def write_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the ten snapshot tables under ``target`` (a fresh folder in the checkpoint area by default)."""
+    target = target or scratch_path(spark, "snapshot")
+    return snapshot.write_snapshot(_snapshot(spark, tables_dir), target)
