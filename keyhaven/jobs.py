@@ -15,6 +15,7 @@ from keyhaven.plans import load as load_plan
 from keyhaven.session import scratch_path
 from keyhaven.sources import snapshot
 from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
+from keyhaven.streaming import jobs as streams
 
 
 # ---------------------------------------------------------------- reports
@@ -392,3 +393,32 @@ def write_snapshot(spark: SparkSession, tables_dir: str, target: str | None = No
     """Write the ten snapshot tables under ``target`` (a fresh folder in the checkpoint area by default)."""
     target = target or scratch_path(spark, "snapshot")
     return snapshot.write_snapshot(_snapshot(spark, tables_dir), target)
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_feed_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed file(s) of ``tables_dir`` into a fresh staged-feed sink."""
+    work = scratch_path(spark, "feed-intake")
+    return streams.feed_intake(spark, tables_dir, f"{work}/staged", f"{work}/checkpoint",
+                               pattern="listing_feed*.parquet")
+
+
+def stream_deal_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return streams.deal_state(spark, t.deal, tables_dir, scratch_path(spark, "deal-state"))
+
+
+def stream_commission_accrual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return streams.commission_accrual(spark, t.deal, t.employee, tables_dir, scratch_path(spark, "accrual"))
+
+
+def stream_lead_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return streams.lead_conversion(spark, t.client_lead, t.client, tables_dir, scratch_path(spark, "conversion"))
+
+
+def stream_lead_source_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return streams.lead_source_funnel(spark, t.client_lead, tables_dir, scratch_path(spark, "funnel"))
