@@ -28,10 +28,16 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def null_tokens(c: Column | str) -> Column:
+def missing_tokens() -> Column:
+    """The missing-value tokens as one array literal, built once and shared by every column."""
+    return F.array(*[F.lit(t) for t in NA_TOKENS])
+
+
+def null_tokens(c: Column | str, tokens: Column | None = None) -> Column:
     """NULL for an empty cell or a missing-value token; other text unchanged."""
     c = col_of(c)
-    return F.when(c.isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    tokens = missing_tokens() if tokens is None else tokens
+    return F.when(F.array_contains(tokens, c), F.lit(None).cast("string")).otherwise(c)
 
 
 def strip(c: Column | str) -> Column:
@@ -89,39 +95,59 @@ def parse_date(c: Column | str, stripped: bool = False) -> Column:
 
 # ---------------------------------------------------------------- records
 
-def with_address_parts(df: DataFrame, source: str, names=("address", "city", "state", "zip_code")) -> DataFrame:
-    """Add street address, city, state and zip parsed from ``<street> <City words> <ST> <zip>``.
+def address_stages(source: str, names=("address", "city", "state", "zip_code")) -> list[dict[str, Column]]:
+    """Projection levels that add street address, city, state and zip parsed from ``source``.
 
     With four or more words the last is the zip and the one before the
     state; the city is the rightmost run of words starting with an upper-case
     letter among the rest, and the other words, in order, are the address.
-    Shorter text is kept whole as the address.  The word array and the
-    run bounds are computed once each, in their own projection.
+    Shorter text is kept whole as the address.  The word array and the run
+    bounds each get their own level, so each is computed once.
     """
-    tmp = [f"_addr_{k}" for k in ("toks", "n", "rest", "caps", "end", "start")]
-    toks, n, rest, caps, end, start = (F.col(t) for t in tmp)
-    df = df.withColumn(tmp[0], words(source))
-    df = df.withColumn(tmp[1], F.size(toks)) \
-        .withColumn(tmp[2], F.slice(toks, 1, F.greatest(F.size(toks) - 2, F.lit(1))))
-    df = df.withColumn(tmp[3], F.transform(rest, lambda t: t.rlike(r"^\p{Lu}")))
+    tag = f"_addr_{names[0]}"
+    toks, n, rest, caps, end, start = (F.col(f"{tag}_{k}") for k in ("toks", "n", "rest", "caps", "end", "start"))
     idx = F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0)))
-    df = df.withColumn(tmp[4], F.array_max(F.filter(idx, lambda i: F.get(caps, i))))
-    df = df.withColumn(tmp[5], F.coalesce(
-        F.array_max(F.filter(idx, lambda i: (i < end) & ~F.get(caps, i))) + 1, F.lit(0)))
     k = n - 2
     city = F.when(end.isNotNull(), F.array_join(F.slice(rest, start + 1, end - start + 1), " "))
     street_words = F.when(end.isNull(), rest).otherwise(
         F.concat(F.slice(rest, 1, start), F.slice(rest, end + 2, F.greatest(k - end - 1, F.lit(0)))))
     long_enough = n >= 4
     raw = F.col(source)
-    df = df.withColumns({
-        names[0]: F.when(raw.isNull(), F.lit(None).cast("string"))
-                   .when(long_enough, nullif_empty(F.array_join(street_words, " "))).otherwise(raw),
-        names[1]: F.when(long_enough, nullif_empty(city)),
-        names[2]: F.when(long_enough, F.get(toks, n - 2)),
-        names[3]: F.when(long_enough, F.get(toks, n - 1)),
-    })
-    return df.drop(*tmp)
+    return [
+        {f"{tag}_toks": words(source)},
+        {f"{tag}_n": F.size(toks), f"{tag}_rest": F.slice(toks, 1, F.greatest(F.size(toks) - 2, F.lit(1)))},
+        {f"{tag}_caps": F.transform(rest, lambda t: t.rlike(r"^\p{Lu}"))},
+        {f"{tag}_end": F.array_max(F.filter(idx, lambda i: F.get(caps, i)))},
+        {f"{tag}_start": F.coalesce(F.array_max(F.filter(idx, lambda i: (i < end) & ~F.get(caps, i))) + 1, F.lit(0))},
+        {names[0]: F.when(raw.isNull(), F.lit(None).cast("string"))
+                    .when(long_enough, nullif_empty(F.array_join(street_words, " "))).otherwise(raw),
+         names[1]: F.when(long_enough, nullif_empty(city)),
+         names[2]: F.when(long_enough, F.get(toks, n - 2)),
+         names[3]: F.when(long_enough, F.get(toks, n - 1))},
+    ]
+
+
+def apply_stages(df: DataFrame, *stage_lists: list[dict[str, Column]]) -> DataFrame:
+    """Apply several parsers' projection levels together, one ``withColumns`` per level.
+
+    Level i of every parser is added in the same projection, so the plan
+    grows by a handful of projections however many fields are parsed.
+    Temporary columns (names starting with an underscore) are dropped at the end.
+    """
+    depth = max(len(stages) for stages in stage_lists)
+    for level in range(depth):
+        merged: dict[str, Column] = {}
+        for stages in stage_lists:
+            if level < len(stages):
+                merged.update(stages[level])
+        df = df.withColumns(merged)
+    temporary = [c for c in df.columns if c.startswith(("_addr_", "_words_", "_cp_"))]
+    return df.drop(*temporary)
+
+
+def with_address_parts(df: DataFrame, source: str, names=("address", "city", "state", "zip_code")) -> DataFrame:
+    """Add street address, city, state and zip parsed from ``source`` (see :func:`address_stages`)."""
+    return apply_stages(df, address_stages(source, names))
 
 
 BED_BATH = r"([0-9]+BR|Studio)/([0-9]+(\.[0-9]+)?)BA"
@@ -140,16 +166,22 @@ def bed_bath(c: Column | str) -> dict[str, Column]:
     }
 
 
-def with_name_parts(df: DataFrame, source: str, first: str, last: str) -> DataFrame:
-    """Add the first word and the remaining words (joined by single spaces); blank text gives NULLs."""
+def name_stages(source: str, first: str, last: str) -> list[dict[str, Column]]:
+    """Projection levels adding the first word and the remaining words (joined by single spaces).
+
+    Blank or NULL text gives NULL for both.
+    """
     tmp = f"_words_{first}"
     toks = F.col(tmp)
     has = F.coalesce(F.size(toks) > 0, F.lit(False))
-    return (df.withColumn(tmp, words(source))
-            .withColumns({first: F.when(has, F.get(toks, 0)),
-                          last: F.when(has, F.array_join(F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(1))),
-                                                         " "))})
-            .drop(tmp))
+    return [{tmp: words(source)},
+            {first: F.when(has, F.get(toks, 0)),
+             last: F.when(has, F.array_join(F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(1))), " "))}]
+
+
+def with_name_parts(df: DataFrame, source: str, first: str, last: str) -> DataFrame:
+    """Add first and last names split from ``source`` (see :func:`name_stages`)."""
+    return apply_stages(df, name_stages(source, first, last))
 
 
 def _scaled(part: Column, plain: Column) -> Column:
@@ -158,8 +190,8 @@ def _scaled(part: Column, plain: Column) -> Column:
             .otherwise(plain))
 
 
-def with_client_profile(df: DataFrame, source: str, prefix: str = "") -> DataFrame:
-    """Add name, profession, budget bounds and notes parsed from ``name | profession | Budget lo-hi | notes``.
+def client_profile_stages(source: str, prefix: str = "") -> list[dict[str, Column]]:
+    """Projection levels adding name, profession, budget bounds and notes from ``name | profession | budget | notes``.
 
     Fields are stripped; a missing field is NULL.  The budget needs the word
     ``Budget`` and a hyphen; each bound is scaled by its own ``M`` or ``K``.
@@ -167,24 +199,30 @@ def with_client_profile(df: DataFrame, source: str, prefix: str = "") -> DataFra
     unscaled; when the lower bound does not parse, both are NULL.
     """
     out = {k: f"{prefix}{k}" for k in ("name", "profession", "budget_min", "budget_max", "notes")}
-    df = df.withColumn("_cp_fields", split_on(F.col(source), PIPE))
-    fields = F.col("_cp_fields")
-    df = df.withColumns({out["name"]: strip(F.get(fields, 0)), out["profession"]: strip(F.get(fields, 1)),
-                         "_cp_budget": strip(F.get(fields, 2)), out["notes"]: strip(F.get(fields, 3))})
-    budget = F.col("_cp_budget")
+    tag = f"_cp_{prefix}"
+    fields, budget = F.col(f"{tag}fields"), F.col(f"{tag}budget")
+    parts = F.col(f"{tag}parts")
+    lo_text, hi_text = F.get(parts, 0), F.get(parts, 1)
+    lo_plain, hi_plain = F.col(f"{tag}lo"), F.col(f"{tag}hi")
     rest = F.replace(budget, F.lit("Budget "), F.lit(""))
-    df = df.withColumns({"_cp_range": F.coalesce(budget.contains("Budget") & rest.contains("-"), F.lit(False)),
-                         "_cp_parts": split_on(rest, "-")})
-    lo_text, hi_text = F.get(F.col("_cp_parts"), 0), F.get(F.col("_cp_parts"), 1)
-    df = df.withColumns({"_cp_lo": float_text_decimal(F.regexp_replace(lo_text, "[MK]", ""), 30, 10),
-                         "_cp_hi": float_text_decimal(F.regexp_replace(hi_text, "[MK]", ""), 30, 10)})
-    lo_plain, hi_plain = F.col("_cp_lo"), F.col("_cp_hi")
-    ok = F.col("_cp_range") & lo_plain.isNotNull()
+    ok = F.col(f"{tag}range") & lo_plain.isNotNull()
     lo = F.when(ok & hi_plain.isNotNull(), _scaled(lo_text, lo_plain)).when(ok, lo_plain)
     hi = F.when(ok & hi_plain.isNotNull(), _scaled(hi_text, hi_plain))
-    df = df.withColumns({out["budget_min"]: lo.try_cast("decimal(14,2)"),
-                         out["budget_max"]: hi.try_cast("decimal(14,2)")})
-    return df.drop("_cp_fields", "_cp_budget", "_cp_range", "_cp_parts", "_cp_lo", "_cp_hi")
+    return [
+        {f"{tag}fields": split_on(F.col(source), PIPE)},
+        {out["name"]: strip(F.get(fields, 0)), out["profession"]: strip(F.get(fields, 1)),
+         f"{tag}budget": strip(F.get(fields, 2)), out["notes"]: strip(F.get(fields, 3))},
+        {f"{tag}range": F.coalesce(budget.contains("Budget") & rest.contains("-"), F.lit(False)),
+         f"{tag}parts": split_on(rest, "-")},
+        {f"{tag}lo": float_text_decimal(F.regexp_replace(lo_text, "[MK]", ""), 30, 10),
+         f"{tag}hi": float_text_decimal(F.regexp_replace(hi_text, "[MK]", ""), 30, 10)},
+        {out["budget_min"]: lo.try_cast("decimal(14,2)"), out["budget_max"]: hi.try_cast("decimal(14,2)")},
+    ]
+
+
+def with_client_profile(df: DataFrame, source: str, prefix: str = "") -> DataFrame:
+    """Add the parsed client record fields (see :func:`client_profile_stages`)."""
+    return apply_stages(df, client_profile_stages(source, prefix))
 
 
 def contact_parts(details: Column | str, name: Column) -> dict[str, Column]:

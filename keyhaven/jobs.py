@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaven.operators import changes, cleanse, load, nested, quality, reports
+from keyhaven.operators import changes, cleanse, load, nested, propensity, quality, reports
 from keyhaven.plans import change as change_plan
 from keyhaven.plans import load as load_plan
 from keyhaven.session import scratch_path
@@ -117,6 +117,10 @@ def comparable_sales_estimate(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.comparable_sales_estimate(Tables(spark, tables_dir).property)
 
 
+def lead_conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return propensity.lead_conversion_propensity(Tables(spark, tables_dir).client_lead)
+
+
 # ---------------------------------------------------------------- feed cleansing
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:

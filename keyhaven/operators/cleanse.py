@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyhaven.functions import parse, recode
@@ -28,9 +28,10 @@ def feed_rows(listing_feed: DataFrame) -> DataFrame:
     Exact redeliveries share a ``source_seq`` and collapse to one row; rows
     with copied content but their own ``source_seq`` both stay.
     """
+    tokens = parse.missing_tokens()
     cleaned = listing_feed.select(
         F.col("source_seq").cast("bigint").alias("source_seq"), "received_at",
-        *[parse.null_tokens(F.col(c).cast("string")).alias(c) for c in FEED_TEXT_COLUMNS])
+        *[parse.null_tokens(F.col(c).cast("string"), tokens).alias(c) for c in FEED_TEXT_COLUMNS])
     return cleaned.dropDuplicates(["source_seq"])
 
 
@@ -116,8 +117,13 @@ def feed_required_documents(feed: DataFrame) -> DataFrame:
         .withColumn("document_type", recode.document_type(F.col("document_name")))
 
 
-def parsed_lease_periods(feed: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Lease start and end of each rental row, from the range text or the closing date."""
+def lease_period(as_of: date = DEFAULT_AS_OF) -> dict[str, Column]:
+    """Lease start and end from ``lease_start_end``, else from the closing date or ``as_of``.
+
+    Exactly two dates around ' - ' give the range (a bad end stays NULL);
+    otherwise the lease starts on the closing date (or ``as_of``) and ends
+    365 days later.
+    """
     as_of = as_date(as_of)
     text = F.col("lease_start_end")
     halves = parse.split_on(text, " - ")
@@ -125,11 +131,16 @@ def parsed_lease_periods(feed: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFr
     start = F.when(ranged, parse.parse_date(F.get(halves, 0)))
     end = F.when(ranged, parse.parse_date(F.get(halves, 1)))
     fallback = F.coalesce(parse.parse_date("closing_date"), F.lit(as_of))
+    return {"lease_start": F.coalesce(start, fallback),
+            "lease_end": F.when(start.isNotNull(), end).otherwise(F.date_add(fallback, 365))}
+
+
+def parsed_lease_periods(feed: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Lease start and end of each rental row, from the range text or the closing date."""
+    period = lease_period(as_of)
     rentals = feed.filter((F.col("transaction_type") == "rental") & F.col("monthly_rent").isNotNull())
-    return rentals.select(
-        "source_seq",
-        F.coalesce(start, fallback).alias("lease_start"),
-        F.when(start.isNotNull(), end).otherwise(F.date_add(fallback, 365)).alias("lease_end"))
+    return rentals.select("source_seq", period["lease_start"].alias("lease_start"),
+                          period["lease_end"].alias("lease_end"))
 
 
 def recoded_feed_codes(feed: DataFrame) -> DataFrame:

@@ -45,24 +45,33 @@ def _nullif_zero(c: Column) -> Column:
 def stage_feed(feed: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The feed with every field parsed once, one row per ``source_seq``.
 
-    Jobs downstream select what they need from this frame; a whole load
-    persists it once (it is reused by every table job).
+    A chain of projections over the de-duplicated feed: no join and no
+    further shuffle.  Jobs downstream select what they need (Catalyst prunes
+    the rest); a whole load checkpoints it once, since every table job reads it.
     """
     as_of = as_date(as_of)
-    typed = cleanse.feed_typed_values(feed)
-    typed = typed.select("source_seq", *[F.col(c).alias(f"t_{c}") for c in typed.columns if c != "source_seq"])
-    df = feed.join(typed, "source_seq")
-    df = parse.with_address_parts(df, "property_address_full", ("p_address", "p_city", "p_state", "p_zip"))
-    df = parse.with_address_parts(df, "listing_office_address", ("o_address", "o_city", "o_state", "o_zip"))
-    df = parse.with_name_parts(df, "listing_agent_name", "la_first", "la_last")
-    df = parse.with_name_parts(df, "selling_agent_name", "sa_first", "sa_last")
-    df = parse.with_client_profile(df, "client_buyer_info", prefix="b_")
-    df = parse.with_client_profile(df, "client_seller_info", prefix="s_")
+    text_columns = cleanse.DECIMAL_COLUMNS + ("square_feet",) + cleanse.DATE_COLUMNS
+    df = feed.withColumns({f"_s_{c}": parse.strip(c) for c in text_columns})
+    df = df.withColumns({
+        **{f"t_{c}": parse.plain_decimal(f"_s_{c}", stripped=True) for c in cleanse.DECIMAL_COLUMNS},
+        "t_square_feet": parse.truncated_int("_s_square_feet", stripped=True),
+        **{f"t_{c}": parse.parse_date(f"_s_{c}", stripped=True) for c in cleanse.DATE_COLUMNS},
+    }).drop(*[f"_s_{c}" for c in text_columns])
+    df = parse.apply_stages(
+        df,
+        parse.address_stages("property_address_full", ("p_address", "p_city", "p_state", "p_zip")),
+        parse.address_stages("listing_office_address", ("o_address", "o_city", "o_state", "o_zip")),
+        parse.name_stages("listing_agent_name", "la_first", "la_last"),
+        parse.name_stages("selling_agent_name", "sa_first", "sa_last"),
+        parse.client_profile_stages("client_buyer_info", "b_"),
+        parse.client_profile_stages("client_seller_info", "s_"))
     df = parse.with_name_parts(df, "b_name", "b_first", "b_last")
     contact = parse.contact_parts("client_contact_details", F.col("b_name"))
     bb = parse.bed_bath("bed_bath_info")
     split = parse.commission_split("commission_split_info")
     amount = F.coalesce(_nullif_zero(F.col("t_final_price")), _nullif_zero(F.col("t_offer_amount")))
+    is_lease_row = (F.col("transaction_type") == "rental") & F.col("monthly_rent").isNotNull()
+    period = cleanse.lease_period(as_of)
     df = df.withColumns({
         "b_email": contact["email"], "b_phone": contact["phone"],
         "bedrooms": bb["bedrooms"], "bathrooms": bb["bathrooms"],
@@ -77,9 +86,10 @@ def stage_feed(feed: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
         "has_transaction": F.col("transaction_id").isNotNull() & amount.isNotNull(),
         "listing_key": F.coalesce(F.col("mls_listing_number"),
                                   F.concat(F.lit("#"), F.col("source_seq").cast("string"))),
+        "lease_start": F.when(is_lease_row, period["lease_start"]),
+        "lease_end": F.when(is_lease_row, period["lease_end"]),
     })
-    periods = cleanse.parsed_lease_periods(feed, as_of)
-    return df.join(periods, "source_seq", "left")
+    return df
 
 
 def _has_buyer(staged: DataFrame) -> Column:

@@ -70,8 +70,9 @@ def feed_intake(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint:
                 pattern: str = "listing_feed*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Append newly arrived feed rows, one per ``source_seq``, to the staged feed at ``sink_dir``."""
     raw = _source(spark, source_dir, pattern, schema.FEED_SCHEMA, files_per_batch)
+    tokens = parse.missing_tokens()
     clean = raw.select("source_seq", "received_at",
-                       *[parse.null_tokens(F.col(c)).alias(c) for c in schema.FEED_TEXT_COLUMNS])
+                       *[parse.null_tokens(F.col(c), tokens).alias(c) for c in schema.FEED_TEXT_COLUMNS])
     deduped = clean.dropDuplicates(["source_seq"])
     _run(deduped.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint)
     return spark.read.schema(schema.FEED_SCHEMA).parquet(sink_dir)
