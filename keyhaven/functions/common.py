@@ -31,21 +31,34 @@ def as_date(value) -> date:
     return date.fromisoformat(str(value))
 
 
-def dec(col: Column | str, precision: int = 30, scale: int = 2) -> Column:
+def dec(col: Column | str, precision: int = 28, scale: int = 2) -> Column:
     """Cast to an exact decimal so sums and ratios are computed without float error."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast(f"decimal({precision},{scale})")
 
 
-def exact_mean(col: Column | str, scale: int = 2) -> Column:
-    """Mean that skips NULLs and keeps ten decimal places, so half-up rounding is exact."""
+def ratio(numerator: Column, denominator: Column, num_scale: int = 10, den_scale: int = 0) -> Column:
+    """Exact ``numerator / denominator``, NULL when the denominator is 0 or NULL.
+
+    Spark sizes a decimal quotient from its operands and keeps only six
+    decimals when they are wide, which can turn 37.1549997 into 37.155 and
+    then round it the wrong way.  Narrowing the operands (18 integer digits
+    on top, 20 below) leaves at least 18 exact decimals for the half-up
+    rounding that follows.
+    """
+    return F.try_divide(numerator.try_cast(f"decimal(28,{num_scale})"),
+                        denominator.try_cast(f"decimal(20,{den_scale})"))
+
+
+def exact_mean(col: Column | str, scale: int = 10) -> Column:
+    """Mean that skips NULLs, exact to well beyond the places any report rounds to."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(dec(c, 30, scale)), F.count(c).cast("decimal(20,0)"))
+    return ratio(F.sum(c.try_cast(f"decimal(28,{scale})")), F.count(c), scale, 0)
 
 
 def weighted_mean(value_sum: Column, weight_sum: Column) -> Column:
     """Ratio of two exact sums, NULL when the weight is 0 or NULL."""
-    return F.try_divide(dec(value_sum, 38, 2), dec(weight_sum, 38, 0))
+    return ratio(value_sum, weight_sum)
 
 
 def rounded(col: Column, places: int) -> Column:
@@ -55,7 +68,7 @@ def rounded(col: Column, places: int) -> Column:
 
 def percent(numerator: Column, denominator: Column) -> Column:
     """Exact 100 × n / d, NULL when d is 0 or NULL (unrounded decimal)."""
-    return F.try_divide(dec(numerator, 30, 0) * F.lit(100), dec(denominator, 30, 0))
+    return ratio(numerator.try_cast("decimal(28,10)") * 100, denominator)
 
 
 def count_where(condition: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyhaven.functions.common import (
-    as_date, count_where, dec, exact_mean, months_before, percent, rounded,
+    as_date, count_where, dec, exact_mean, months_before, percent, ratio, rounded,
     start_of, weighted_mean,
 )
 from keyhaven.session import DEFAULT_AS_OF
@@ -70,11 +70,11 @@ def amenity_rent_premium(property: DataFrame, lease: DataFrame) -> DataFrame:
     rows = (active.filter(F.col("current_status") == "rented")
             .select("monthly_rent", "square_footage", F.inline("features")))
     per_sqft = F.when(F.col("square_footage") != 0,
-                      F.try_divide(dec("monthly_rent", 30, 2), dec("square_footage", 20, 0)))
+                      ratio(F.col("monthly_rent"), F.col("square_footage")))
     grouped = (rows.groupBy("feature_type", "feature_name")
                .agg(F.count(F.lit(1)).alias("properties_with_feature"),
                     exact_mean("monthly_rent").alias("_mean_rent"),
-                    exact_mean(per_sqft, 10).alias("_per_sqft"))
+                    exact_mean(per_sqft).alias("_per_sqft"))
                .filter(F.col("properties_with_feature") >= 3))
     return (grouped.select(
         "feature_type", "feature_name", "properties_with_feature",
@@ -120,7 +120,7 @@ def neighborhood_security(property: DataFrame) -> DataFrame:
         "security_properties",
         rounded(F.col("_pct"), 2).alias("security_feature_percentage"),
         rating.alias("security_rating"),
-        rounded(F.try_divide(F.col("_avg_value") * 100, mean_of_areas), 2).alias("relative_value_index"))
+        rounded(ratio(F.col("_avg_value") * 100, mean_of_areas, 10, 10), 2).alias("relative_value_index"))
         .orderBy(F.desc_nulls_first("security_feature_percentage"), F.desc_nulls_first("avg_property_value")))
 
 
@@ -149,13 +149,13 @@ def campaign_effectiveness(marketing_campaign: DataFrame, property: DataFrame,
                  .filter((F.col("status") == "completed") & (F.col("start_date") >= F.lit(since)))
                  .join(property.select("property_id", "current_status"), "property_id"))
     leads_per_dollar = F.when(F.col("actual_cost") != 0,
-                              F.try_divide(dec("leads_generated", 20, 0), dec("actual_cost", 20, 2)))
+                              ratio(F.col("leads_generated"), F.col("actual_cost"), 10, 2))
     grouped = (campaigns.groupBy("campaign_type")
                .agg(F.count(F.lit(1)).alias("total_campaigns"),
                     exact_mean("budget").alias("_b"),
                     exact_mean("actual_cost").alias("_c"),
-                    exact_mean("leads_generated", 0).alias("_l"),
-                    exact_mean(leads_per_dollar, 10).alias("_lpd"),
+                    exact_mean("leads_generated").alias("_l"),
+                    exact_mean(leads_per_dollar).alias("_lpd"),
                     count_where(F.col("current_status") == "sold").alias("properties_sold"))
                .filter(F.col("total_campaigns") >= min_campaigns))
     return (grouped.select(
@@ -186,9 +186,9 @@ def campaign_roi(marketing_campaign: DataFrame, deal: DataFrame, as_of: date = D
     return (out.select(
         "campaign_id", "campaign_name", "actual_cost", "leads_generated",
         revenue.alias("total_revenue"),
-        rounded(F.when(F.col("actual_cost") != 0, F.try_divide(revenue, dec("actual_cost", 20, 2))), 2)
+        rounded(F.when(F.col("actual_cost") != 0, ratio(revenue, F.col("actual_cost"), 10, 2)), 2)
         .alias("roi_multiplier"),
-        rounded(F.when(F.col("leads_generated") != 0, F.try_divide(revenue, dec("leads_generated", 20, 0))), 2)
+        rounded(F.when(F.col("leads_generated") != 0, ratio(revenue, F.col("leads_generated"))), 2)
         .alias("revenue_per_lead"))
         .orderBy(F.desc_nulls_last("roi_multiplier")))
 
@@ -284,17 +284,17 @@ def lease_term_profile(lease: DataFrame) -> DataFrame:
     category = (F.when(duration <= 180, LEASE_TERMS[0])
                 .when(duration <= 365, LEASE_TERMS[1])
                 .otherwise(LEASE_TERMS[2]))
-    ratio = F.when(F.col("security_deposit").isNotNull() & (F.col("monthly_rent") != 0),
-                   F.try_divide(dec("security_deposit", 30, 2), dec("monthly_rent", 30, 2)))
+    deposit_ratio = F.when(F.col("security_deposit").isNotNull() & (F.col("monthly_rent") != 0),
+                   ratio(F.col("security_deposit"), F.col("monthly_rent"), 10, 2))
     leases = lease.filter(F.col("lease_status").isin("active", "expired")) \
         .select(category.alias("lease_term_category"), duration.alias("d"), "monthly_rent",
-                "security_deposit", ratio.alias("r"))
+                "security_deposit", deposit_ratio.alias("r"))
     grouped = leases.groupBy("lease_term_category").agg(
         F.count(F.lit(1)).alias("lease_count"),
-        exact_mean("d", 0).alias("_d"),
+        exact_mean("d").alias("_d"),
         exact_mean("monthly_rent").alias("_rent"),
         exact_mean("security_deposit").alias("_dep"),
-        exact_mean("r", 10).alias("_r"),
+        exact_mean("r").alias("_r"),
         F.min("monthly_rent").alias("_min"),
         F.max("monthly_rent").alias("_max"))
     return (grouped.select(
@@ -317,13 +317,13 @@ def seasonal_sales(deal: DataFrame, property: DataFrame, as_of: date = DEFAULT_A
                          & (F.col("closing_date") >= F.lit(since)))
              .select("property_id", "closing_date", "transaction_amount")
              .join(property.select("property_id", "list_price", "date_listed"), "property_id"))
-    ratio = F.when(F.col("list_price") != 0,
-                   F.try_divide(dec("transaction_amount", 30, 2) * 100, dec("list_price", 30, 2)))
+    sale_to_list = F.when(F.col("list_price") != 0,
+                   ratio(F.col("transaction_amount") * 100, F.col("list_price"), 10, 2))
     grouped = (sales.groupBy(F.quarter("closing_date").alias("quarter"))
                .agg(F.count(F.lit(1)).alias("total_sales"),
                     exact_mean("transaction_amount").alias("_p"),
-                    exact_mean(_days(F.col("closing_date"), F.col("date_listed")), 0).alias("_d"),
-                    exact_mean(ratio, 10).alias("_r"),
+                    exact_mean(_days(F.col("closing_date"), F.col("date_listed"))).alias("_d"),
+                    exact_mean(sale_to_list).alias("_r"),
                     count_where(F.col("transaction_amount") > F.col("list_price")).alias("sales_above_asking")))
     season = F.element_at(F.array(*[F.lit(s) for s in SEASONS]), F.col("quarter"))
     return (grouped.select(
@@ -385,7 +385,7 @@ def size_value(property: DataFrame, deal: DataFrame) -> DataFrame:
                 .select("property_id", "list_price", "square_footage", "date_listed", band.alias("size_category"))
                 .join(sales, "property_id", "left"))
     rows = F.greatest(F.coalesce(F.col("n_sales"), F.lit(0)), F.lit(1))
-    pps = F.when(sqft != 0, F.try_divide(dec("list_price", 30, 2), dec("square_footage", 20, 0)))
+    pps = F.when(sqft != 0, ratio(F.col("list_price"), F.col("square_footage")))
     n_closed = F.coalesce(F.col("n_closed"), F.lit(0))
     days_sum = F.coalesce(F.col("close_days"), F.lit(0)) - n_closed * F.unix_date("date_listed")
     per_listing = listings.select("size_category", rows.alias("w"), "list_price", pps.alias("pps"),
@@ -404,11 +404,11 @@ def size_value(property: DataFrame, deal: DataFrame) -> DataFrame:
     return (grouped.select(
         "size_category", "property_count",
         rounded(weighted_mean(F.col("_price_w"), F.col("property_count")), 0).alias("avg_list_price"),
-        rounded(F.try_divide(F.col("_pps_w"), dec("_pps_n", 38, 0)), 2).alias("avg_price_per_sqft"),
+        rounded(ratio(F.col("_pps_w"), F.col("_pps_n")), 2).alias("avg_price_per_sqft"),
         rounded(F.col("_pps_min"), 2).alias("min_price_per_sqft"),
         rounded(F.col("_pps_max"), 2).alias("max_price_per_sqft"),
         F.col("sold_count").cast("bigint").alias("sold_count"),
-        rounded(F.try_divide(dec("_days", 38, 0), dec("_closed", 38, 0)), 0).alias("avg_days_to_sell"),
+        rounded(ratio(F.col("_days"), F.col("_closed")), 0).alias("avg_days_to_sell"),
         rounded(percent(F.col("sold_count"), F.col("property_count")), 2).alias("sell_through_rate"))
         .orderBy("avg_price_per_sqft"))
 
@@ -424,7 +424,7 @@ def days_on_market_by_type(property: DataFrame, property_type: DataFrame, as_of:
                .agg(F.sum("_days").alias("_days"), F.sum("_n").alias("_n"), F.sum("_rows").alias("properties_count")))
     return (grouped.select(
         "type_name",
-        rounded(F.try_divide(dec("_days", 38, 0), dec("_n", 38, 0)), 2).alias("avg_days_on_market"),
+        rounded(ratio(F.col("_days"), F.col("_n")), 2).alias("avg_days_on_market"),
         F.col("properties_count").cast("bigint").alias("properties_count"))
         .orderBy(F.desc_nulls_first("avg_days_on_market")))
 
@@ -482,8 +482,8 @@ def monthly_revenue_growth(deal: DataFrame, lease: DataFrame, as_of: date = DEFA
     with_total = months.withColumn("total_revenue", total)
     # Months are few (one row per calendar month present), so one ordered window suffices.
     prev = F.lag("total_revenue").over(Window.orderBy("month"))
-    growth = F.when(F.col("prev_month_revenue") != 0, F.try_divide(
-        (F.col("total_revenue") - F.col("prev_month_revenue")) * 100, F.col("prev_month_revenue")))
+    growth = F.when(F.col("prev_month_revenue") != 0, ratio(
+        (F.col("total_revenue") - F.col("prev_month_revenue")) * 100, F.col("prev_month_revenue"), 10, 2))
     return (with_total.withColumn("prev_month_revenue", prev)
             .withColumn("mom_growth_pct", rounded(growth, 2))
             .orderBy("month"))
@@ -511,12 +511,12 @@ def comparable_sales_estimate(property: DataFrame, as_of: date = DEFAULT_AS_OF,
                              & (F.col("sold_price") > 0) & (F.col("square_footage") > 0))
              .groupBy("zip_code", "property_type_id")
              .agg(F.count(F.lit(1)).alias("comp_count"),
-                  F.sum(F.try_divide(dec("sold_price", 30, 2), dec("square_footage", 20, 0)).cast("decimal(38,12)"))
+                  F.sum(ratio(F.col("sold_price"), F.col("square_footage"), 10, 0).try_cast("decimal(28,12)"))
                   .alias("_pps_sum")))
     active = property.filter((F.col("current_status") == "active") & (F.col("square_footage") != 0)) \
         .select("property_id", "list_price", "square_footage", "zip_code", "property_type_id")
     joined = active.join(comps, ["zip_code", "property_type_id"], "left")
-    mean_pps = F.try_divide(F.col("_pps_sum"), dec("comp_count", 20, 0))
+    mean_pps = ratio(F.col("_pps_sum"), F.col("comp_count"), 12, 0)
     return joined.select(
         "property_id", "list_price",
         F.coalesce(F.col("comp_count"), F.lit(0)).alias("comp_count"),
@@ -629,7 +629,7 @@ def management_scorecard(office: DataFrame, employee: DataFrame, property: DataF
         rounded(weighted_mean(F.col("rent_w"), F.col("rent_n_w")), 0).alias("avg_rent_managed"),
         F.col("done_w").cast("bigint").alias("successful_transactions"),
         F.col("appointments").cast("bigint").alias("appointments_handled"),
-        rounded(F.try_divide(dec("days_w", 38, 0), dec("closed_w", 38, 0)), 0).alias("avg_days_to_complete"),
+        rounded(ratio(F.col("days_w"), F.col("closed_w")), 0).alias("avg_days_to_complete"),
         F.try_divide(F.col("listings"), F.col("staff")).cast("bigint").cast("double").alias("properties_per_agent"),
         rounded(rate, 2).alias("success_rate"),
         rating.alias("performance_rating"))
