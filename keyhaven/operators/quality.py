@@ -85,57 +85,67 @@ def domain_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([_rules_to_rows(all_tables[t][0], t, all_tables[t][1], rules) for t, rules in by_table.items()])
 
 
-def _repeats(df: DataFrame, table: str, id_col: str, key_cols: list[str], rule: str) -> DataFrame:
-    """Rows whose key is held by a row with a smaller id (NULL keys never conflict)."""
-    pairs = df.select(F.col(id_col).alias("_id"), *key_cols).filter(
-        reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])).distinct()
-    first = pairs.groupBy(*key_cols).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")) \
-        .filter(F.col("_n") > 1)
-    later = pairs.join(first, key_cols).filter(F.col("_id") > F.col("_first"))
-    return later.select(F.lit(table).alias("table_name"), F.col("_id").cast("bigint").alias("row_id"),
-                        F.lit(rule).alias("rule"))
-
-
 def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows repeating a primary or unique key value held by an earlier row."""
-    frames = []
-    for table, key in schema.PRIMARY_KEY.items():
-        if table not in tables:
-            continue
-        dup = tables[table].groupBy(key).count().filter(F.col("count") > 1).select(
-            F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("row_id"),
-            F.lit(f"unique:{table}.{key}").alias("rule"))
-        frames.append(dup)
+    """Rows repeating a primary or unique key value held by a row with a smaller first column.
+
+    All keys of all tables are checked together: each row contributes
+    (table, key, row id, value) for every key it has, values are reduced to
+    distinct (id, value) pairs, and one aggregate finds each value's first
+    id.  NULL values never conflict.
+    """
+    keyed = []
     for table, col in schema.UNIQUE_KEYS:
         if table in tables:
-            frames.append(_repeats(tables[table], table, schema.PRIMARY_KEY[table], [col], f"unique:{table}.{col}"))
+            keyed.append(tables[table].select(
+                F.lit(table).alias("t"), F.lit(col).alias("k"),
+                F.col(schema.PRIMARY_KEY[table]).cast("bigint").alias("id"), F.col(col).cast("string").alias("v")))
     if "client" in tables:
         roles = child_table(tables, "client_role")
-        frames.append(_repeats(roles, "client_role", "client_role_id", ["client_id", "role_type"],
-                               "unique:client_role.role_type"))
-    return _union(frames)
+        keyed.append(roles.select(F.lit("client_role").alias("t"), F.lit("role_type").alias("k"),
+                                  F.col("client_role_id").alias("id"),
+                                  F.when(F.col("role_type").isNotNull(),
+                                         F.concat_ws("\u001f", F.col("client_id").cast("string"), "role_type"))
+                                  .alias("v")))
+    pairs = _union(keyed).filter(F.col("v").isNotNull()).distinct()
+    firsts = pairs.groupBy("t", "k", "v").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")) \
+        .filter(F.col("n") > 1)
+    later = pairs.join(firsts, ["t", "k", "v"]).filter(F.col("id") > F.col("first_id"))
+    repeats = later.select(F.col("t").alias("table_name"), F.col("id").alias("row_id"),
+                           F.concat(F.lit("unique:"), "t", F.lit("."), "k").alias("rule"))
+    primary = _union([tables[t].select(F.lit(t).alias("table_name"), F.col(k).cast("bigint").alias("row_id"),
+                                       F.lit(f"unique:{t}.{k}").alias("rule"))
+                      for t, k in schema.PRIMARY_KEY.items() if t in tables])
+    duplicated = primary.groupBy("table_name", "row_id", "rule").count().filter(F.col("count") > 1) \
+        .drop("count")
+    return repeats.unionByName(duplicated)
 
 
 def reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL foreign key matches no parent row.
 
-    Foreign-key values are reduced to their distinct set before the
-    anti-join with the parent keys; only the (small) set of dangling values is
-    joined back to the child rows, so a hot agent id costs one row in the
-    shuffle.
+    Every foreign key of every table is checked in one pass: child rows are
+    tagged with their parent table, the (parent, key) values are reduced to
+    their distinct set before the anti-join with all parent keys, and only
+    the (small) set of dangling values is joined back to the child rows, so
+    a hot agent id costs one row per task in the shuffle.
     """
-    frames = []
+    by_table: dict[str, list[Column]] = {}
+    parents: dict[str, DataFrame] = {}
     for table, col, parent, parent_key in schema.REFERENCES:
         if table not in tables or parent not in tables:
             continue
-        child = tables[table].select(F.col(schema.PRIMARY_KEY[table]).alias("_id"), F.col(col).alias("_fk")) \
-            .filter(F.col("_fk").isNotNull())
-        parents = tables[parent].select(F.col(parent_key).alias("_fk"))
-        dangling = child.select("_fk").distinct().join(parents, "_fk", "left_anti")
-        frames.append(child.join(dangling, "_fk", "left_semi").select(
-            F.lit(table).alias("table_name"), F.col("_id").cast("bigint").alias("row_id"),
+        by_table.setdefault(table, []).append(F.struct(
+            F.lit(parent).alias("parent"), F.col(col).cast("bigint").alias("fk"),
             F.lit(f"ref:{table}.{col}").alias("rule")))
-    return _union(frames)
+        parents[parent] = tables[parent].select(F.lit(parent).alias("parent"),
+                                                F.col(parent_key).cast("bigint").alias("fk"))
+    child = _union([
+        tables[t].select(F.lit(t).alias("table_name"), F.col(schema.PRIMARY_KEY[t]).cast("bigint").alias("row_id"),
+                         F.inline(F.filter(F.array(*refs), lambda r: r["fk"].isNotNull())))
+        for t, refs in by_table.items()])
+    keys = _union(list(parents.values()))
+    dangling = child.select("parent", "fk").distinct().join(keys, ["parent", "fk"], "left_anti")
+    return child.join(dangling, ["parent", "fk"], "left_semi").select(*VIOLATION_COLUMNS)
 
 
 def _fails(pred: Column, name: str) -> Column:
