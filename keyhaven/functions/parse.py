@@ -28,16 +28,14 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def missing_tokens() -> Column:
-    """The missing-value tokens as one array literal, built once and shared by every column."""
-    return F.array(*[F.lit(t) for t in NA_TOKENS])
+def null_tokens(c: Column | str) -> Column:
+    """NULL for an empty cell or a missing-value token; other text unchanged.
 
-
-def null_tokens(c: Column | str, tokens: Column | None = None) -> Column:
-    """NULL for an empty cell or a missing-value token; other text unchanged."""
+    ``isin`` over literals is planned as a hash-set lookup, so the 19 tokens
+    cost one probe per value.
+    """
     c = col_of(c)
-    tokens = missing_tokens() if tokens is None else tokens
-    return F.when(F.array_contains(tokens, c), F.lit(None).cast("string")).otherwise(c)
+    return F.when(c.isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
 def strip(c: Column | str) -> Column:

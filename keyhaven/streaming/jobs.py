@@ -70,9 +70,8 @@ def feed_intake(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint:
                 pattern: str = "listing_feed*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Append newly arrived feed rows, one per ``source_seq``, to the staged feed at ``sink_dir``."""
     raw = _source(spark, source_dir, pattern, schema.FEED_SCHEMA, files_per_batch)
-    tokens = parse.missing_tokens()
     clean = raw.select("source_seq", "received_at",
-                       *[parse.null_tokens(F.col(c), tokens).alias(c) for c in schema.FEED_TEXT_COLUMNS])
+                       *[parse.null_tokens(F.col(c)).alias(c) for c in schema.FEED_TEXT_COLUMNS])
     deduped = clean.dropDuplicates(["source_seq"])
     _run(deduped.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint)
     return spark.read.schema(schema.FEED_SCHEMA).parquet(sink_dir)
@@ -108,10 +107,38 @@ def changes_state_schema() -> str:
             + ", ".join(f"{name} {t}" for name, t in changes.DEAL_FIELDS))
 
 
-def _log_batch(batch: DataFrame, log_dir: str) -> DataFrame:
-    """Append a micro-batch to the raw change log and return the whole log so far (one row per change)."""
-    batch.write.mode("append").parquet(log_dir)
-    return batch.sparkSession.read.schema(CHANGE_SCHEMA).parquet(log_dir).dropDuplicates(["change_id"])
+LOG_BUCKETS = 1024  # change-log partitions; a micro-batch reads only the buckets its keys fall in
+
+
+def _bucket(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(LOG_BUCKETS))
+
+
+LOGGED_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("bucket", T.LongType())])
+
+
+def _append_bucketed(df: DataFrame, path: str, key: str) -> list[int]:
+    """Append ``df`` partitioned by a hash bucket of ``key``; returns the buckets written (at most 1024)."""
+    tagged = df.withColumn("bucket", _bucket(key))
+    tagged.write.mode("append").partitionBy("bucket").parquet(path)
+    return [r[0] for r in tagged.select("bucket").distinct().collect()]
+
+
+def _read_buckets(spark: SparkSession, path: str, schema_: T.StructType, buckets: list[int]) -> DataFrame:
+    """Only the partitions of ``path`` whose bucket is listed (partition pruning)."""
+    return spark.read.schema(schema_).parquet(path).filter(F.col("bucket").isin(buckets)).drop("bucket")
+
+
+def _log_batch(batch: DataFrame, log_dir: str, key: str) -> DataFrame:
+    """Append a micro-batch to the change log and return the log of the buckets it touched.
+
+    The log is partitioned by a hash bucket of ``key``; the touched bucket
+    numbers prune the read to the files that can hold those keys' histories,
+    so a batch's cost does not grow with the whole log.  Redelivered changes
+    collapse on ``change_id``.
+    """
+    buckets = _append_bucketed(batch, log_dir, key)
+    return _read_buckets(batch.sparkSession, log_dir, LOGGED_SCHEMA, buckets).dropDuplicates(["change_id"])
 
 
 def commission_accrual(spark: SparkSession, deal: DataFrame, employee: DataFrame, source_dir: str, work_dir: str,
@@ -121,7 +148,7 @@ def commission_accrual(spark: SparkSession, deal: DataFrame, employee: DataFrame
     versions = os.path.join(work_dir, "commission_versions")
 
     def accrue_batch(batch: DataFrame, batch_id: int) -> None:
-        log = _log_batch(batch, log_dir)
+        log = _log_batch(batch, log_dir, "entity_id")
         touched = batch.select(F.col("entity_id").alias("transaction_id")).distinct()
         parsed, _ = changes.deal_change_rows(log)
         history = parsed.join(touched, "transaction_id", "left_semi")
@@ -140,12 +167,23 @@ def lead_conversion(spark: SparkSession, client_lead: DataFrame, client: DataFra
     log_dir = os.path.join(work_dir, "lead_log")
     versions = os.path.join(work_dir, "client_versions")
 
+    index_dir = os.path.join(work_dir, "email_index")
+    index_schema = T.StructType([T.StructField("email", T.StringType()), T.StructField("lead_id", T.LongType()),
+                                 T.StructField("bucket", T.LongType())])
+
     def convert_batch(batch: DataFrame, batch_id: int) -> None:
-        log = _log_batch(batch, log_dir)
-        parsed, _ = changes.lead_change_rows(log)
+        spark_ = batch.sparkSession
+        _append_bucketed(batch, log_dir, "entity_id")
         batch_rows, _ = changes.lead_change_rows(batch)
-        emails = batch_rows.select("email").filter(F.col("email").isNotNull()).distinct()
-        leads = parsed.join(emails, "email", "left_semi").select("lead_id").distinct()
+        pairs = batch_rows.select("email", "lead_id").filter(F.col("email").isNotNull()).distinct()
+        email_buckets = _append_bucketed(pairs, index_dir, "email")
+        # Every lead that ever carried one of this batch's emails, found through the email index...
+        leads = _read_buckets(spark_, index_dir, index_schema, email_buckets) \
+            .join(pairs.select("email").distinct(), "email", "left_semi").select("lead_id").distinct()
+        lead_buckets = [r[0] for r in leads.select(_bucket("lead_id")).distinct().collect()]
+        # ...and their whole histories, read from the lead buckets that hold them.
+        log = _read_buckets(spark_, log_dir, LOGGED_SCHEMA, lead_buckets).dropDuplicates(["change_id"])
+        parsed, _ = changes.lead_change_rows(log)
         history = parsed.join(leads, "lead_id", "left_semi")
         changes.convert_leads(client_lead, client, history) \
             .withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(versions)
