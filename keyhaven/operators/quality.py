@@ -124,10 +124,10 @@ def reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL foreign key matches no parent row.
 
     Every foreign key of every table is checked in one pass: child rows are
-    tagged with their parent table, the (parent, key) values are reduced to
-    their distinct set before the anti-join with all parent keys, and only
-    the (small) set of dangling values is joined back to the child rows, so
-    a hot agent id costs one row per task in the shuffle.
+    tagged with their parent table, references and parent keys meet in one
+    aggregate per (parent, key) value (partial aggregation turns a hot agent
+    id into one row per task), and only the dangling values are joined back
+    to the child rows.
     """
     by_table: dict[str, list[Column]] = {}
     parents: dict[str, DataFrame] = {}
@@ -143,9 +143,13 @@ def reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
         tables[t].select(F.lit(t).alias("table_name"), F.col(schema.PRIMARY_KEY[t]).cast("bigint").alias("row_id"),
                          F.inline(F.filter(F.array(*refs), lambda r: r["fk"].isNotNull())))
         for t, refs in by_table.items()])
-    keys = _union(list(parents.values()))
-    dangling = child.select("parent", "fk").distinct().join(keys, ["parent", "fk"], "left_anti")
-    return child.join(dangling, ["parent", "fk"], "left_semi").select(*VIOLATION_COLUMNS)
+    # One aggregate over references and parent keys marks the values no parent holds.  (An anti-join
+    # here would be pushed through the union into every branch, recomputing the key set per table.)
+    marked = child.select("parent", "fk", F.lit(0).alias("is_key")).unionByName(
+        _union(list(parents.values())).select("parent", "fk", F.lit(1).alias("is_key")))
+    dangling = marked.groupBy("parent", "fk").agg(F.max("is_key").alias("found")) \
+        .filter(F.col("found") == 0).select("parent", "fk")
+    return dangling.join(child, ["parent", "fk"]).select(*VIOLATION_COLUMNS)
 
 
 def _fails(pred: Column, name: str) -> Column:
