@@ -214,23 +214,36 @@ def convert_leads(client_lead: DataFrame, client: DataFrame, lead_changes: DataF
     return first.select("_w.*")
 
 
-def number_new_employees(change_event: DataFrame, employee: DataFrame, office: DataFrame) -> DataFrame:
-    """Employee codes for inserted employees: office code, hyphen, running number of at least four digits."""
-    inserts = parse_payload(captured(change_event, "employee", "insert"),
-                            (("employee_id", "bigint"), ("office_id", "bigint")))
-    hires = inserts.filter(~F.col("_bad")).select("change_id", "employee_id", "office_id") \
-        .join(office.select("office_id", F.concat(F.col("office_code"), F.lit("-")).alias("prefix")), "office_id")
+def assign_employee_codes(hires: DataFrame, employee: DataFrame, office: DataFrame, order: str) -> DataFrame:
+    """Add ``employee_code`` to new hires: office code, hyphen, running number of at least four digits.
+
+    ``hires`` carries ``office_id`` and an ordering column.  The number
+    continues from the highest integer suffix after the same prefix among
+    stored codes (offices sharing a code share one numbering) and is padded
+    to four digits but never cut.  Hires whose office is unknown get no row.
+    """
+    prefixed = hires.join(office.select("office_id", F.concat(F.col("office_code"), F.lit("-")).alias("prefix")),
+                          "office_id")
     code_shape = r"^(.*-)([0-9]+)$"
     existing = employee.filter(F.col("employee_code").rlike(code_shape)).select(
         F.regexp_extract("employee_code", code_shape, 1).alias("prefix"),
         F.regexp_extract("employee_code", code_shape, 2).try_cast("decimal(38,0)").alias("n"))
     highest = existing.groupBy("prefix").agg(F.max("n").alias("_base"))
     # One window partition per office-code prefix, holding only that office's new hires.
-    running = F.row_number().over(Window.partitionBy("prefix").orderBy("change_id"))
-    numbered = hires.join(highest, "prefix", "left").withColumn(
+    running = F.row_number().over(Window.partitionBy("prefix").orderBy(order))
+    numbered = prefixed.join(highest, "prefix", "left").withColumn(
         "_num", (F.coalesce(F.col("_base"), F.lit(0)) + running).cast("decimal(38,0)").cast("string"))
     code = F.concat(F.col("prefix"), F.when(F.length("_num") >= 4, F.col("_num")).otherwise(F.lpad("_num", 4, "0")))
-    return numbered.select("employee_id", "change_id", "office_id", code.alias("employee_code"))
+    return numbered.withColumn("employee_code", code).drop("prefix", "_base", "_num")
+
+
+def number_new_employees(change_event: DataFrame, employee: DataFrame, office: DataFrame) -> DataFrame:
+    """Employee codes for inserted employees, numbered in capture order (see :func:`assign_employee_codes`)."""
+    inserts = parse_payload(captured(change_event, "employee", "insert"),
+                            (("employee_id", "bigint"), ("office_id", "bigint")))
+    hires = inserts.filter(~F.col("_bad")).select("change_id", "employee_id", "office_id")
+    return assign_employee_codes(hires, employee, office, "change_id") \
+        .select("employee_id", "change_id", "office_id", "employee_code")
 
 
 def stamp_property_updates(property: DataFrame, change_event: DataFrame, deal_changes: DataFrame) -> DataFrame:

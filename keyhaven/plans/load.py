@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyhaven.operators import load
+from keyhaven.functions.common import as_date
+from keyhaven.operators import changes, load
 from keyhaven.session import DEFAULT_AS_OF, checkpoint_dir
 
 CORE = "row"
@@ -98,14 +99,124 @@ def accepted_rows(staged: DataFrame, rejects: DataFrame, scope: str = CORE) -> D
                        "source_seq", "left_anti")
 
 
+CHILD_STRIDE = 100000  # ids of list items (visits, features, documents): row id × stride + position
+
+
+def _child_id(seq: Column, pos: Column) -> Column:
+    return (F.lit(load.ID_BASE) + seq.cast("bigint") * CHILD_STRIDE + pos + 1).cast("bigint")
+
+
+def _resolved_rows(core: DataFrame, snapshot: dict[str, DataFrame], offices: DataFrame, employees: DataFrame,
+                   clients: DataFrame, types: DataFrame, listings: DataFrame, transactions: DataFrame,
+                   domain: str = load.DEFAULT_DOMAIN) -> DataFrame:
+    """Accepted feed rows with the ids of their office, agents, parties, listing, type and transaction.
+
+    Each id comes from the snapshot when the entity already exists there, else
+    from the rows the load creates; every lookup is an equi-join on a
+    de-duplicated key table, so it is a broadcast or a plain shuffle join.
+    """
+    office_ids = snapshot["office"].groupBy("office_name").agg(F.min("office_id").alias("office_id")) \
+        .unionByName(offices.select("office_name", "office_id"))
+    agent_ids = snapshot["employee"].groupBy("email").agg(F.min("employee_id").alias("employee_id")) \
+        .unionByName(employees.select("email", "employee_id"))
+    type_ids = snapshot["property_type"].groupBy("type_name").agg(F.min("type_id").alias("type_id")) \
+        .unionByName(types.select("type_name", "type_id"))
+    known_clients = snapshot["client"].filter(F.col("email").isNotNull()).groupBy("email") \
+        .agg(F.min("client_id").alias("_known_id"))
+    first_new = clients.groupBy("email").agg(F.min_by("client_id", F.struct("source_seq", "party")).alias("_new_id"))
+    new_buyers = clients.filter(F.col("party") == "buyer").select("source_seq", F.col("client_id").alias("_own_id"))
+    sellers = clients.filter(F.col("party") == "seller").select("source_seq", F.col("client_id").alias("seller_id"))
+
+    def agent_email(prefix: str, email: str) -> Column:
+        return F.coalesce(F.col(email), F.concat(F.lower(F.col(f"{prefix}_first")), F.lit("@" + domain)))
+
+    rows = core.withColumns({
+        "_la_email": F.when(F.col("listing_agent_name").isNotNull(), agent_email("la", "listing_agent_email")),
+        "_sa_email": F.when(F.col("selling_agent_name").isNotNull(), agent_email("sa", "selling_agent_email")),
+    })
+    la = agent_ids.select(F.col("email").alias("_la_email"), F.col("employee_id").alias("listing_agent_id"))
+    sa = agent_ids.select(F.col("email").alias("_sa_email"), F.col("employee_id").alias("selling_agent_id"))
+    buyer_by_email = known_clients.join(first_new, "email", "full").select(
+        F.col("email").alias("b_email"), F.coalesce("_known_id", "_new_id").alias("_reused_id"))
+    return (rows
+            .join(office_ids.withColumnRenamed("office_name", "listing_office_name"), "listing_office_name", "left")
+            .join(la, "_la_email", "left").join(sa, "_sa_email", "left")
+            .join(type_ids.withColumnRenamed("type_name", "r_type_name"), "r_type_name", "left")
+            .join(new_buyers, "source_seq", "left").join(sellers, "source_seq", "left")
+            .join(buyer_by_email, "b_email", "left")
+            .withColumn("buyer_id", F.when(load._has_buyer(rows), F.coalesce("_own_id", "_reused_id")))
+            .join(listings.select("listing_key", "property_id"), "listing_key", "left")
+            .join(transactions.select(F.col("transaction_code").alias("transaction_id"),
+                                      F.col("transaction_id").alias("deal_id")), "transaction_id", "left")
+            .drop("_la_email", "_sa_email", "_own_id", "_reused_id"))
+
+
+def _property_rows(rows: DataFrame, listings: DataFrame, transactions: DataFrame, property: DataFrame,
+                   as_of: date) -> DataFrame:
+    """New listings and stored listings the feed updates, flat, after upserts and closings.
+
+    A listing's status is set by each of its rows (the upsert) and by the
+    insert of a completed transaction on it (the closing); the latest of
+    these, ordered by (source_seq, upsert before closing), wins.  Closings
+    also set the sale date and price.
+    """
+    created = F.lit(as_of).cast("timestamp_ntz")
+    upserts = rows.select("property_id", "source_seq", F.lit(0).alias("step"),
+                          F.col("r_property_status").alias("status"),
+                          F.lit(None).cast("date").alias("closing"), F.lit(None).cast("decimal(12,2)").alias("price"))
+    firsts = rows.select("source_seq", "property_id", "transaction_id", "r_transaction_status", "transaction_type",
+                         "t_closing_date", "amount")
+    inserted = transactions.filter("is_new").select(F.col("transaction_code").alias("transaction_id"),
+                                                    F.col("_first_seq").alias("source_seq"))
+    closings = firsts.join(inserted, ["transaction_id", "source_seq"]) \
+        .filter(F.col("r_transaction_status") == "completed").select(
+            "property_id", "source_seq", F.lit(1).alias("step"),
+            F.when(F.col("transaction_type") == "sale", "sold").when(F.col("transaction_type") == "rental", "rented")
+            .alias("status"), F.col("t_closing_date").alias("closing"),
+            F.col("amount").try_cast("decimal(12,2)").alias("price"))
+    events = upserts.unionByName(closings).filter(F.col("property_id").isNotNull())
+    order = F.struct("source_seq", "step")
+    final = events.groupBy("property_id").agg(
+        F.max_by("status", order).alias("_status"),
+        F.max_by(F.struct("closing", "price"), F.when(F.col("step") == 1, order)).alias("_sold"))
+    first_rows = rows.select(F.col("source_seq").alias("_seq"), F.col("office_id").alias("listing_office_id"),
+                             "listing_agent_id", F.col("type_id").alias("property_type_id"))
+    new = listings.filter("is_new").withColumnRenamed("source_seq", "_seq").join(first_rows, "_seq") \
+        .join(final, "property_id") \
+        .select("property_id", "mls_number", "property_type_id", "listing_office_id", "listing_agent_id",
+                "address", "city", "state", "zip_code", "list_price", "square_footage", "bedrooms", "bathrooms",
+                F.lit(None).cast("int").alias("year_built"), F.lit(None).cast("decimal(8,2)").alias("lot_size"),
+                F.col("_status").alias("current_status"), "date_listed",
+                F.col("_sold.closing").alias("date_sold"), F.col("_sold.price").alias("sold_price"),
+                F.lit(None).cast("string").alias("description"), created.alias("created_at"),
+                created.alias("updated_at"))
+    stored = property.drop("features")
+    updated = stored.join(listings.filter(~F.col("is_new")).select("property_id", F.col("list_price").alias("_price")),
+                          "property_id").join(final, "property_id")
+    updated = updated.withColumns({
+        "current_status": F.col("_status"), "list_price": F.col("_price"),
+        "date_sold": F.when(F.col("_sold").isNotNull(), F.col("_sold.closing")).otherwise(F.col("date_sold")),
+        "sold_price": F.when(F.col("_sold").isNotNull(), F.col("_sold.price")).otherwise(F.col("sold_price")),
+        "updated_at": created}).select(*new.columns)
+    return new.unionByName(updated)
+
+
+def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder (reliable checkpoint) when asked."""
+    return df.checkpoint() if checkpoint else df
+
+
 def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF,
               checkpoint: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
-    """New rows for every table from the accepted feed rows, plus the rejections.
+    """The rows the feed adds to (or changes in) each of the sixteen flat tables, plus the rejections.
 
     ``feed`` is the de-duplicated feed (``feed_rows``).  Core rejections drop
     the whole row before any dimension is built, so "first" means first
-    accepted; group rejections drop only that group's rows.
+    accepted; group rejections drop only that group's rows.  Every child row
+    refers to its parents by id, new or stored.
     """
+    as_of = as_date(as_of)
+    created = F.lit(as_of).cast("timestamp_ntz")
     staged = load.stage_feed(feed, as_of)
     if checkpoint:
         checkpoint_dir(staged.sparkSession)
@@ -114,39 +225,143 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
     core = accepted_rows(staged, rejects)
 
     offices = load.feed_offices(core, snapshot["office"])
-    employees = load.feed_employees(core, snapshot["employee"], as_of)
-    clients = load.feed_clients(core, snapshot["client"], as_of)
-    listings = load.feed_property_upsert(core, snapshot["property"])
-    transactions = load.feed_transaction_upsert(core, snapshot["deal"], as_of)
-    leases = load.feed_leases(accepted_rows(core, rejects, "lease"), snapshot["lease"])
+    # A new office name whose code an earlier new name took gets no office, so its rows are rejected too.
+    orphaned = core.filter(F.col("listing_office_name").isNotNull()) \
+        .join(snapshot["office"].select(F.col("office_name").alias("listing_office_name")), "listing_office_name",
+              "left_anti") \
+        .join(offices.select(F.col("office_name").alias("listing_office_name")), "listing_office_name", "left_anti") \
+        .select("source_seq", F.lit(CORE).alias("scope"), F.lit("office:code_taken").alias("reason"))
+    rejects = _cut(rejects.unionByName(orphaned), checkpoint)
+    core = _cut(accepted_rows(staged, rejects), checkpoint)
+
+    # Each dimension is materialized once: every table below reads it, and the
+    # plans stay small instead of repeating the whole lineage per reader.
+    offices = _cut(load.feed_offices(core, snapshot["office"]), checkpoint)
+    employees = _cut(load.feed_employees(core, snapshot["employee"], as_of), checkpoint)
+    clients = _cut(load.feed_clients(core, snapshot["client"], as_of), checkpoint)
+    types = _cut(load.feed_property_types(core, snapshot["property_type"]), checkpoint)
+    listings = _cut(load.feed_property_upsert(core, snapshot["property"]), checkpoint)
+    transactions = _cut(load.feed_transaction_upsert(core, snapshot["deal"], as_of)
+                        .join(core.filter("has_transaction").groupBy(F.col("transaction_id").alias("transaction_code"))
+                              .agg(F.min("source_seq").alias("_first_seq")), "transaction_code"), checkpoint)
+    rows = _cut(_resolved_rows(core, snapshot, offices, employees, clients, types, listings, transactions),
+                checkpoint)
+
+    office_rows = offices.select(
+        "office_id", "office_code", "office_name", "address", "city", "state", "zip_code", "phone", "email",
+        F.lit(None).cast("bigint").alias("manager_id"), F.lit(True).alias("is_active"), created.alias("created_at"))
+    hires = employees.join(offices.select("office_name", "office_id").unionByName(
+        snapshot["office"].groupBy("office_name").agg(F.min("office_id").alias("office_id"))), "office_name", "left")
+    all_offices = snapshot["office"].select("office_id", "office_code").unionByName(
+        offices.select("office_id", "office_code"))
+    coded = changes.assign_employee_codes(hires, snapshot["employee"], all_offices, "employee_id")
+    employee_rows = coded.select(
+        "employee_id", "employee_code", "first_name", "last_name", "email", "phone", "job_title", "employment_status",
+        "office_id", F.lit(None).cast("bigint").alias("manager_id"), "hire_date", "commission_rate",
+        created.alias("created_at"))
+    client_rows = clients.select(
+        "client_id", "client_type", "full_name", F.lit(None).cast("string").alias("company_name"), "email", "phone",
+        *[F.lit(None).cast("string").alias(c) for c in ("address", "city", "state", "zip_code")],
+        F.lit(None).cast("bigint").alias("assigned_agent_id"), "registration_date", F.lit(False).alias("is_vip"),
+        "notes", created.alias("created_at"))
+    role_rows = load.feed_client_roles(clients, core).select(
+        F.col("client_id").alias("client_role_id"), "client_id", "role_type", "is_active", created.alias("created_at"))
+    type_rows = types.select("type_id", "type_name", "description", "typical_features", "is_residential",
+                             created.alias("created_at"))
+    property_rows = _property_rows(rows, listings, transactions, snapshot["property"], as_of)
+    features = load.feed_property_features(core).join(rows.select("source_seq", "property_id"), "source_seq")
+    feature_rows = features.select(_child_id(F.col("source_seq"), F.col("pos")).alias("feature_id"), "property_id",
+                                   "feature_type", "feature_name", "feature_value")
+    media = load.feed_property_media(core, listings).join(
+        rows.select("source_seq", "property_id", "listing_agent_id"), "source_seq")
+    media_rows = media.select(
+        (load.new_id(F.col("source_seq")) + F.when(F.col("media_type") == "photo", 0).otherwise(1)).alias("media_id"),
+        "property_id", "media_type", "file_url", "title", "description", "is_primary", "display_order",
+        F.col("listing_agent_id").alias("uploaded_by"), created.alias("created_at"))
+    visits = load.feed_appointments(core).join(rows.select("source_seq", "listing_agent_id", "buyer_id", "property_id"),
+                                               "source_seq")
+    appointment_rows = visits.select(
+        _child_id(F.col("source_seq"), F.col("pos")).alias("appointment_id"), F.col("listing_agent_id").alias("agent_id"),
+        F.col("buyer_id").alias("client_id"), "property_id", "scheduled_datetime", "duration_minutes",
+        "appointment_type", "status", "notes", "feedback", created.alias("created_at"),
+        F.col("listing_agent_id").alias("created_by"))
+    first_parties = rows.select(F.col("source_seq").alias("_first_seq"), F.col("property_id").alias("_pid"),
+                                F.col("listing_agent_id").alias("_la"), F.col("selling_agent_id").alias("_sa"),
+                                F.col("buyer_id").alias("_b"), F.col("seller_id").alias("_s"))
+    sale = F.col("has_buyer_side")
+    rental = F.coalesce(F.col("transaction_type") == "rental", F.lit(False)) & ~sale
+    stored_deals = snapshot["deal"].drop("commission")
+    new_deals = transactions.filter("is_new").join(first_parties, "_first_seq").select(
+        "transaction_id", "transaction_code", F.col("_pid").alias("property_id"),
+        F.col("_la").alias("listing_agent_id"), F.col("_sa").alias("selling_agent_id"),
+        F.when(sale, F.col("_b")).alias("buyer_id"), F.when(sale, F.col("_s")).alias("seller_id"),
+        F.when(rental, F.col("_b")).alias("renter_id"), F.when(rental, F.col("_s")).alias("landlord_id"),
+        "transaction_type", "status", "offer_date", "offer_amount", "accepted_date", "transaction_amount",
+        "closing_date", created.alias("created_at"))
+    changed_deals = stored_deals.join(transactions.filter(~F.col("is_new")).select(
+        "transaction_id", F.col("status").alias("_status"), F.col("transaction_amount").alias("_amount")),
+        "transaction_id").withColumns({"status": F.col("_status"), "transaction_amount": F.col("_amount")}) \
+        .select(*new_deals.columns)
+    deal_ids = transactions.select("transaction_code", "transaction_id")
+    commissions = load.feed_commissions(accepted_rows(core, rejects, "commission"), snapshot["deal"]) \
+        .join(deal_ids, "transaction_code").join(rows.select("source_seq", "listing_agent_id", "selling_agent_id"),
+                                                 "source_seq")
+    commission_rows = commissions.select(
+        load.new_id(F.col("source_seq")).alias("commission_id"), "transaction_id", "total_commission_amount",
+        "listing_agent_id", "listing_agent_amount", "selling_agent_id", "selling_agent_amount",
+        "office_split_percentage", "payout_status", F.lit(None).cast("date").alias("payout_date"),
+        created.alias("created_at"))
+    leases = load.feed_leases(accepted_rows(core, rejects, "lease"), snapshot["lease"]) \
+        .join(rows.select("source_seq", "property_id", "deal_id", "buyer_id", "seller_id", "listing_agent_id"),
+              "source_seq")
+    lease_rows = leases.select(
+        load.new_id(F.col("source_seq")).alias("lease_id"), "lease_number", "property_id",
+        F.col("deal_id").alias("transaction_id"), F.col("buyer_id").alias("renter_id"),
+        F.col("seller_id").alias("landlord_id"), "lease_start_date", "lease_end_date", "monthly_rent",
+        "security_deposit", "lease_status", "lease_terms", created.alias("created_at"),
+        F.col("listing_agent_id").alias("created_by"))
+    payments = load.feed_lease_payments(leases.drop("property_id", "deal_id", "buyer_id", "seller_id",
+                                                    "listing_agent_id"), as_of) \
+        .join(lease_rows.select("lease_number", "lease_id"), "lease_number")
+    payment_rows = payments.select(
+        (F.col("lease_id") + F.when(F.col("payment_type") == "deposit", 1).otherwise(2)).alias("payment_id"),
+        "lease_id", "payment_date", "amount", "payment_type", "payment_method", "reference_number", "status", "notes")
+    campaigns = load.feed_campaigns(accepted_rows(core, rejects, "campaign")) \
+        .join(rows.select("source_seq", "property_id", "listing_agent_id"), "source_seq")
+    campaign_rows = campaigns.select(
+        load.new_id(F.col("source_seq")).alias("campaign_id"), "property_id", "campaign_name", "campaign_type",
+        "start_date", "end_date", "budget", "actual_cost", "leads_generated", "status",
+        F.col("listing_agent_id").alias("created_by"), created.alias("created_at"))
+    leads = load.feed_client_leads(core).join(rows.select("source_seq", "property_id", "listing_agent_id"),
+                                              "source_seq")
+    lead_rows = leads.select(
+        load.new_id(F.col("source_seq")).alias("lead_id"), "first_name", "last_name", "email", "phone",
+        "lead_source", "property_id", "interest_type", "budget_min", "budget_max",
+        F.lit(None).cast("string").alias("preferred_location"), F.col("listing_agent_id").alias("assigned_agent_id"),
+        "lead_status", "notes", F.lit(None).cast("date").alias("follow_up_date"), created.alias("created_at"))
+    documents = load.feed_deal_documents(core, transactions).join(
+        rows.select("source_seq", "deal_id", "property_id", "listing_agent_id"), "source_seq")
+    document_rows = documents.select(
+        _child_id(F.col("source_seq"), F.col("pos")).alias("document_id"), F.col("deal_id").alias("transaction_id"),
+        "property_id", "document_type", "document_name", "file_path", "is_required",
+        F.col("listing_agent_id").alias("uploaded_by"), created.alias("created_at"))
+
     new = {
-        "office": offices,
-        "employee": employees,
-        "client": clients,
-        "client_role": load.feed_client_roles(clients, core),
-        "property_type": load.feed_property_types(core, snapshot["property_type"]),
-        "property": listings,
-        "property_feature": load.feed_property_features(core),
-        "property_media": load.feed_property_media(core, listings),
-        "appointment": load.feed_appointments(core),
-        "transaction": transactions,
-        "commission": load.feed_commissions(accepted_rows(core, rejects, "commission"), snapshot["deal"]),
-        "lease": leases,
-        "payment_record": load.feed_lease_payments(leases, as_of),
-        "marketing_campaign": load.feed_campaigns(accepted_rows(core, rejects, "campaign")),
-        "client_lead": load.feed_client_leads(core),
-        "document": load.feed_deal_documents(core, transactions),
+        "office": office_rows, "employee": employee_rows, "client": client_rows, "client_role": role_rows,
+        "property_type": type_rows, "property": property_rows, "property_feature": feature_rows,
+        "property_media": media_rows, "appointment": appointment_rows,
+        "transaction": new_deals.unionByName(changed_deals), "commission": commission_rows, "lease": lease_rows,
+        "payment_record": payment_rows, "marketing_campaign": campaign_rows, "client_lead": lead_rows,
+        "document": document_rows,
     }
     return new, rejects
 
 
 def load_counts(feed: DataFrame, new: dict[str, DataFrame], rejects: DataFrame) -> DataFrame:
-    """Rows read, rejected and written per table, as one small DataFrame computed by Spark."""
+    """Rows read and rejected, and rows written per table, as one small DataFrame computed by Spark."""
     parts = [feed.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("feed_rows_read").alias("item"), "rows"),
              rejects.filter(F.col("scope") == CORE).agg(F.count_distinct("source_seq").alias("rows"))
              .select(F.lit("feed_rows_rejected").alias("item"), "rows")]
     for name, df in new.items():
-        if name in ("property", "transaction"):
-            df = df.filter("is_new")
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(f"new_{name}").alias("item"), "rows"))
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("item"), "rows"))
     return reduce(lambda a, b: a.unionByName(b), parts)

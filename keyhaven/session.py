@@ -17,6 +17,7 @@ _SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.crossJoin.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
