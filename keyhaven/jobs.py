@@ -367,6 +367,7 @@ def feed_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, staged = _staged(spark, tables_dir)
+    # The five dimensions read disjoint parsed columns of one de-duplicated feed (the shuffle is reused).
     return load.feed_entity_keys(load.feed_offices(staged, t.office), load.feed_employees(staged, t.employee),
                                  load.feed_clients(staged, t.client), load.feed_property_upsert(staged, t.property),
                                  load.feed_transaction_upsert(staged, t.deal))

@@ -22,10 +22,6 @@ from keyhaven.operators.nested import child_table
 VIOLATION_COLUMNS = ("table_name", "row_id", "rule")
 
 
-def _empty(spark) -> DataFrame:
-    return spark.createDataFrame([], "table_name string, row_id bigint, rule string")
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -211,7 +207,7 @@ def client_delete_check(client: DataFrame, appointment: DataFrame, deal: DataFra
     without it every client is assessed.  Roles are deleted with their client;
     any appointment, deal party or lease party referring to it blocks.
     """
-    refs = _union_ids([
+    refs = _union([
         appointment.select(F.col("client_id").alias("cid")),
         *[deal.select(F.col(col).alias("cid")) for col in ("buyer_id", "seller_id", "renter_id", "landlord_id")],
         *[lease.select(F.col(col).alias("cid")) for col in ("renter_id", "landlord_id")],
@@ -227,10 +223,6 @@ def client_delete_check(client: DataFrame, appointment: DataFrame, deal: DataFra
                       F.col("roles_removed").cast("int").alias("roles_removed"))
 
 
-def _union_ids(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def apply_client_delete(client: DataFrame, decisions: DataFrame) -> DataFrame:
     """The client table without the deletable clients (their roles go with them)."""
     gone = decisions.filter(F.col("deletable")).select("client_id")

@@ -107,7 +107,9 @@ def changes_state_schema() -> str:
             + ", ".join(f"{name} {t}" for name, t in changes.DEAL_FIELDS))
 
 
-LOG_BUCKETS = 1024  # change-log partitions; a micro-batch reads only the buckets its keys fall in
+# Change-log partitions: a micro-batch reads only the buckets its keys fall in.  More buckets prune
+# more finely but write more files per batch; size it to the cluster's parallelism.
+LOG_BUCKETS = 64
 
 
 def _bucket(key: str) -> F.Column:
@@ -118,7 +120,7 @@ LOGGED_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("bucket", T.L
 
 
 def _append_bucketed(df: DataFrame, path: str, key: str) -> list[int]:
-    """Append ``df`` partitioned by a hash bucket of ``key``; returns the buckets written (at most 1024)."""
+    """Append ``df`` partitioned by a hash bucket of ``key``; returns the buckets written (at most LOG_BUCKETS)."""
     tagged = df.withColumn("bucket", _bucket(key))
     tagged.write.mode("append").partitionBy("bucket").parquet(path)
     return [r[0] for r in tagged.select("bucket").distinct().collect()]

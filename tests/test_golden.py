@@ -5,7 +5,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyhaven.functions.common import months_before
 from keyhaven.operators import changes, cleanse, load, reports
