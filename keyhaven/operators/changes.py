@@ -115,6 +115,30 @@ def merge_latest(state: DataFrame, updates: DataFrame, key: str, seq: str, colum
     return latest.select(key, *[F.col("_w")[c].alias(c) for c in [seq] + list(columns)])
 
 
+def merge_by_key(existing: DataFrame, batch: DataFrame, key: str, seq: str,
+                 update_columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Keyed upsert of ``batch`` into ``existing``, both carrying an order column ``seq``.
+
+    Per key, columns in ``update_columns`` take the value of the last row
+    (even when NULL) and every other column keeps the first row's value,
+    existing rows ranking first.  With no update columns this is
+    insert-if-absent.  One aggregate: ``min_by``/``max_by`` over structs,
+    combined map-side, so a key repeated across a third of the batch reaches
+    the reducer as one partial row per task.
+    """
+    others = [c for c in existing.columns if c not in (key, seq) and c not in update_columns]
+    rank = F.struct(F.when(F.col("_existing"), 0).otherwise(1), F.col(seq))
+    rows = existing.withColumn("_existing", F.lit(True)).unionByName(
+        batch.select(*existing.columns).withColumn("_existing", F.lit(False)))
+    aggs = [F.min_by(F.struct(seq, *others), rank).alias("_first")]
+    if update_columns:
+        aggs.append(F.max_by(F.struct(*update_columns), rank).alias("_last"))
+    merged = rows.groupBy(key).agg(*aggs)
+    picked = {c: F.col(f"_first.{c}") for c in [seq] + others}
+    picked.update({c: F.col(f"_last.{c}") for c in update_columns})
+    return merged.select(key, *[picked[c].alias(c) for c in existing.columns if c != key])
+
+
 def deal_state(deal: DataFrame) -> DataFrame:
     """The stored deals as merge state (no change applied yet)."""
     return deal.select(*[F.col(c) for c in DEAL_STATE_COLUMNS[:-1]],
@@ -272,7 +296,7 @@ def apply_column_defaults(change_event: DataFrame, as_of: datetime | None = None
     keys = F.col("_keys")
     defaults = {"employment_status": F.lit(schema.EMPLOYEE_DEFAULTS["employment_status"]),
                 "commission_rate": F.lit(schema.EMPLOYEE_DEFAULTS["commission_rate"]).cast("decimal(4,2)"),
-                "created_at": F.lit(as_of).cast("timestamp_ntz")}
+                "created_at": F.lit(as_of).cast("timestamp_ntz")}  # the employee table's column defaults
     out = []
     for name, _ in EMPLOYEE_FIELDS:
         value = F.col(name)

@@ -227,3 +227,44 @@ def apply_client_delete(client: DataFrame, decisions: DataFrame) -> DataFrame:
     """The client table without the deletable clients (their roles go with them)."""
     gone = decisions.filter(F.col("deletable")).select("client_id")
     return client.join(gone, "client_id", "left_anti")
+
+
+def apply_defaults(df: DataFrame, table: str, as_of=None) -> DataFrame:
+    """Add the table's omitted columns with their defaults; columns present (even NULL) are left alone."""
+    from keyhaven.functions.common import as_date, start_of
+    from keyhaven.session import DEFAULT_AS_OF
+    day = as_date(as_of or DEFAULT_AS_OF)
+    added = {}
+    for col, value in schema.COLUMN_DEFAULTS[table].items():
+        if col in df.columns:
+            continue
+        kind = schema.DEFAULT_TYPES.get(col)
+        if value is schema.AS_OF:
+            added[col] = F.lit(day) if kind == "date" else F.lit(start_of(day)).cast("timestamp_ntz")
+        else:
+            lit = F.lit(value)
+            added[col] = lit.cast(kind) if kind else lit
+    return df.withColumns(added) if added else df
+
+
+def property_delete_check(property: DataFrame, references: dict[str, DataFrame],
+                          property_ids: DataFrame | None = None) -> DataFrame:
+    """Which requested listing deletions may proceed.
+
+    Features and media go with their listing; any appointment, deal, lease,
+    campaign or lead referring to it blocks.  ``references`` maps those table
+    names to their DataFrames; ``property_ids`` is a one-column DataFrame of
+    requested ids (every listing when omitted).
+    """
+    refs = _union([references[t].select(F.col("property_id").alias("pid"))
+                   for t in ("appointment", "deal", "lease", "marketing_campaign", "client_lead") if t in references])
+    blocking = refs.filter(F.col("pid").isNotNull()).groupBy(F.col("pid").alias("property_id")) \
+        .agg(F.count(F.lit(1)).alias("_blocking"))
+    candidates = property.select("property_id", F.coalesce(F.size("features"), F.lit(0)).alias("features_removed"))
+    if property_ids is not None:
+        wanted = property_ids.select(F.col(property_ids.columns[0]).cast("bigint").alias("property_id")).distinct()
+        candidates = candidates.join(wanted, "property_id", "left_semi")
+    n = F.coalesce(F.col("_blocking"), F.lit(0))
+    return candidates.join(blocking, "property_id", "left").select(
+        "property_id", (n == 0).alias("deletable"), n.alias("blocking_rows"),
+        F.col("features_removed").cast("int").alias("features_removed"))

@@ -154,5 +154,29 @@ REFERENCES = (
     ("lease", "transaction_id", "deal", "transaction_id"),
 )
 
-# Column defaults of the employee table, used when a captured insert omits a column.
-EMPLOYEE_DEFAULTS = {"employment_status": "active", "commission_rate": "3.00"}
+# Column defaults per table, filled only where a column is omitted (an explicit NULL stays NULL).
+# AS_OF marks "the report date" (a timestamp at midnight, or the date itself for date columns).
+AS_OF = object()
+COLUMN_DEFAULTS = {
+    "office": {"is_active": True, "created_at": AS_OF},
+    "employee": {"employment_status": "active", "commission_rate": "3.00", "created_at": AS_OF},
+    "client": {"client_type": "individual", "registration_date": AS_OF, "is_vip": False, "created_at": AS_OF},
+    "client_role": {"is_active": True, "created_at": AS_OF},
+    "property_type": {"is_residential": True, "created_at": AS_OF},
+    "property": {"current_status": "active", "date_listed": AS_OF, "created_at": AS_OF, "updated_at": AS_OF},
+    "property_feature": {"created_at": AS_OF},
+    "property_media": {"is_primary": False, "display_order": 0, "upload_date": AS_OF},
+    "appointment": {"duration_minutes": 60, "appointment_type": "showing", "status": "scheduled",
+                    "created_at": AS_OF},
+    "transaction": {"status": "pending", "created_at": AS_OF},
+    "commission": {"office_split_percentage": "50.00", "payout_status": "pending", "created_at": AS_OF},
+    "lease": {"lease_status": "active", "created_at": AS_OF},
+    "payment_record": {"status": "completed", "created_at": AS_OF},
+    "marketing_campaign": {"leads_generated": 0, "status": "planned", "created_at": AS_OF},
+    "client_lead": {"lead_status": "new", "created_at": AS_OF},
+    "document": {"upload_date": AS_OF, "is_required": False},
+}
+DEFAULT_TYPES = {"commission_rate": "decimal(4,2)", "office_split_percentage": "decimal(4,2)",
+                 "registration_date": "date", "date_listed": "date", "duration_minutes": "int",
+                 "display_order": "int", "leads_generated": "int"}
+EMPLOYEE_DEFAULTS = COLUMN_DEFAULTS["employee"]
