@@ -228,6 +228,13 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.integrity_audit(_snapshot(spark, tables_dir))
 
 
+def property_delete_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletability of every listing: features and media go with it, other references block."""
+    t = Tables(spark, tables_dir)
+    refs = {n: t[n] for n in ("appointment", "deal", "lease", "marketing_campaign", "client_lead")}
+    return quality.property_delete_check(t.property, refs)
+
+
 def client_delete_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deletability of every client (the audit form of a delete request)."""
     t = Tables(spark, tables_dir)
