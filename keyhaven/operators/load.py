@@ -298,8 +298,8 @@ def feed_appointments(staged: DataFrame) -> DataFrame:
         "notes", F.col("outcome").alias("feedback"))
 
 
-def feed_commissions(staged: DataFrame, deal: DataFrame) -> DataFrame:
-    """One commission per feed transaction from the total and the split text."""
+def commission_candidates(staged: DataFrame) -> DataFrame:
+    """Each feed row's own commission from its total and split text (before choosing one per transaction)."""
     total = _nullif_zero(F.col("t_commission_total"))
     listing, selling = _nullif_zero(F.col("split_listing")), _nullif_zero(F.col("split_selling"))
     half = F.round(total / 2, 2)
@@ -308,13 +308,18 @@ def feed_commissions(staged: DataFrame, deal: DataFrame) -> DataFrame:
         .otherwise(total)
     selling_amount = F.when(listing.isNotNull(), F.coalesce(selling, F.lit(0))) \
         .when(has_selling_agent & selling.isNotNull(), half).otherwise(F.lit(0))
-    rows = staged.filter(F.col("has_transaction") & total.isNotNull()).select(
+    return staged.filter(F.col("has_transaction") & total.isNotNull()).select(
         F.col("transaction_id").alias("transaction_code"), "source_seq",
         total.try_cast("decimal(10,2)").alias("total_commission_amount"),
         listing_amount.try_cast("decimal(10,2)").alias("listing_agent_amount"),
         selling_amount.try_cast("decimal(10,2)").alias("selling_agent_amount"),
         F.col("r_payout_status").alias("payout_status"),
         F.lit(50).cast("decimal(4,2)").alias("office_split_percentage"))
+
+
+def feed_commissions(staged: DataFrame, deal: DataFrame) -> DataFrame:
+    """One commission per feed transaction from the total and the split text (first qualifying row wins)."""
+    rows = commission_candidates(staged)
     first = rows.groupBy("transaction_code").agg(
         F.min_by(F.struct(*[c for c in rows.columns if c != "transaction_code"]), F.col("source_seq")).alias("_f"))
     paid = deal.filter(F.col("commission").isNotNull()).select("transaction_code")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyhaven.functions.common import as_date
@@ -201,6 +201,66 @@ def _property_rows(rows: DataFrame, listings: DataFrame, transactions: DataFrame
     return new.unionByName(updated)
 
 
+def _commission_rows(rows: DataFrame, commission_rows_ok: DataFrame, transactions: DataFrame, deals: DataFrame,
+                     stored_deal: DataFrame, rates: DataFrame, created: Column) -> DataFrame:
+    """One commission per transaction the load touches, from accruals and the feed's own commissions.
+
+    Each feed row that updates a transaction (every row of a stored one, and
+    the rows after the first of a new one) from a known status other than
+    completed to completed accrues 6% of its amount, split by the agents'
+    own rates, unless the transaction already has a commission.  In the same
+    row the accrual comes before the row's own commission.  The earliest
+    candidate by (source_seq, accrual before own) wins; a transaction whose
+    stored deal has a commission gets none.
+    """
+    ordered = Window.partitionBy("transaction_id").orderBy("source_seq")
+    statuses = rows.filter("has_transaction").select(
+        "transaction_id", "source_seq", F.col("r_transaction_status").alias("status"), "amount")
+    stored = stored_deal.groupBy(F.col("transaction_code").alias("transaction_id")).agg(
+        F.min_by("status", F.col("transaction_id")).alias("_stored_status"))
+    firsts = transactions.select(F.col("transaction_code").alias("transaction_id"), "is_new", "_first_seq")
+    history = statuses.join(firsts, "transaction_id").join(stored, "transaction_id", "left") \
+        .withColumn("_before", F.when(F.row_number().over(ordered) == 1, F.col("_stored_status"))
+                    .otherwise(F.lag("status").over(ordered)))
+    is_update = ~F.col("is_new") | (F.col("source_seq") > F.col("_first_seq"))
+    fired = history.filter(is_update & (F.col("status") == "completed") & F.col("_before").isNotNull()
+                           & (F.col("_before") != "completed"))
+    agents = deals.select(F.col("transaction_code").alias("transaction_id"), F.col("transaction_id").alias("_tid"),
+                          "listing_agent_id", "selling_agent_id")
+    listing = rates.select(F.col("employee_id").alias("listing_agent_id"), F.col("commission_rate").alias("_lr"))
+    selling = rates.select(F.col("employee_id").alias("selling_agent_id"), F.col("commission_rate").alias("_sr"))
+    total = F.round(F.col("amount") * F.lit(0.06).cast("decimal(3,2)"), 2)
+
+    def share(rate: str) -> Column:
+        return F.round(F.col("_total") * F.col(rate) / 100, 2).try_cast("decimal(10,2)")
+
+    accruals = fired.join(agents, "transaction_id").join(listing, "listing_agent_id", "left") \
+        .join(selling, "selling_agent_id", "left").filter(F.col("_lr").isNotNull()).withColumn("_total", total) \
+        .select("transaction_id", "source_seq", F.lit(1).alias("step"),
+                F.col("_total").try_cast("decimal(10,2)").alias("total_commission_amount"),
+                share("_lr").alias("listing_agent_amount"),
+                F.when(F.col("selling_agent_id").isNull(), F.lit(0).cast("decimal(10,2)"))
+                .otherwise(share("_sr")).alias("selling_agent_amount"),
+                F.lit("pending").alias("payout_status"))
+    own = load.commission_candidates(commission_rows_ok).select(
+        F.col("transaction_code").alias("transaction_id"), "source_seq", F.lit(2).alias("step"),
+        "total_commission_amount", "listing_agent_amount", "selling_agent_amount", "payout_status")
+    candidates = accruals.unionByName(own)
+    first = candidates.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*[c for c in candidates.columns if c != "transaction_id"]),
+                 F.struct("source_seq", "step")).alias("_c"))
+    paid = stored_deal.filter(F.col("commission").isNotNull()).select(F.col("transaction_code").alias("transaction_id"))
+    chosen = first.join(paid, "transaction_id", "left_anti").join(agents, "transaction_id")
+    return chosen.select(
+        (load.new_id(F.col("_c.source_seq")) + F.col("_c.step") - 1).alias("commission_id"),
+        F.col("_tid").alias("transaction_id"), F.col("_c.total_commission_amount").alias("total_commission_amount"),
+        "listing_agent_id", F.col("_c.listing_agent_amount").alias("listing_agent_amount"), "selling_agent_id",
+        F.col("_c.selling_agent_amount").alias("selling_agent_amount"),
+        F.lit(50).cast("decimal(4,2)").alias("office_split_percentage"),
+        F.col("_c.payout_status").alias("payout_status"), F.lit(None).cast("date").alias("payout_date"),
+        created.alias("created_at"))
+
+
 def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder (reliable checkpoint) when asked."""
     return df.checkpoint() if checkpoint else df
@@ -302,15 +362,10 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
         "transaction_id", F.col("status").alias("_status"), F.col("transaction_amount").alias("_amount")),
         "transaction_id").withColumns({"status": F.col("_status"), "transaction_amount": F.col("_amount")}) \
         .select(*new_deals.columns)
-    deal_ids = transactions.select("transaction_code", "transaction_id")
-    commissions = load.feed_commissions(accepted_rows(core, rejects, "commission"), snapshot["deal"]) \
-        .join(deal_ids, "transaction_code").join(rows.select("source_seq", "listing_agent_id", "selling_agent_id"),
-                                                 "source_seq")
-    commission_rows = commissions.select(
-        load.new_id(F.col("source_seq")).alias("commission_id"), "transaction_id", "total_commission_amount",
-        "listing_agent_id", "listing_agent_amount", "selling_agent_id", "selling_agent_amount",
-        "office_split_percentage", "payout_status", F.lit(None).cast("date").alias("payout_date"),
-        created.alias("created_at"))
+    rates = snapshot["employee"].select("employee_id", "commission_rate").unionByName(
+        employees.select("employee_id", "commission_rate"))
+    commission_rows = _commission_rows(rows, accepted_rows(core, rejects, "commission"), transactions,
+                                       new_deals.unionByName(changed_deals), snapshot["deal"], rates, created)
     leases = load.feed_leases(accepted_rows(core, rejects, "lease"), snapshot["lease"]) \
         .join(rows.select("source_seq", "property_id", "deal_id", "buyer_id", "seller_id", "listing_agent_id"),
               "source_seq")

@@ -2,6 +2,7 @@
 
 import os
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ def _made_up_leads(spark, n=4000, seed=7):
     rows = []
     for i in range(n):
         source = rnd.choice(["referral", "website", "walk_in", "advertisement"])
-        budget = rnd.choice([200000, 400000, 800000, 2000000, None])
+        budget = rnd.choice([Decimal(200000), Decimal(400000), Decimal(800000), Decimal(2000000), None])
         p = 0.15 + (0.55 if source == "referral" else 0) + (0.15 if budget == 400000 else 0)
         status = "converted" if rnd.random() < p else "closed_lost"
         rows.append((i, source, rnd.choice(["buying", "renting"]), budget, rnd.choice(["North", "South", None]),
