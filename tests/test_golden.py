@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyhaven.functions.common import months_before
 from keyhaven.operators import changes, cleanse, load, reports
@@ -181,3 +182,29 @@ def test_clients_reuse_known_buyer_email(spark, schemas):
                    (2, "seller", "ana.cruz@email.com", None)]
     roles = sorted((r["source_seq"], r["role_type"]) for r in load.feed_client_roles(new, staged).collect())
     assert roles == [(1, "buyer"), (1, "seller"), (2, "landlord")]
+
+
+def test_load_accrual_precedes_own_commission(spark, schemas):
+    from keyhaven.plans import load as load_plan
+    # Made-up feed rows of one stored pending deal: the second row marks it sold and carries its own
+    # commission; the update to completed accrues first, so the 6% accrual wins.
+    rows = spark.createDataFrame([
+        ("TX-9", 1, True, "pending", Decimal("400000.00"), None, None, None, None, "pending"),
+        ("TX-9", 2, True, "completed", Decimal("500000.00"), Decimal("1000.00"), None, None, None, "paid")],
+        "transaction_id string, source_seq bigint, has_transaction boolean, r_transaction_status string, "
+        "amount decimal(18,2), t_commission_total decimal(18,2), split_listing decimal(18,2), "
+        "split_selling decimal(18,2), selling_agent_name string, r_payout_status string")
+    transactions = spark.createDataFrame([("TX-9", False, 1)], "transaction_code string, is_new boolean, _first_seq bigint")
+    deals = spark.createDataFrame([("TX-9", 90, 1, 2)], "transaction_code string, transaction_id bigint, "
+                                                       "listing_agent_id bigint, selling_agent_id bigint")
+    stored = make(spark, schemas["deal"], [{"transaction_id": 90, "transaction_code": "TX-9", "status": "pending"}])
+    rates = spark.createDataFrame([(1, Decimal("3.00")), (2, Decimal("2.50"))], "employee_id bigint, commission_rate decimal(4,2)")
+    got = load_plan._commission_rows(rows, rows, transactions, deals, stored, rates,
+                                     F.lit(dt.datetime(2024, 12, 31))).collect()
+    assert [(r["transaction_id"], r["total_commission_amount"], r["listing_agent_amount"], r["selling_agent_amount"],
+             r["payout_status"]) for r in got] == [(90, Decimal("30000.00"), Decimal("900.00"), Decimal("750.00"),
+                                                    "pending")]
+    # With a stored commission the transaction gets none.
+    paid = make(spark, schemas["deal"], [{"transaction_id": 90, "transaction_code": "TX-9", "status": "pending",
+                                          "commission": {"commission_id": 5}}])
+    assert load_plan._commission_rows(rows, rows, transactions, deals, paid, rates, F.lit(None)).count() == 0

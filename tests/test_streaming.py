@@ -113,3 +113,20 @@ def test_streamed_funnel_equals_batch(spark, data, change_files, tmp_path):
     latest = streams.lead_status_from_changes(changes.lead_change_rows(t.change_event)[0])
     expected = streams.funnel_from_status(t.client_lead, latest)
     assert _multiset(got) == _multiset(expected)
+
+
+def test_late_redelivery_adds_nothing(spark, data, tmp_path):
+    d, t = data
+    prepared, landing = tmp_path / "prepared", tmp_path / "landing"
+    prepared.mkdir()
+    landing.mkdir()
+    paths = _split(os.path.join(d, "listing_feed.parquet"), str(prepared), "listing_feed", "received_at", 2)
+    # A later file that redelivers the first 50 rows of the first file (same source_seq, same content).
+    copies = os.path.join(str(prepared), "listing_feed-999.parquet")
+    pq.write_table(pq.read_table(paths[0]).slice(0, 50), copies)
+    sink, ckpt = str(tmp_path / "staged"), str(tmp_path / "ckpt")
+    _arrive(paths, str(landing), 2)
+    streams.feed_intake(spark, str(landing), sink, ckpt)
+    _arrive([copies], str(landing), 1)
+    got = streams.feed_intake(spark, str(landing), sink, ckpt)
+    assert _multiset(got) == _multiset(cleanse.feed_rows(t.listing_feed))
