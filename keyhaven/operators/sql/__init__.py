@@ -9,11 +9,22 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streaming jobs whose final result equals a batch job's: they share its statement.
+SAME_RESULT = {
+    "stream_feed_intake": "feed_rows",
+    "stream_deal_state": "deal_state_from_changes",
+    "stream_commission_accrual": "accrue_commissions",
+    "stream_lead_conversion": "convert_leads",
+}
+
+
 def available() -> list[str]:
     """Names of the jobs that have a SQL statement here."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    files = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
+    return sorted(files + list(SAME_RESULT))
 
 
 def statement(name: str) -> str:
     """SQL text for job ``name``."""
+    name = SAME_RESULT.get(name, name)
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
