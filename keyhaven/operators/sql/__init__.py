@@ -18,13 +18,22 @@ SAME_RESULT = {
 }
 
 
+# Jobs whose result is the union of other jobs' results.
+UNION_OF = {
+    "integrity_audit": ("required_column_violations", "capacity_violations", "domain_violations",
+                        "unique_key_violations", "reference_violations", "check_rule_violations"),
+}
+
+
 def available() -> list[str]:
     """Names of the jobs that have a SQL statement here."""
     files = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
-    return sorted(files + list(SAME_RESULT))
+    return sorted(files + list(SAME_RESULT) + list(UNION_OF))
 
 
 def statement(name: str) -> str:
     """SQL text for job ``name``."""
+    if name in UNION_OF:
+        return "\nUNION ALL\n".join(f"SELECT * FROM (\n{statement(part)}\n)" for part in UNION_OF[name])
     name = SAME_RESULT.get(name, name)
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
