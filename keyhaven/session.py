@@ -18,6 +18,13 @@ _SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.crossJoin.enabled": "false",
+    # Partitions of about 256 MB after a shuffle (adaptive execution merges or splits to this size)
+    # and when splitting input files, so tasks fit executor memory at any table size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming de-duplication keeps every key seen; RocksDB keeps that state on local disk, not heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
