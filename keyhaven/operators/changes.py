@@ -7,10 +7,10 @@ order), never by arrival, so late events land where they were captured.
 
 Keyed "latest value" merges use ``max_by`` over a struct, which Spark
 partially aggregates before the shuffle: a transaction or listing with very
-many changes reaches the reducer as one partial row per task.  The only
-per-key ordered windows are the before-status lookups of commission accrual
-and lead conversion, whose partitions are one deal's or one lead's own change
-history.
+many changes reaches the reducer as one partial row per task.  The
+before-status lookups of commission accrual and lead conversion are a lag in
+change order computed over range-partitioned chunks, so one key's long
+history is split across tasks too.
 """
 
 from __future__ import annotations
@@ -173,13 +173,34 @@ def close_properties(property: DataFrame, deal_changes: DataFrame) -> DataFrame:
 
 
 def _with_before(changes: DataFrame, stored: DataFrame, key: str, field: str) -> DataFrame:
-    """Add ``before_<field>``: the value just before each change (stored row, then earlier changes)."""
-    history = Window.partitionBy(key).orderBy("change_id")
-    with_stored = changes.join(stored.select(key, F.col(field).alias("_stored")), key, "left")
-    previous = F.lag(field).over(history)
-    first = F.row_number().over(history) == 1
-    return with_stored.withColumn(f"before_{field}", F.when(first, F.col("_stored")).otherwise(previous)) \
-        .drop("_stored")
+    """Add ``before_<field>``: the value just before each change (stored row, then earlier changes).
+
+    A lag per key over a window partitioned by the key alone would put a key
+    holding a third of all changes into one task.  Instead the changes are
+    range-partitioned on (key, change_id), which spreads a hot key's history
+    over many partitions in order; the lag is taken within each
+    (key, partition) chunk, and the first row of a chunk takes the last value
+    of the key's previous chunk from a per-chunk summary (one row per chunk,
+    so small).  The first change of a key takes the stored value.
+    """
+    spark = changes.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunked = changes.repartitionByRange(n, key, "change_id").withColumn("_chunk", F.spark_partition_id())
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("change_id")
+    chunked = chunked.withColumns({"_prev": F.lag(field).over(in_chunk),
+                                   "_chunk_head": F.row_number().over(in_chunk) == 1})
+    chunk_order = Window.partitionBy(key).orderBy("_chunk")
+    chunks = chunked.groupBy(key, "_chunk").agg(F.max_by(F.col(field), F.col("change_id")).alias("_last")) \
+        .withColumns({"_prev_chunk_last": F.lag("_last").over(chunk_order),
+                      "_key_head": F.row_number().over(chunk_order) == 1}) \
+        .drop("_last")
+    with_stored = chunked.join(chunks, [key, "_chunk"]) \
+        .join(stored.select(key, F.col(field).alias("_stored")), key, "left")
+    before = (F.when(F.col("_chunk_head") & F.col("_key_head"), F.col("_stored"))
+              .when(F.col("_chunk_head"), F.col("_prev_chunk_last"))
+              .otherwise(F.col("_prev")))
+    return with_stored.withColumn(f"before_{field}", before) \
+        .drop("_chunk", "_prev", "_chunk_head", "_prev_chunk_last", "_key_head", "_stored")
 
 
 def accrue_commissions(deal: DataFrame, employee: DataFrame, deal_changes: DataFrame) -> DataFrame:

@@ -208,3 +208,18 @@ def test_load_accrual_precedes_own_commission(spark, schemas):
     paid = make(spark, schemas["deal"], [{"transaction_id": 90, "transaction_code": "TX-9", "status": "pending",
                                           "commission": {"commission_id": 5}}])
     assert load_plan._commission_rows(rows, rows, transactions, deals, paid, rates, F.lit(None)).count() == 0
+
+
+def test_before_status_across_chunks_of_a_hot_key(spark, schemas):
+    # Made-up history: one transaction holds most changes, so its rows span several range chunks.
+    statuses = ["pending", "in_escrow", None, "completed", "cancelled"]
+    rows = [(1, c, statuses[(c * 7) % 5]) for c in range(1, 400)] + [(2, c, "pending") for c in range(400, 420)]
+    ch = spark.createDataFrame(rows, "transaction_id bigint, change_id bigint, status string")
+    stored = spark.createDataFrame([(1, "pending"), (3, "completed")], "transaction_id bigint, status string")
+    got = {r["change_id"]: r["before_status"] for r in changes._with_before(ch, stored, "transaction_id", "status")
+           .select("change_id", "before_status").collect()}
+    expected, last = {}, {1: "pending", 2: None}
+    for tid, cid, status in rows:
+        expected[cid] = last[tid]
+        last[tid] = status
+    assert got == expected
