@@ -104,3 +104,25 @@ def test_results_do_not_depend_on_partitioning(spark, loaded):
                 lambda s: load.feed_offices(s, snapshot["office"])):
         a, b = job(one), job(many)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_loaded_rows_pass_the_table_rules(loaded):
+    from pyspark.sql import types as T
+
+    from keyhaven import schema
+    from keyhaven.operators import quality
+    _, _, new, _ = loaded
+    flat = {k: new[k] for k in ("office", "employee", "client", "property_type", "property", "appointment",
+                                "lease", "marketing_campaign", "client_lead")}
+    flat["deal"] = new["transaction"]
+    assert quality.required_column_violations(flat).count() == 0
+    tables = dict(flat)
+    tables.update({k: new[k] for k in ("client_role", "property_feature", "payment_record", "commission")})
+    for (table, col), allowed in schema.DOMAINS.items():
+        df = tables[table]
+        assert df.filter(~F.col(col).isin(*allowed)).count() == 0, (table, col)
+    for table, df in tables.items():
+        for field in df.schema.fields:
+            limit = schema.CAPACITY_BY_TABLE.get((table, field.name), schema.CAPACITY.get(field.name))
+            if limit and isinstance(field.dataType, T.StringType):
+                assert df.filter(F.length(field.name) > limit).count() == 0, (table, field.name)
