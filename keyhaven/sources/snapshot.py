@@ -42,6 +42,17 @@ def _read_text(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
+def write_pointer(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small pointer file (a version path and optional fields), replacing the previous one."""
+    _write_text(spark, path, text)
+
+
+def read_pointer(spark: SparkSession, path: str) -> str | None:
+    """The text of a pointer file, or None when there is none yet."""
+    fs, p = _fs(spark, path)
+    return _read_text(spark, path) if fs.exists(p) else None
+
+
 def write_table(df: DataFrame, target: str, name: str) -> str:
     """Write ``df`` as a new version of table ``name`` and point readers at it; returns the version path."""
     version = f"{target.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"

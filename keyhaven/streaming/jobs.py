@@ -23,6 +23,7 @@ followed when it was captured.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from keyhaven import schema
 from keyhaven.functions import parse
 from keyhaven.operators import changes
+from keyhaven.sources.snapshot import POINTER, read_pointer, write_pointer
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("entity", T.StringType()),
@@ -55,15 +57,6 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _read_or_empty(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
-    if os.path.isdir(path) or "://" in path:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            pass
-    return spark.createDataFrame([], empty_schema)
-
-
 # ---------------------------------------------------------------- feed intake
 
 def feed_intake(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
@@ -83,21 +76,85 @@ def _change_stream(spark: SparkSession, source_dir: str, pattern: str, files_per
     return _source(spark, source_dir, pattern, CHANGE_SCHEMA, files_per_batch)
 
 
+COMPACT_AFTER = 32  # fold the version batches into a new base once this many are unfolded
+
+
+class VersionTable:
+    """Keyed rows appended per micro-batch, read as the latest row per key.
+
+    Each micro-batch appends its rows under ``<path>/versions/_batch=<id>``;
+    a replayed batch appends the same rows again, which changes nothing
+    because the current row of a key is its maximum by ``order``.  Once more
+    than ``COMPACT_AFTER`` batches have accumulated, the current rows are
+    written as a new base (a fresh version folder named by a pointer file,
+    together with the last batch it folds in), and readers skip the folded
+    batches by partition pruning.  Nothing is deleted.
+    """
+
+    def __init__(self, path: str, key: str, order: str, schema_: str):
+        self.path, self.key, self.order, self.schema = path, key, order, schema_
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append") \
+            .partitionBy("_batch").parquet(os.path.join(self.path, "versions"))
+
+    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        pointer = read_pointer(spark, os.path.join(self.path, "base", POINTER))
+        if pointer is None:
+            return None, -1
+        location, folded = pointer.split("\t")
+        return spark.read.parquet(location), int(folded)
+
+    def _rows(self, spark: SparkSession) -> tuple[DataFrame, int]:
+        columns = self.schema + ", _batch bigint"
+        rows = spark.createDataFrame([], columns)
+        base, folded = self._base(spark)
+        if base is not None:
+            rows = rows.unionByName(base)
+        versions = os.path.join(self.path, "versions")
+        if os.path.isdir(versions) or "://" in versions:
+            newer = spark.read.parquet(versions).filter(F.col("_batch") > folded)
+            typed = [F.col(c).cast(t).alias(c.strip("`")) for c, t in (f.split(" ") for f in columns.split(", "))]
+            rows = rows.unionByName(newer.select(*typed))
+        return rows, folded
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        rows, _ = self._rows(spark)
+        columns = [c for c in rows.columns if c != self.key]
+        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), F.col(self.order)).alias("_w"))
+        return latest.select(self.key, *[F.col(f"_w.{c}").alias(c) for c in columns])
+
+    def compact(self, spark: SparkSession, force: bool = False) -> bool:
+        rows, folded = self._rows(spark)
+        unfolded = rows.filter(F.col("_batch") > folded).select("_batch").distinct()
+        if not force and unfolded.count() <= COMPACT_AFTER:
+            return False
+        last = unfolded.agg(F.max("_batch")).collect()[0][0]
+        if last is None:
+            return False
+        base = os.path.join(self.path, "base", f"v-{uuid.uuid4().hex}")
+        self.current(spark).write.parquet(base)
+        write_pointer(spark, os.path.join(self.path, "base", POINTER), f"{base}\t{last}")
+        return True
+
+
 def deal_state(spark: SparkSession, deal: DataFrame, source_dir: str, work_dir: str,
                pattern: str = "change_event*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Keep the deal table current from streamed deal changes; returns the current deal state."""
-    versions = os.path.join(work_dir, "deal_versions")
     fields = [f for f, _ in changes.DEAL_FIELDS]
+    versions = VersionTable(os.path.join(work_dir, "deal_versions"), "transaction_id", "last_change_id",
+                            changes_state_schema())
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         parsed, _ = changes.deal_change_rows(batch)
         latest = parsed.groupBy("transaction_id").agg(
             F.max_by(F.struct(F.col("change_id").alias("last_change_id"), *fields), F.col("change_id")).alias("_w"))
-        latest.select("transaction_id", "_w.*").write.mode("append").parquet(versions)
+        versions.append(latest.select("transaction_id", "_w.*"), batch_id)
 
     stream = _change_stream(spark, source_dir, pattern, files_per_batch).filter(F.col("entity") == "deal")
     _run(stream.writeStream.foreachBatch(merge_batch), os.path.join(work_dir, "checkpoint"))
-    applied = _read_or_empty(spark, versions, changes_state_schema())
+    versions.compact(spark)
+    applied = versions.current(spark).drop("_batch")
     return changes.merge_latest(changes.deal_state(deal), applied, "transaction_id", "last_change_id", fields) \
         .select(*changes.DEAL_STATE_COLUMNS)
 
@@ -147,27 +204,30 @@ def commission_accrual(spark: SparkSession, deal: DataFrame, employee: DataFrame
                        pattern: str = "change_event*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Accrue commissions as deal changes stream in; returns one commission per transaction."""
     log_dir = os.path.join(work_dir, "deal_log")
-    versions = os.path.join(work_dir, "commission_versions")
+    empty = changes.accrue_commissions(deal, employee, changes.deal_change_rows(spark.createDataFrame([], CHANGE_SCHEMA))[0])
+    versions = VersionTable(os.path.join(work_dir, "commission_versions"), "transaction_id", "_batch",
+                            _ddl(empty))
 
     def accrue_batch(batch: DataFrame, batch_id: int) -> None:
         log = _log_batch(batch, log_dir, "entity_id")
         touched = batch.select(F.col("entity_id").alias("transaction_id")).distinct()
         parsed, _ = changes.deal_change_rows(log)
         history = parsed.join(touched, "transaction_id", "left_semi")
-        changes.accrue_commissions(deal, employee, history) \
-            .withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(versions)
+        versions.append(changes.accrue_commissions(deal, employee, history), batch_id)
 
     stream = _change_stream(spark, source_dir, pattern, files_per_batch).filter(F.col("entity") == "deal")
     _run(stream.writeStream.foreachBatch(accrue_batch), os.path.join(work_dir, "checkpoint"))
-    return _latest_versions(spark, versions, "transaction_id", changes.accrue_commissions(
-        deal, employee, changes.deal_change_rows(spark.createDataFrame([], CHANGE_SCHEMA))[0]))
+    versions.compact(spark)
+    return versions.current(spark).select(*empty.columns)
 
 
 def lead_conversion(spark: SparkSession, client_lead: DataFrame, client: DataFrame, source_dir: str, work_dir: str,
                     pattern: str = "change_event*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Convert leads into clients as lead changes stream in; one client per email."""
     log_dir = os.path.join(work_dir, "lead_log")
-    versions = os.path.join(work_dir, "client_versions")
+    empty = changes.convert_leads(client_lead, client,
+                                  changes.lead_change_rows(spark.createDataFrame([], CHANGE_SCHEMA))[0])
+    versions = VersionTable(os.path.join(work_dir, "client_versions"), "email", "_batch", _ddl(empty))
 
     index_dir = os.path.join(work_dir, "email_index")
     index_schema = T.StructType([T.StructField("email", T.StringType()), T.StructField("lead_id", T.LongType()),
@@ -187,32 +247,27 @@ def lead_conversion(spark: SparkSession, client_lead: DataFrame, client: DataFra
         log = _read_buckets(spark_, log_dir, LOGGED_SCHEMA, lead_buckets).dropDuplicates(["change_id"])
         parsed, _ = changes.lead_change_rows(log)
         history = parsed.join(leads, "lead_id", "left_semi")
-        changes.convert_leads(client_lead, client, history) \
-            .withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(versions)
+        versions.append(changes.convert_leads(client_lead, client, history), batch_id)
 
     stream = _change_stream(spark, source_dir, pattern, files_per_batch).filter(F.col("entity") == "client_lead")
     _run(stream.writeStream.foreachBatch(convert_batch), os.path.join(work_dir, "checkpoint"))
-    return _latest_versions(spark, versions, "email", changes.convert_leads(
-        client_lead, client, changes.lead_change_rows(spark.createDataFrame([], CHANGE_SCHEMA))[0]))
+    versions.compact(spark)
+    return versions.current(spark).select(*empty.columns)
 
 
-def _latest_versions(spark: SparkSession, versions: str, key: str, empty: DataFrame) -> DataFrame:
-    """The row of the latest batch per key from a version table (its columns are those of ``empty``)."""
-    columns = empty.columns
-    if not (os.path.isdir(versions) or "://" in versions):
-        return empty
-    rows = spark.read.parquet(versions)
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*columns), F.col("_batch")).alias("_w"))
-    return latest.select("_w.*").select(*columns)
+def _ddl(df: DataFrame) -> str:
+    """Column list of ``df`` as a DDL string."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
 def lead_source_funnel(spark: SparkSession, client_lead: DataFrame, source_dir: str, work_dir: str,
                        pattern: str = "change_event*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Leads per channel and current status, with each lead's current status kept as streaming state."""
-    versions = os.path.join(work_dir, "lead_status")
+    versions = VersionTable(os.path.join(work_dir, "lead_status"), "lead_id", "change_id",
+                            "lead_id bigint, change_id bigint, lead_status string")
 
     def status_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(versions)
+        versions.append(batch, batch_id)
 
     stream = _change_stream(spark, source_dir, pattern, files_per_batch).filter(F.col("entity") == "client_lead")
     parsed = changes.parse_payload(stream, changes.LEAD_FIELDS).filter(~F.col("_bad"))
@@ -220,8 +275,8 @@ def lead_source_funnel(spark: SparkSession, client_lead: DataFrame, source_dir:
         F.max_by(F.struct("change_id", "lead_status"), F.col("change_id")).alias("_s")) \
         .select("lead_id", F.col("_s.change_id").alias("change_id"), F.col("_s.lead_status").alias("lead_status"))
     _run(current.writeStream.outputMode("update").foreachBatch(status_batch), os.path.join(work_dir, "checkpoint"))
-    streamed = _read_or_empty(spark, versions, "lead_id bigint, change_id bigint, lead_status string")
-    latest = streamed.groupBy("lead_id").agg(F.max_by(F.col("lead_status"), F.col("change_id")).alias("status"))
+    versions.compact(spark)
+    latest = versions.current(spark).select("lead_id", F.col("lead_status").alias("status"))
     return funnel_from_status(client_lead, latest)
 
 

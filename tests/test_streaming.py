@@ -130,3 +130,17 @@ def test_late_redelivery_adds_nothing(spark, data, tmp_path):
     _arrive([copies], str(landing), 1)
     got = streams.feed_intake(spark, str(landing), sink, ckpt)
     assert _multiset(got) == _multiset(cleanse.feed_rows(t.listing_feed))
+
+
+def test_version_table_compaction_keeps_the_latest_rows(spark, tmp_path):
+    table = streams.VersionTable(str(tmp_path / "v"), "k", "seq", "k bigint, seq bigint, value string")
+    for batch, rows in enumerate([[(1, 1, "a"), (2, 1, "b")], [(1, 3, "c")], [(2, 0, "old")], [(1, 3, "c")]]):
+        table.append(spark.createDataFrame(rows, "k bigint, seq bigint, value string"), batch)
+    before = sorted(tuple(r)[:3] for r in table.current(spark).select("k", "seq", "value").collect())
+    assert before == [(1, 3, "c"), (2, 1, "b")]
+    assert table.compact(spark, force=True)
+    after = sorted(tuple(r)[:3] for r in table.current(spark).select("k", "seq", "value").collect())
+    assert after == before
+    table.append(spark.createDataFrame([(2, 5, "new")], "k bigint, seq bigint, value string"), 4)
+    assert sorted(tuple(r)[:3] for r in table.current(spark).select("k", "seq", "value").collect()) == \
+        [(1, 3, "c"), (2, 5, "new")]
