@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyhaven.llm import decontaminate, pack, simhash, spot_signatures, url_rules, web_archive
+from keyhaven.llm import decontaminate, katz, pack, simhash, spot_signatures, toxicity, url_rules, web_archive
 from keyhaven.llm.common import saved
 from keyhaven.session import scratch_path
 from keyhaven.sources.tables import Tables
@@ -27,6 +27,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(Tables(spark, tables_dir)["documents"])
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic; a third of the ids is held out from fitting."""
+    tables = Tables(spark, tables_dir)
+    labels = tables["labels"].where(~toxicity.held_out(F.col("doc_id")))
+    scored = toxicity.score(tables["documents"], toxicity.fit(tables["documents"], labels))
+    return scored.select("row.doc_id", toxicity.held_out(F.col("row.doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and from which items."""
     tables = Tables(spark, tables_dir)
@@ -37,6 +46,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         decontaminate.contaminated().alias("contaminated"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of the ids is held out from training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    made = katz.score(Tables(spark, tables_dir)["documents"], ~held_out)
+    return made.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, and how it holds against an edit and another document."""
     made = spot_signatures.compare_with_edits(Tables(spark, tables_dir)["documents"])
