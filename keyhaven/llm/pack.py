@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -20,43 +22,99 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyhaven.llm.common import map_batches, saved, text_bytes, word_blocks
+from keyhaven.llm.common import map_batches, saved
 
 MAX_TOKENS = 4096
 END_ID = 1
-
-
-@cache
-def _tokenizer(path: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+#: Bytes of text that a task tokenises at a time; a longer text is taken alone.
+PART_BYTES = 16 << 20
 
 
 class WordTokenizer:
-    """Token ids of texts for vocabularies that drop white space and never join words across it.
+    """Token ids of texts for vocabularies that drop white space and case, and that keep letters,
+    punctuation and white-separated words apart and mark the ends of words with ``</w>``.
 
-    Every distinct word is tokenised once for a task; texts are then looked up word by word.
+    The distinct words of a batch are looked up, and the ids of the texts are gathered from theirs.
+    A word of letters is known without its case and the punctuation after it.  New words are
+    tokenised together.  Words are remembered in two generations of about ``memory`` words:
+    when the younger is full it becomes the older, and words still in use move over.
     """
 
-    def __init__(self, path: str, memory: int = 300_000):
-        self.tokenizer, self.memory = _tokenizer(path), memory
-        self.known: dict[bytes, bytes] = {}
+    #: Stands between words with other characters that are tokenised together.
+    MARK = "\x01"
+
+    def __init__(self, path: str, memory: int = 600_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.memory = Tokenizer.from_file(path), memory
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        (self.mark_id,) = self._ids(self.MARK)
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row as unsigned 32-bit integers, and where each text ends."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        known = self._look_up(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, of = np.frombuffer(b"".join(known), "<u4"), words.indices.to_numpy()
+        starts, length = (np.cumsum(sizes) - sizes)[of], sizes[of]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        gather = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], length)
+        return ids[gather], ends[np.cumsum(pc.list_value_length(split).to_numpy())]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        parts = [_letters_and_tail(w) for w in words]
+        needed = {p for both in parts for p in both}
+        new = needed.difference(self.young)
+        if len(self.young) + len(new) > self.memory:
+            self.old, self.young, new = self.young, {}, needed
+        self.young.update((w, self.old[w]) for w in new if w in self.old)
+        new = [w for w in new if w not in self.old]
+        letters = [w for w in new if _is_letters(w)]
+        others = list(set(new).difference(letters))
+        for at in range(0, len(letters), 4096):
+            self._learn(letters[at:at + 4096], " ")
+        self._learn([w for w in others if self.MARK not in w], f" {self.MARK} ")
+        self.young.update((w, self._ids(w).tobytes()) for w in others if self.MARK in w)
+        known = self.young
+        return [known[word] + known[tail] if tail else known[word] for word, tail in parts]
+
+    def _learn(self, words: list[str], between: str) -> None:
+        """Tokenise words together: a word of letters has one end, others end before the mark."""
+        ids = self._ids(between.join(words))
+        marked = between != " "
+        ends = np.flatnonzero(ids == self.mark_id) if marked else np.flatnonzero(self.ends_word[ids]) + 1
+        start = 0
+        for word, end in zip(words, [*ends.tolist(), len(ids)], strict=False):
+            self.young[word] = ids[start:end].tobytes()
+            start = end + marked
+
+
+def _is_letters(word: str) -> bool:
+    """Whether a word stays one run of letters; some turn into a letter and an accent when normalised."""
+    return word.isalpha() if word.isascii() else normalize("NFC", word).lower().isalpha()
+
+
+def _letters_and_tail(word: str) -> tuple[str, str]:
+    """A word of letters and the ASCII punctuation after it, or else the whole word and nothing."""
+    letters = word.rstrip(punctuation)
+    if not _is_letters(letters):
+        return word, ""
+    return letters.lower() if letters.isascii() else letters, word[len(letters):]
 
-    def encode(self, data: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        return b"".join(part for words in word_blocks(data) for part in self._look_up(words))
 
-    def _look_up(self, words: list[bytes]) -> Iterator[bytes]:
-        missing = list({w for w in words if w not in self.known})
-        if missing:
-            if len(self.known) + len(missing) > self.memory:
-                self.known = {w: self.known[w] for w in set(words) if w in self.known}
-            made = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-            for word, encoding in zip(missing, made, strict=True):
-                self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return map(self.known.__getitem__, words)
+@cache
+def _word_tokenizer(path: str) -> WordTokenizer:
+    """A Python worker keeps its tokenizer, and the words it knows, from task to task."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -70,24 +128,27 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOK
         "piece int, start long, length long, ids binary")])
 
     def run(batches):
-        tokens = WordTokenizer(tokenizer_path)
-        end = np.array([end_id], "<u4").tobytes()
+        tokens = _word_tokenizer(tokenizer_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                of, piece, start, length, ids = [], [], [], [], []
-                for i, text in enumerate(part["data"]):
-                    data = tokens.encode(text.as_buffer().to_pybytes()) + end
-                    for k, begin in enumerate(range(0, len(data), 4 * max_tokens)):
-                        own = data[begin:begin + 4 * max_tokens]
-                        of.append(i), piece.append(k), start.append(begin // 4), length.append(len(own) // 4)
-                        ids.append(own)
-                yield pa.RecordBatch.from_arrays(
-                    [pc.take(part["doc_id"], pa.array(of, pa.int64())), pa.array(piece, pa.int32()),
-                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
-                    names=schema.fieldNames())
-
-    return docs.select("doc_id", text_bytes().alias("data")).mapInArrow(run, schema)
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+            cuts = np.searchsorted(ends, np.arange(PART_BYTES, ends[-1], PART_BYTES)) + 1 if len(ends) else []
+            for low, high in pairwise(sorted({0, *cuts, batch.num_rows})):
+                yield _pieces(tokens, batch.slice(low, high - low), max_tokens, end_id, schema.fieldNames())
+
+    return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(run, schema)
+
+
+def _pieces(tokens: WordTokenizer, docs: pa.RecordBatch, max_tokens: int, end_id: int, names: list[str]) -> pa.RecordBatch:
+    ids, ends = tokens.encode(docs["text"])
+    of, piece, start, made = [], [], [], []
+    for i, (low, high) in enumerate(pairwise([0, *ends.tolist()])):
+        data = ids[low:high].tobytes() + np.array([end_id], "<u4").tobytes()
+        for k, begin in enumerate(range(0, len(data), 4 * max_tokens)):
+            of.append(i), piece.append(k), start.append(begin // 4)
+            made.append(data[begin:begin + 4 * max_tokens])
+    return pa.RecordBatch.from_arrays(
+        [docs["doc_id"].take(pa.array(of, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+         pa.array([len(x) // 4 for x in made], pa.int64()), pa.array(made, pa.binary())], names=names)
 
 
 def plan(counts: dict[int, int], max_tokens: int = MAX_TOKENS) -> list[tuple[int, int, int, int, int]]:

@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +15,8 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_tokens_equal_those_of_whole_texts(spark):
     texts = ["Hello there,\tworld's  end 123", "", None, "ÀÉ e\u0301 \u0301x", "a\u00a0b\u2003c", "x<|endoftext|>y <|startoftext|>",
-             "日本語 と 12", "\n\x0b\x0c\r", "don't 'll 're", "word " * 9000, "ΑΣ ΑΣΑ", "\x00 \x1c a\x1fb\x85c", "🙂🙂 🙂"]
+             "日本語 と 12", "\n\x0b\x0c\r", "don't 'll 're", "word " * 9000, "ΑΣ ΑΣΑ", "\x00 \x1c a\x1fb\x85c", "🙂🙂 🙂", "\x01 a\x01b ,\x01",
+             "Don't. it's' x'S ΑΣ, 한! e≠ <|endoftext|>. end|> ª² Ⅷ ǅ İI \u0958 _a_ a_ ٣a 5% ...!? ß ﬁ"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     pieces = defaultdict(dict)
     for r in pack.token_pieces(docs, VOCABULARY).collect():
@@ -27,6 +29,14 @@ def test_tokens_equal_those_of_whole_texts(spark):
         assert ids == whole.encode(text or "", add_special_tokens=False).ids + [1], text
 
 
+def test_words_are_forgotten_and_learned_again():
+    tokens, whole = pack.WordTokenizer(VOCABULARY, memory=5), Tokenizer.from_file(VOCABULARY)
+    for text in ["one two three", "two four five six", "one two seven eight nine ten eleven", "two", "six one"]:
+        ids = whole.encode(text, add_special_tokens=False).ids
+        made, ends = tokens.encode(pa.array([text, "", text]))
+        assert made.tolist() == ids * 2 and ends.tolist() == [len(ids), len(ids), 2 * len(ids)]
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_plan_covers_the_histogram(seed):
     rng = np.random.default_rng(seed)
