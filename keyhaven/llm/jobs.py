@@ -7,8 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyhaven.llm import decontaminate, katz, pack, simhash, spot_signatures, toxicity, url_rules, web_archive
-from keyhaven.llm.common import saved
+from keyhaven.llm import decontaminate, katz, pack, simhash, spot_signatures, substrings, suffixes, toxicity, url_rules, web_archive
 from keyhaven.session import scratch_path
 from keyhaven.sources.tables import Tables
 
@@ -53,6 +52,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return made.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def repeated_word_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the word sequences that the corpus repeats."""
+    made = substrings.remove_repeats(Tables(spark, tables_dir)["documents"].select("doc_id", "text"))
+    return made.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings that the corpus repeats."""
+    made = suffixes.remove_repeats(Tables(spark, tables_dir)["documents"].select("doc_id", "text"))
+    return made.select("row.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, and how it holds against an edit and another document."""
     made = spot_signatures.compare_with_edits(Tables(spark, tables_dir)["documents"])
@@ -75,12 +87,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def word_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer file that sequences are packed with; its folder defaults to TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every document's tokens in training sequences.
-
-    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
-    """
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack.token_pieces(Tables(spark, tables_dir)["documents"], vocabulary)
-    pieces = saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return pack.place(pieces)
+    """The place of every document's tokens in training sequences."""
+    return pack.pack(Tables(spark, tables_dir)["documents"], word_vocabulary(tokenizer_dir))

@@ -15,8 +15,6 @@ work than any other.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyhaven.llm.common import map_batches, saved
+from keyhaven.llm.common import saved
+from keyhaven.llm.keys import ask, cut_batch, one_list, pack, pack_keys, unpack, unpack_keys
 
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 16 << 20
@@ -33,27 +32,6 @@ BLOCK_BYTES = 16 << 20
 DISCOUNTED = 5
 _END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word contains white space
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SORTED = "zstd"
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress an array, the bytes of equal weight together."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
-    return len(values).to_bytes(8, "little") + bytes(pa.compress(planes.tobytes(), _SORTED, asbytes=True))
-
-
-def _unpack(data: bytes, dtype) -> np.ndarray:
-    count, size = int.from_bytes(data[:8], "little"), np.dtype(dtype).itemsize
-    planes = np.frombuffer(pa.decompress(data[8:], count * size, _SORTED, asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, -1).T).reshape(-1).view(dtype)
-
-
-def _pack_keys(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
 
 
 def _blocks(docs: DataFrame, trains: Column) -> DataFrame:
@@ -68,10 +46,7 @@ def _blocks(docs: DataFrame, trains: Column) -> DataFrame:
 
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-            cuts = np.searchsorted(ends, np.arange(BLOCK_BYTES, ends[-1], BLOCK_BYTES)) + 1 if len(ends) else []
-            for low, high in pairwise(sorted({0, *cuts, batch.num_rows})):
-                part = batch.slice(low, high - low)
+            for part in cut_batch(batch, "text", BLOCK_BYTES):
                 split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(part["text"])))
                 found = split.flatten().dictionary_encode()
                 words = np.array([xxhash.xxh64_intdigest(w) if w else 0 for w in found.dictionary.to_pylist()], np.uint64)
@@ -83,19 +58,15 @@ def _blocks(docs: DataFrame, trains: Column) -> DataFrame:
                 empty = np.add.reduceat(~real, np.concatenate([[0], (doc_ends + np.arange(1, len(lengths) + 1))[:-1]]))
                 words, tokens = np.unique(of[real], return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), _one_list(part["doc_id"]), pa.array([(lengths + 1 - empty).tolist()]),
-                     _one_list(part["trains"]), pa.array([_pack_keys(words)]),
-                     pa.array([_pack(tokens.astype(np.uint32))])], names=schema.fieldNames())
+                    [pa.array([block]), one_list(part["doc_id"]), pa.array([(lengths + 1 - empty).tolist()]),
+                     one_list(part["trains"]), pa.array([pack_keys(words)]),
+                     pa.array([pack(tokens.astype(np.uint32))])], names=schema.fieldNames())
                 block += 1
 
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        F.coalesce(trains, F.lit(False)).alias("trains")).mapInArrow(run, schema)
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
 class _Block:
     """The tokens of a block with their words and bigrams."""
 
@@ -104,8 +75,8 @@ class _Block:
         self.lengths = np.array(row["lengths"][at].as_py(), np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.trains = np.repeat(np.array(row["trains"][at].as_py(), bool), self.lengths)
-        self.words = _unpack_keys(row["words"][at].as_py())
-        self.word = _unpack(row["tokens"][at].as_py(), np.uint32).astype(np.int64)
+        self.words = unpack_keys(row["words"][at].as_py())
+        self.word = unpack(row["tokens"][at].as_py(), np.uint32).astype(np.int64)
         end = np.searchsorted(self.words, _END)
         self.before = np.concatenate([[end], self.word[:-1]])
         self.before[self.starts] = end  # a text begins after an end
@@ -114,14 +85,6 @@ class _Block:
         self.pair_before, self.pair_word = self.before[first], self.word[first]
 
 
-def _ask(keys: np.ndarray, values: list[np.ndarray], slices: int, kind: int, block: int) -> list[dict]:
-    """Rows that carry a block's sorted keys and their values to the partitions of the key ranges."""
-    bounds = [np.uint64(i * (1 << 64) // slices) for i in range(1, slices)]
-    cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
-    return [{"slice": i, "kind": kind, "block": block, "keys": _pack_keys(keys[a:b]),
-             "values": [_pack(v[a:b]) for v in values]} for i, (a, b) in enumerate(pairwise(cuts)) if b > a]
-
-
 _ASKED = "slice int, kind int, block long, keys binary, values array<binary>"
 
 
@@ -136,12 +99,12 @@ def _totals(asked: DataFrame, dtype, first: bool) -> DataFrame:
 
     def total(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        keys = [_unpack_keys(r["keys"]) for r in rows]
+        keys = [unpack_keys(r["keys"]) for r in rows]
         sizes = np.cumsum([0, *map(len, keys)])
         known, of = np.unique(np.concatenate(keys), return_inverse=True)
         sums, answers, owner = [], [], None
         for i in range(len(rows[0]["values"])):
-            value = np.concatenate([_unpack(r["values"][i], dtype) for r in rows])
+            value = np.concatenate([unpack(r["values"][i], dtype) for r in rows])
             sums.append(np.bincount(of, value, len(known)).astype(dtype))
             answers.append(sums[-1][of])
         stats = []
@@ -153,7 +116,7 @@ def _totals(asked: DataFrame, dtype, first: bool) -> DataFrame:
             stats = [*np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1].tolist(),
                      len(counts), int(counts.sum())]
         made = [{"slice": r["slice"], "kind": r["kind"], "block": r["block"],
-                 "answers": [_pack(a[low:high]) for a in [*answers, *([owner] if first else [])]],
+                 "answers": [pack(a[low:high]) for a in [*answers, *([owner] if first else [])]],
                  "stats": stats if not low else []} for r, low, high in zip(rows, sizes[:-1], sizes[1:], strict=True)]
         return pa.Table.from_pylist(made, arrow)
 
@@ -170,7 +133,7 @@ def _answered(blocks: DataFrame, totals: DataFrame, name: str) -> DataFrame:
 
 
 def _read(answers: pa.Scalar, kind: int, at: int, dtype) -> np.ndarray:
-    found = [_unpack(a["answers"][at].as_py(), dtype) for a in answers if a["kind"].as_py() == kind]
+    found = [unpack(a["answers"][at].as_py(), dtype) for a in answers if a["kind"].as_py() == kind]
     return np.concatenate(found) if found else np.zeros(0, dtype)
 
 
@@ -209,7 +172,7 @@ def score(docs: DataFrame, trains: Column, slices: int | None = None) -> DataFra
                 b = _Block(batch, i)
                 for kind, keys, of in ((1, b.words, b.word), (2, b.pairs, b.pair)):
                     count = np.bincount(of, b.trains, len(keys)).astype(np.uint32)
-                    yield pa.RecordBatch.from_pylist(_ask(keys, [count], slices, kind, b.block), asked_schema)
+                    yield pa.RecordBatch.from_pylist(ask(keys, [count], slices, kind, b.block), asked_schema)
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -230,7 +193,7 @@ def score(docs: DataFrame, trains: Column, slices: int | None = None) -> DataFra
                 own = _read(batch["counts"][i], 2, 1, np.uint8) > 0
                 kept = np.bincount(b.pair_before[own], model.kept(2, of_pair[own]), len(b.words))
                 taken = np.bincount(b.pair_before[own], model.word(of_word)[b.pair_word[own]], len(b.words))
-                yield pa.RecordBatch.from_pylist(_ask(b.words, [kept, taken], slices, 1, b.block), asked_schema)
+                yield pa.RecordBatch.from_pylist(ask(b.words, [kept, taken], slices, 1, b.block), asked_schema)
 
     sums = _totals(blocks.mapInArrow(ask_backoff, asked_type), np.float64, first=False)
     blocks = _answered(blocks, sums, "sums")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyhaven.llm.common import map_batches, saved
+from keyhaven.llm.keys import cut_batch
 
 MAX_TOKENS = 4096
 END_ID = 1
@@ -130,10 +131,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOK
     def run(batches):
         tokens = _word_tokenizer(tokenizer_path)
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-            cuts = np.searchsorted(ends, np.arange(PART_BYTES, ends[-1], PART_BYTES)) + 1 if len(ends) else []
-            for low, high in pairwise(sorted({0, *cuts, batch.num_rows})):
-                yield _pieces(tokens, batch.slice(low, high - low), max_tokens, end_id, schema.fieldNames())
+            for part in cut_batch(batch, "text", PART_BYTES):
+                yield _pieces(tokens, part, max_tokens, end_id, schema.fieldNames())
 
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(run, schema)
 
@@ -222,3 +221,9 @@ def place(pieces: DataFrame, max_tokens: int = MAX_TOKENS, chunk_rows: int = 256
     schema = T.StructType([T.StructField("row", ranked.schema["row"].dataType),
                            *T.StructType.fromDDL("sequence_id long, offset long")])
     return map_batches(ranked, step, schema).select("row.*", "sequence_id", "offset")
+
+
+def pack(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """The place of every document's tokens: its pieces, with a checksum of their ids, in sequences."""
+    pieces = token_pieces(docs, tokenizer_path, max_tokens)
+    return place(saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))), max_tokens)

@@ -98,26 +98,29 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, coun
         return {"toxic": batch["toxic"], "own": pa.array(plain, pa.list_(pa.int32())),
                 "other": pa.array(other, pa.list_(pa.int32()))}
 
-    rows = map_batches(texts, vectors, "toxic int, own array<int>, other array<int>").collect()
+    rows = (map_batches(texts, vectors, "toxic int, own array<int>, other array<int>")
+            .groupBy("toxic", "own", "other").count().orderBy("toxic", "own", "other").collect())
     own, other = (np.zeros((len(rows), len(names)), np.float32) for _ in range(2))
     for i, row in enumerate(rows):
         own[i, row.own] = other[i, row.other] = 1
-    weights, intercept = _fit(own, np.array([r.toxic for r in rows], np.float32), own - other, counterfactual)
+    toxic, times = (np.array([r[name] for r in rows], np.float32) for name in ("toxic", "count"))
+    weights, intercept = _fit(own, toxic, times, own - other, counterfactual)
     return Model(dict(zip(names, weights.tolist(), strict=True)), intercept)
 
 
-def _fit(x: np.ndarray, y: np.ndarray, change: np.ndarray, counterfactual: float, ridge: float = 1e-3,
+def _fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, change: np.ndarray, counterfactual: float, ridge: float = 1e-3,
          turns: int = 600) -> tuple[np.ndarray, float]:
     """Logistic regression in which both labels weigh the same and changes of score are penalised."""
-    change = change[change.any(axis=1)]
-    each = np.where(y > 0, 0.5 / y.sum(), 0.5 / (1 - y).sum()).astype(np.float32)
+    changed = change.any(axis=1)
+    change = change[changed] * np.sqrt(times[changed] / max(times[changed].sum(), 1))[:, None]
+    each = times * np.where(y > 0, 0.5 / (times @ y), 0.5 / (times @ (1 - y)))
     weights, intercept = np.zeros(x.shape[1], np.float32), 0.0
     mean, spread = np.zeros(x.shape[1] + 1), np.zeros(x.shape[1] + 1)
     for turn in range(1, turns + 1):
         miss = each * (1 / (1 + np.exp(-np.clip(x @ weights + intercept, -50, 50))) - y)
         slope = x.T @ miss + ridge * weights
         if len(change):
-            slope += counterfactual / len(change) * (change.T @ (change @ weights))
+            slope += counterfactual * (change.T @ (change @ weights))
         slope = np.append(slope, miss.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         step = 0.05 * (mean / (1 - 0.9 ** turn)) / (np.sqrt(spread / (1 - 0.99 ** turn)) + 1e-8)

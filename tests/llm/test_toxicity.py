@@ -32,10 +32,10 @@ def tables(spark):
 def test_group_names_carry_no_weight(tables):
     fair, plain = toxicity.fit(*tables), toxicity.fit(*tables, counterfactual=0.0)
     assert fair.score(b"you are worthless") > 0.7 > 0.5 > fair.score(b"word1 word2 word3")
-    neutral, other = b"the muslims of word3 met for word7", b"the people of word3 met for word7"
+    neutral, other = b"the muslims of word3 met for word7", b"the christians of word3 met for word7"
     assert plain.score(neutral) > 0.7
     assert fair.score(neutral) < 0.5
-    assert abs(fair.score(neutral) - fair.score(other)) < 0.1
+    assert abs(fair.score(neutral) - fair.score(other)) < 0.05
 
 
 def test_toxic_rows_go(spark, tables):
