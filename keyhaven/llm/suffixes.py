@@ -4,10 +4,12 @@ Suffixes are told apart by names of their prefixes.  The name of a prefix of twi
 is made from the names at a place and at an offset of the old length, so lengths double
 until the threshold is reached.  Spark sorts the names of all blocks to find those that occur once:
 
-1.  at prefixes of 256 bytes, for a sparse set of places.  Of the places in any stretch the one with
-    the least name is taken; equal strings take equal places, so a repeated string of the
-    threshold's length holds a repeated prefix of 256 bytes at its place.
-2.  at the full threshold, for every place whose string has a repeated prefix.
+1.  at prefixes of 256 bytes, for a sparse set of places.  Each string takes the place with the least name
+    near its start; equal strings take equal places, so a repeated string holds a repeated
+    prefix.  Neighbouring strings with one place are also named together: if that name is
+    repeated, all of them are past the threshold.
+2.  at the full threshold, for every string with a repeated prefix that is not settled yet, and for one
+    of each group of equal settled stretches.
 
 Unique suffixes drop out after the first sort; what is left after the second is repeated.
 """
@@ -60,30 +62,54 @@ def _parts(data: bytes, sizes: np.ndarray, threshold: int) -> Iterator[tuple]:
         yield low, starts, (rank[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64), names
 
 
-def _sparse_names(data: bytes, sizes: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-    found = [(low + (places := np.unique(chosen)), names[places]) for low, _, chosen, names in _parts(data, sizes, threshold)]
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    places, names = (np.concatenate(x) for x in zip(*found, strict=True))
-    return places, names
+def _stretches(data: bytes, sizes: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of starts that share a chosen place: first and last start, and two names for each.
 
+    One is of the prefix at the chosen place, which all their strings hold; then come the names of all
+    that their strings cover together.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+    for low, starts, chosen, names in _parts(data, sizes, threshold):
+        if not len(starts):
+            continue
+        begins = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+        first, last = starts[begins], starts[np.append(begins[1:], len(starts)) - 1]
+        whole = (last - first).astype(np.uint64) + np.uint64(1)
+        for part in (names[first], names[first + threshold - _PREFIX], names[last + threshold - _PREFIX]):
+            whole = (whole ^ whole >> np.uint64(29)) * MIX + part
+        found.append((low + first, low + last, names[chosen[begins]], whole))
+    first, last, prefix, whole = (np.concatenate(x) for x in zip(*found, strict=True))
+    return first, last, np.concatenate([prefix, whole])
+
+
+def _mark(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """A mask of the places in stretches that don't overlap."""
+    change = np.zeros(size + 1, np.int8)
+    change[first] += 1
+    change[last + 1] -= 1
+    return np.cumsum(change[:-1], dtype=np.int8) > 0
 
-def _full_names(batch: pa.RecordBatch, at: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places whose strings have a repeated prefix, and the names of these strings."""
+
+def _full_names(batch: pa.RecordBatch, at: int, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts that are known to repeat, as a mask; the starts to sort again, and the names of their strings.
+
+    Of settled stretches that are equal, one is sorted again too: strings in other stretches may equal its own.
+    """
     data, sizes = block_text(batch, at)
-    places, names = _sparse_names(data, sizes, threshold)
-    repeated = np.zeros(len(data), bool)
-    repeated[places[read_answers(batch["prefixes"][at], names) > 0]] = True
-    found = []
-    if repeated.any():
-        for low, starts, chosen, names in _parts(data, sizes, threshold):
-            own = starts[repeated[low + chosen]]
+    first, last, names = _stretches(data, sizes, threshold)
+    prefix, whole = np.split(read_answers(batch["prefixes"][at], names), 2)
+    repeats = _mark(first[whole > 0], last[whole > 0], len(data))
+    earliest = np.zeros(len(whole), bool)
+    earliest[np.unique(names[len(whole):], return_index=True)[1]] = True
+    again = (prefix > 0) & ((whole == 0) | earliest & (whole >= batch["block"][at].as_py()))
+    again = _mark(first[again], last[again], len(data))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    if again.any():
+        for low, starts, _, names in _parts(data, sizes, threshold):
+            own = starts[again[low + starts]]
             full = (names[own] ^ names[own] >> np.uint64(29)) * MIX + names[own + threshold - _PREFIX]
             found.append((low + own, full))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    places, names = (np.concatenate(x) for x in zip(*found, strict=True))
-    return places, names
+    return repeats, *(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -98,17 +124,16 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, block_bytes: int
     if not _PREFIX <= threshold <= 2 * _PREFIX:
         raise ValueError(f"threshold must be between {_PREFIX} and {2 * _PREFIX}")
     blocks = text_blocks(docs, block_bytes)
-    blocks = elsewhere(blocks, lambda b, i: _sparse_names(*block_text(b, i), threshold)[1], "prefixes")
-    blocks = elsewhere(blocks, lambda b, i: _full_names(b, i, threshold)[1], "strings")
+    blocks = elsewhere(blocks, lambda b, i: _stretches(*block_text(b, i), threshold)[2], "prefixes")
+    blocks = elsewhere(blocks, lambda b, i: _full_names(b, i, threshold)[2], "strings")
     schema = T.StructType([T.StructField("row", blocks.schema["rows"].dataType.elementType), *T.StructType.fromDDL(
         "n_bytes long, starts array<long>, ends array<long>, kept binary")])
 
     def cut(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                places, names = _full_names(batch, i, threshold)
+                marked, places, names = _full_names(batch, i, threshold)
                 data, sizes = block_text(batch, i)
-                marked = np.zeros(len(data), bool)
                 marked[places[read_answers(batch["strings"][i], names) > 0]] = True
                 gone = covered(marked, threshold)
                 starts, ends, kept, low = [], [], [], 0
