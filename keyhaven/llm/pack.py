@@ -44,7 +44,7 @@ class WordTokenizer:
     #: Stands between words with other characters that are tokenised together.
     MARK = "\x01"
 
-    def __init__(self, path: str, memory: int = 600_000):
+    def __init__(self, path: str, memory: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -118,9 +118,11 @@ def read_answers(answers: pa.Scalar, keys: np.ndarray) -> np.ndarray:
 
 def covered(starts: np.ndarray, length: int) -> np.ndarray:
     """Which places lie in a string of ``length`` that begins at a marked place."""
-    before = np.concatenate([[0], np.cumsum(starts, dtype=np.int32)])
-    place = np.arange(len(starts))
-    return before[place + 1] > before[np.maximum(place - length + 1, 0)]
+    change = np.zeros(len(starts) + length, np.int8)
+    place = np.flatnonzero(starts)
+    change[place] += 1
+    change[place + length] -= 1
+    return np.cumsum(change[:len(starts)], dtype=np.int32) > 0
 
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

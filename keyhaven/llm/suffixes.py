@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyhaven.llm.common import map_batches
 from keyhaven.llm.repeats import BLOCK_BYTES, MIX, block_text, covered, double, elsewhere, read_answers, runs, text_blocks
 
 THRESHOLD = 400
@@ -112,11 +111,13 @@ def _full_names(batch: pa.RecordBatch, at: int, threshold: int) -> tuple[np.ndar
     return repeats, *(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, block_bytes: int = BLOCK_BYTES,
+                   whole_characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a string of ``threshold`` bytes which also starts anywhere else.
 
     Returns ``row`` (the other columns of ``docs``), ``n_bytes``, ``starts`` and ``ends`` (the removed
-    runs, in bytes) and ``kept`` (the bytes that are left).  Strings lie within one document, may
+    runs, in bytes) and ``kept`` (the bytes that are left; with ``whole_characters``, without
+    those of a character of which a part was cut).  Strings lie within one document, may
     overlap, and are judged on the input.  Null texts are empty; texts below ``threshold`` are kept,
     and of repeated long texts nothing is.  ``threshold`` is between 256 and 512.  Strings are equal
     if their 64-bit names are: n different strings yield about n * n / 2**65 false matches.
@@ -141,7 +142,10 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, block_bytes: int
                     a, b = runs(gone[low:low + size])
                     starts.append(a), ends.append(b)
                     edges = [0, *np.stack([a, b], 1).ravel().tolist(), size]
-                    kept.append(b"".join(data[low + x:low + y] for x, y in zip(edges[::2], edges[1::2], strict=True)))
+                    left = [data[low + x:low + y] for x, y in zip(edges[::2], edges[1::2], strict=True)]
+                    if whole_characters and len(left) > 1:
+                        left = [part.decode("utf-8", "ignore").encode() for part in left]
+                    kept.append(b"".join(left))
                     low += size
                 yield pa.RecordBatch.from_arrays(
                     [batch["rows"][i].values, pa.array(sizes), pa.array(starts, pa.list_(pa.int64())),
@@ -156,14 +160,8 @@ def drop_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     A character of which a part was cut goes wholly.  Every row stays, with an empty text if
     nothing is left.
     """
-    cut = remove_repeats(docs, threshold)
-
-    def decode(batch: pa.RecordBatch) -> dict:
-        return {"row": batch["row"], "text": pa.array([x.as_buffer().to_pybytes().decode("utf-8", "ignore")
-                                                       for x in batch["kept"]], pa.string())}
-
-    schema = T.StructType([cut.schema["row"], T.StructField("text", T.StringType())])
-    made = map_batches(cut.select("row", "kept"), decode, schema).select("row.*", "text")
+    cut = remove_repeats(docs, threshold, whole_characters=True)
+    made = cut.select("row.*", F.col("kept").cast("string").alias("text"))
     if "n_chars" in docs.columns:
         made = made.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return made.select(docs.columns)
