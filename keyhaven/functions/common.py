@@ -44,10 +44,14 @@ def ratio(numerator: Column, denominator: Column, num_scale: int = 10, den_scale
     decimals when they are wide, which can turn 37.1549997 into 37.155 and
     then round it the wrong way.  Narrowing the operands (18 integer digits
     on top, 20 below) leaves at least 18 exact decimals for the half-up
-    rounding that follows.
+    rounding that follows.  Where an operand is wider than that, its whole
+    28 digits are used and the quotient has ten decimals.
     """
-    return F.try_divide(numerator.try_cast(f"decimal(28,{num_scale})"),
-                        denominator.try_cast(f"decimal(20,{den_scale})"))
+    exact = F.try_divide(numerator.try_cast(f"decimal(28,{num_scale})"),
+                         denominator.try_cast(f"decimal(20,{den_scale})"))
+    wide = F.try_divide(numerator.try_cast(f"decimal(38,{num_scale})"),
+                        denominator.try_cast(f"decimal(28,{den_scale})"))
+    return F.coalesce(exact, wide)
 
 
 def exact_mean(col: Column | str, scale: int = 10) -> Column:
@@ -68,7 +72,8 @@ def rounded(col: Column, places: int) -> Column:
 
 def percent(numerator: Column, denominator: Column) -> Column:
     """Exact 100 × n / d, NULL when d is 0 or NULL (unrounded decimal)."""
-    return ratio(numerator.try_cast("decimal(28,10)") * 100, denominator)
+    exact = ratio(numerator.try_cast("decimal(24,8)") * 100, denominator)
+    return F.coalesce(exact, ratio(numerator.try_cast("decimal(34,6)") * 100, denominator))
 
 
 def count_where(condition: Column) -> Column:

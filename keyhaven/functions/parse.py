@@ -61,14 +61,16 @@ def nullif_empty(c: Column) -> Column:
 def plain_decimal(c: Column | str, precision: int = 18, scale: int = 2, stripped: bool = False) -> Column:
     """A plain number (sign, digits, fraction) rounded half away from zero; anything else NULL."""
     s = col_of(c) if stripped else strip(c)
-    value = F.round(s.try_cast("decimal(38,10)"), scale)
+    # Only the first digit that goes decides the rounding; further ones must not round it first.
+    value = F.round(F.regexp_replace(s, rf"(\.[0-9]{{{scale + 1}}})[0-9]+", "$1").try_cast("decimal(38,10)"), scale)
     return F.when(s.rlike(PLAIN_NUMBER), value.try_cast(f"decimal({precision},{scale})"))
 
 
 def truncated_int(c: Column | str, stripped: bool = False) -> Column:
     """A plain number truncated toward zero ('12.7' is 12); anything else NULL."""
     s = col_of(c) if stripped else strip(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("decimal(38,10)").try_cast("int"))
+    return F.when(s.rlike(PLAIN_NUMBER),
+                  F.regexp_replace(s, r"(\.[0-9])[0-9]+", "$1").try_cast("decimal(38,10)").try_cast("int"))
 
 
 def float_text_decimal(c: Column, precision: int = 18, scale: int = 2) -> Column:

@@ -172,20 +172,21 @@ def close_properties(property: DataFrame, deal_changes: DataFrame) -> DataFrame:
                            F.col("sold_price").cast("decimal(12,2)").alias("sold_price"), "closing_change_id")
 
 
+# Change ids are unique, so a chunk of a key's history has at most this many rows.
+CHUNK_IDS = 50_000
+
+
 def _with_before(changes: DataFrame, stored: DataFrame, key: str, field: str) -> DataFrame:
     """Add ``before_<field>``: the value just before each change (stored row, then earlier changes).
 
     A lag per key over a window partitioned by the key alone would put a key
-    holding a third of all changes into one task.  Instead the changes are
-    range-partitioned on (key, change_id), which spreads a hot key's history
-    over many partitions in order; the lag is taken within each
-    (key, partition) chunk, and the first row of a chunk takes the last value
-    of the key's previous chunk from a per-chunk summary (one row per chunk,
-    so small).  The first change of a key takes the stored value.
+    holding a third of all changes into one task.  Instead a key's history is
+    cut into chunks of consecutive change ids, which depend on the data alone:
+    the lag is taken within each (key, chunk), and the first row of a chunk
+    takes the last value of the key's previous chunk from a per-chunk summary.
+    The first change of a key takes the stored value.
     """
-    spark = changes.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunked = changes.repartitionByRange(n, key, "change_id").withColumn("_chunk", F.spark_partition_id())
+    chunked = changes.withColumn("_chunk", F.floor(F.col("change_id") / F.lit(CHUNK_IDS)))
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("change_id")
     chunked = chunked.withColumns({"_prev": F.lag(field).over(in_chunk),
                                    "_chunk_head": F.row_number().over(in_chunk) == 1})

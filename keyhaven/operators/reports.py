@@ -577,7 +577,8 @@ def _office_scores(office: DataFrame, employee: DataFrame, property: DataFrame,
         F.sum(F.col("lf") * F.col("n_closed")).alias("closed_x"))
     c = F.coalesce(F.col("c"), z)
     a = F.coalesce(F.col("a"), z)
-    w = F.greatest(c, F.lit(1)) * F.greatest(a, F.lit(1))
+    # Weights multiply counts of whole facts, which soon leaves 64 bits.
+    w = F.greatest(c, F.lit(1)).cast("decimal(18,0)") * F.greatest(a, F.lit(1)).cast("decimal(18,0)")
     per_staff = (staff.join(clients, "employee_id", "left").join(appts, "employee_id", "left")
                  .join(per_agent, "employee_id", "left")
                  .select("office_id", "office_name", "city", c.alias("c"), a.alias("a"), w.alias("w"),
@@ -608,7 +609,7 @@ def office_performance(office: DataFrame, employee: DataFrame, property: DataFra
         F.col("clients").cast("bigint").alias("clients_served"),
         rounded(weighted_mean(F.col("rent_w"), F.col("rent_n_w")), 0).alias("avg_rental_price"),
         F.col("appointments").cast("bigint").alias("appointments_handled"),
-        F.col("done_w").cast("bigint").alias("successful_transactions"),
+        F.col("done_w").try_cast("bigint").alias("successful_transactions"),
         rounded(percent(F.col("done_w"), F.col("deals_w")), 2).alias("transaction_success_rate"))
         .orderBy(F.desc_nulls_first("transaction_success_rate"), F.desc_nulls_first("properties_managed")))
 
@@ -627,7 +628,7 @@ def management_scorecard(office: DataFrame, employee: DataFrame, property: DataF
         F.col("leases").cast("bigint").alias("active_leases"),
         F.col("clients").cast("bigint").alias("clients_served"),
         rounded(weighted_mean(F.col("rent_w"), F.col("rent_n_w")), 0).alias("avg_rent_managed"),
-        F.col("done_w").cast("bigint").alias("successful_transactions"),
+        F.col("done_w").try_cast("bigint").alias("successful_transactions"),
         F.col("appointments").cast("bigint").alias("appointments_handled"),
         rounded(ratio(F.col("days_w"), F.col("closed_w")), 0).alias("avg_days_to_complete"),
         F.try_divide(F.col("listings"), F.col("staff")).cast("bigint").cast("double").alias("properties_per_agent"),

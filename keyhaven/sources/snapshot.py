@@ -25,10 +25,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Write a small file beside ``path`` and rename it over ``path``, so readers find the old text or the new."""
+    fs, new = _fs(spark, f"{path}-{uuid.uuid4().hex}")
+    out = fs.create(new, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    how = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(how, 1)
+    options[0] = how.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(new, hadoop.Path(path), options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -47,6 +54,12 @@ def write_pointer(spark: SparkSession, path: str, text: str) -> None:
     _write_text(spark, path, text)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, asked of the file system that holds it."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def read_pointer(spark: SparkSession, path: str) -> str | None:
     """The text of a pointer file, or None when there is none yet."""
     fs, p = _fs(spark, path)

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyhaven.schema import FEED_SCHEMA
+
 SNAPSHOT_TABLES = (
     "office", "property_type", "employee", "client", "property",
     "appointment", "deal", "lease", "marketing_campaign", "client_lead",
@@ -37,7 +39,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(table_path(self.tables_dir, name))
+            reader = self.spark.read.schema(FEED_SCHEMA) if name == FEED_TABLE else self.spark.read
+            self._cache[name] = reader.parquet(table_path(self.tables_dir, name))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

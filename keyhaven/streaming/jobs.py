@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from keyhaven import schema
 from keyhaven.functions import parse
 from keyhaven.operators import changes
-from keyhaven.sources.snapshot import POINTER, read_pointer, write_pointer
+from keyhaven.sources.snapshot import POINTER, exists, read_pointer, write_pointer
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("entity", T.StringType()),
@@ -60,7 +60,7 @@ def _run(writer, checkpoint: str) -> None:
 # ---------------------------------------------------------------- feed intake
 
 def feed_intake(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-                pattern: str = "listing_feed*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+                pattern: str = "listing_feed*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Append newly arrived feed rows, one per ``source_seq``, to the staged feed at ``sink_dir``."""
     raw = _source(spark, source_dir, pattern, schema.FEED_SCHEMA, files_per_batch)
     clean = raw.select("source_seq", "received_at",
@@ -112,7 +112,7 @@ class VersionTable:
         if base is not None:
             rows = rows.unionByName(base)
         versions = os.path.join(self.path, "versions")
-        if os.path.isdir(versions) or "://" in versions:
+        if exists(spark, versions):
             newer = spark.read.parquet(versions).filter(F.col("_batch") > folded)
             typed = [F.col(c).cast(t).alias(c.strip("`")) for c, t in (f.split(" ") for f in columns.split(", "))]
             rows = rows.unionByName(newer.select(*typed))
@@ -139,7 +139,7 @@ class VersionTable:
 
 
 def deal_state(spark: SparkSession, deal: DataFrame, source_dir: str, work_dir: str,
-               pattern: str = "change_event*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+               pattern: str = "change_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Keep the deal table current from streamed deal changes; returns the current deal state."""
     fields = [f for f, _ in changes.DEAL_FIELDS]
     versions = VersionTable(os.path.join(work_dir, "deal_versions"), "transaction_id", "last_change_id",
@@ -201,7 +201,7 @@ def _log_batch(batch: DataFrame, log_dir: str, key: str) -> DataFrame:
 
 
 def commission_accrual(spark: SparkSession, deal: DataFrame, employee: DataFrame, source_dir: str, work_dir: str,
-                       pattern: str = "change_event*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+                       pattern: str = "change_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Accrue commissions as deal changes stream in; returns one commission per transaction."""
     log_dir = os.path.join(work_dir, "deal_log")
     empty = changes.accrue_commissions(deal, employee, changes.deal_change_rows(spark.createDataFrame([], CHANGE_SCHEMA))[0])
@@ -222,7 +222,7 @@ def commission_accrual(spark: SparkSession, deal: DataFrame, employee: DataFrame
 
 
 def lead_conversion(spark: SparkSession, client_lead: DataFrame, client: DataFrame, source_dir: str, work_dir: str,
-                    pattern: str = "change_event*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+                    pattern: str = "change_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Convert leads into clients as lead changes stream in; one client per email."""
     log_dir = os.path.join(work_dir, "lead_log")
     empty = changes.convert_leads(client_lead, client,
@@ -261,7 +261,7 @@ def _ddl(df: DataFrame) -> str:
 
 
 def lead_source_funnel(spark: SparkSession, client_lead: DataFrame, source_dir: str, work_dir: str,
-                       pattern: str = "change_event*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+                       pattern: str = "change_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Leads per channel and current status, with each lead's current status kept as streaming state."""
     versions = VersionTable(os.path.join(work_dir, "lead_status"), "lead_id", "change_id",
                             "lead_id bigint, change_id bigint, lead_status string")

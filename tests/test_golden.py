@@ -5,8 +5,10 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from keyhaven.functions import common, parse
 from keyhaven.functions.common import months_before
 from keyhaven.operators import changes, cleanse, load, reports
 from keyhaven.sources.tables import Tables
@@ -223,3 +225,30 @@ def test_before_status_across_chunks_of_a_hot_key(spark, schemas):
         expected[cid] = last[tid]
         last[tid] = status
     assert got == expected
+
+
+@pytest.mark.parametrize("partitions", ["1", "8", "200"])
+def test_before_status_of_a_key_with_very_many_changes(spark, partitions):
+    # Made-up history: one transaction holds nearly all of 120,000 changes.
+    ch = spark.range(1, 120_001).selectExpr(
+        "if(id % 1000 = 0, 2, 1) transaction_id", "id change_id", "concat('s', id * 7 % 11) status")
+    stored = spark.createDataFrame([(1, "first")], "transaction_id int, status string")
+    lag = F.lag("status").over(Window.partitionBy("transaction_id").orderBy("change_id"))
+    plain = ch.select("change_id", F.when(F.col("change_id") == 1, "first").otherwise(lag).alias("before_status"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = changes._with_before(ch, stored, "transaction_id", "status").select("change_id", "before_status")
+        assert got.count() == 120_000
+        assert got.exceptAll(plain).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_ratios_of_very_large_sums_keep_their_value(spark):
+    row = spark.range(1).select(
+        common.ratio(F.lit("3000000000000000000000").cast("decimal(38,0)"), F.lit("2000000000000000000").cast("decimal(38,0)")).alias("r"),
+        common.percent(F.lit("3000000000000000000000").cast("decimal(38,0)"), F.lit("4000000000000000000000").cast("decimal(38,0)")).alias("p"),
+        parse.plain_decimal(F.lit("1.00499999999999")).alias("d"), parse.truncated_int(F.lit("12.99999999999999")).alias("i"),
+        parse.plain_decimal(F.lit("-1.005")).alias("n")).first()
+    assert (float(row.r), float(row.p), str(row.d), row.i, str(row.n)) == (1500.0, 75.0, "1.00", 12, "-1.01")
