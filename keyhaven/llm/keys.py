@@ -12,6 +12,13 @@ import pyarrow.compute as pc
 _CODEC = "zstd"
 
 
+def given_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with unused memory given back to the system after each: a worker outlives its tasks."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def cut_batch(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``size`` bytes of text each; a longer text is alone or last."""
     ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyhaven.llm.common import map_batches, saved
-from keyhaven.llm.keys import cut_batch
+from keyhaven.llm.keys import cut_batch, given_back
 
 MAX_TOKENS = 4096
 END_ID = 1
 #: Bytes of text that a task tokenises at a time; a longer text is taken alone.
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 
 
 class WordTokenizer:
@@ -44,7 +44,7 @@ class WordTokenizer:
     #: Stands between words with other characters that are tokenised together.
     MARK = "\x01"
 
-    def __init__(self, path: str, memory: int = 400_000):
+    def __init__(self, path: str, memory: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -130,7 +130,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOK
 
     def run(batches):
         tokens = _word_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in given_back(batches):
             for part in cut_batch(batch, "text", PART_BYTES):
                 yield _pieces(tokens, part, max_tokens, end_id, schema.fieldNames())
 

@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from keyhaven.llm.common import saved
-from keyhaven.llm.keys import ask, cut_batch, one_list, pack, unpack, unpack_keys
+from keyhaven.llm.keys import ask, cut_batch, given_back, one_list, pack, unpack, unpack_keys
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,7 +34,7 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         from pyspark import TaskContext
 
         block = (TaskContext.get().partitionId() + 1) << 32
-        for batch in batches:
+        for batch in given_back(batches):
             for part in cut_batch(batch, "text", block_bytes):
                 data = [x.as_buffer() for x in part["text"]]
                 yield pa.RecordBatch.from_arrays(
@@ -77,7 +77,7 @@ def elsewhere(blocks: DataFrame, find: Callable[[pa.RecordBatch, int], np.ndarra
     arrow = to_arrow_schema(schema)
 
     def send(batches):
-        for batch in batches:
+        for batch in given_back(batches):
             for i in range(batch.num_rows):
                 keys, times = np.unique(find(batch, i), return_counts=True)
                 if len(keys):
@@ -122,7 +122,7 @@ def covered(starts: np.ndarray, length: int) -> np.ndarray:
     place = np.flatnonzero(starts)
     change[place] += 1
     change[place + length] -= 1
-    return np.cumsum(change[:len(starts)], dtype=np.int32) > 0
+    return np.cumsum(change[:len(starts)], dtype=np.int16) > 0  # at most ``length`` strings lie over a place
 
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

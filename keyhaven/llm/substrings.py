@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from keyhaven.llm.keys import given_back
 from keyhaven.llm.repeats import BLOCK_BYTES, block_text, covered, double, elsewhere, read_answers, text_blocks
 
 WINDOW = 35
@@ -80,7 +81,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = BLO
         "n_words long, n_removed long, factors array<struct<start:long,length:long,source:long>>, kept string")])
 
     def cut(batches):
-        for batch in batches:
+        for batch in given_back(batches):
             for i in range(batch.num_rows):
                 words, hashes, counts = _words(batch, i)
                 starts, names = _windows(hashes, counts, window)

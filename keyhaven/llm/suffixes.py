@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyhaven.llm.keys import given_back
 from keyhaven.llm.repeats import BLOCK_BYTES, MIX, block_text, covered, double, elsewhere, read_answers, runs, text_blocks
 
 THRESHOLD = 400
@@ -131,7 +132,7 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, block_bytes: int
         "n_bytes long, starts array<long>, ends array<long>, kept binary")])
 
     def cut(batches):
-        for batch in batches:
+        for batch in given_back(batches):
             for i in range(batch.num_rows):
                 marked, places, names = _full_names(batch, i, threshold)
                 data, sizes = block_text(batch, i)
