@@ -10,7 +10,8 @@ Texts are held in blocks of documents that each fit a task.  A block knows its d
 bigrams, and asks for their totals by key: the keys are partitioned by their range, each partition sums one
 range over all blocks, and answers every block in the order of its own keys.  So a key costs its
 bytes once for each block and never once for each occurrence, and the most frequent word is no more
-work than any other.
+work than any other.  Words that only one block holds need no second question, for the sums that
+their backoff weights take.
 """
 
 from __future__ import annotations
@@ -91,9 +92,9 @@ _ASKED = "slice int, kind int, block long, keys binary, values array<binary>"
 def _totals(asked: DataFrame, dtype, first: bool) -> DataFrame:
     """Sum every key's values over all blocks and answer each block in the order of its keys.
 
-    With ``first``, one block that holds the key with a value above zero is told so: its
-    second answer is 1.  ``stats`` has, of every key range, the number of keys with a total of 1, 2, ...
-    and then those with any and their sum.
+    With ``first``, the second answer is the block's part in the key: 2 if no other block holds it,
+    1 for one of the blocks that hold it with a value above zero, else 0.  ``stats`` has, of every
+    key range, the number of keys with a total of 1, 2, ... and then those with any and their sum.
     """
     schema = T.StructType.fromDDL("slice int, kind int, block long, answers array<binary>, stats array<long>")
 
@@ -112,6 +113,7 @@ def _totals(asked: DataFrame, dtype, first: bool) -> DataFrame:
             here = np.flatnonzero(value)
             owner = np.zeros(len(of), np.uint8)
             owner[here[np.unique(of[here], return_index=True)[1]]] = 1
+            owner[(np.bincount(of) == 1)[of]] = 2
             counts = sums[0][sums[0] > 0].astype(np.int64)
             stats = [*np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1].tolist(),
                      len(counts), int(counts.sum())]
@@ -126,9 +128,9 @@ def _totals(asked: DataFrame, dtype, first: bool) -> DataFrame:
     return asked.groupBy("slice", "kind").applyInArrow(total, schema)
 
 
-def _answered(blocks: DataFrame, totals: DataFrame, name: str) -> DataFrame:
+def _answered(blocks: DataFrame, totals: DataFrame) -> DataFrame:
     """Add a block's answers to its row, in the order of kinds and key ranges."""
-    own = totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("kind", "slice", "answers"))).alias(name))
+    own = totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("kind", "slice", "answers"))).alias("answers"))
     return blocks.join(own, "block")
 
 
@@ -183,29 +185,27 @@ def score(docs: DataFrame, trains: Column, slices: int | None = None) -> DataFra
     for r in counts.select("kind", F.posexplode("stats")).groupBy("kind", "pos").agg(F.sum("col").alias("n")).collect():
         stats[r.kind][r.pos] = r.n
     model = _Model(stats)
-    blocks = saved(_answered(blocks, counts, "counts"))
+    counts = counts.select("block", "kind", "slice", "answers")
 
     def ask_backoff(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                b = _Block(batch, i)
-                of_word, of_pair = (_read(batch["counts"][i], k, 0, np.uint32) for k in (1, 2))
-                own = _read(batch["counts"][i], 2, 1, np.uint8) > 0
-                kept = np.bincount(b.pair_before[own], model.kept(2, of_pair[own]), len(b.words))
-                taken = np.bincount(b.pair_before[own], model.word(of_word)[b.pair_word[own]], len(b.words))
-                yield pa.RecordBatch.from_pylist(ask(b.words, [kept, taken], slices, 1, b.block), asked_schema)
-
-    sums = _totals(blocks.mapInArrow(ask_backoff, asked_type), np.float64, first=False)
-    blocks = _answered(blocks, sums, "sums")
+                b, answers = _Block(batch, i), batch["answers"][i]
+                *_, kept, taken, shared = model.own_sums(b, answers)
+                yield pa.RecordBatch.from_pylist(
+                    ask(b.words[shared], [kept[shared], taken[shared]], slices, 3, b.block), asked_schema)
+
+    sums = _totals(_answered(blocks, counts).mapInArrow(ask_backoff, asked_type), np.float64, first=False)
+    blocks = _answered(blocks, counts.union(sums.select(counts.columns)))
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
         "n_tokens long, n_known long, train_tokens long, base_score double, score double")])
 
     def result(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                b = _Block(batch, i)
-                of_word, of_pair = (_read(batch["counts"][i], k, 0, np.uint32) for k in (1, 2))
-                kept, taken = (_read(batch["sums"][i], 1, k, np.float64) for k in (0, 1))
+                b, answers = _Block(batch, i), batch["answers"][i]
+                of_word, of_pair, kept, taken, shared = model.own_sums(b, answers)
+                kept[shared], taken[shared] = (_read(answers, 3, k, np.float64) for k in (0, 1))
                 seen, weight = model.after(of_word, kept, taken)
                 log_pair = np.where(of_pair > 0, np.log10(np.maximum(model.kept(2, of_pair), 1e-300)) - seen[b.pair_before],
                                     weight[b.pair_before] + np.log10(model.word(of_word))[b.pair_word])
@@ -238,6 +238,17 @@ class _Model:
         """Probability of a word by its count; all unknown words share one."""
         return np.where(count > 0, self.kept(1, count) / self.total, self.unknown)
 
+    def own_sums(self, b: _Block, answers: pa.Scalar) -> tuple[np.ndarray, ...]:
+        """Totals of a block's words and bigrams, and what the block adds to the sums that ``after`` takes.
+
+        The last array is true for words that other blocks hold too; of all others the sums are whole.
+        """
+        of_word, of_pair = (_read(answers, kind, 0, np.uint32) for kind in (1, 2))
+        own = (_read(answers, 2, 1, np.uint8) > 0) & (of_pair > 0)
+        kept = np.bincount(b.pair_before[own], self.kept(2, of_pair[own]), len(b.words))
+        taken = np.bincount(b.pair_before[own], self.word(of_word)[b.pair_word[own]], len(b.words))
+        return of_word, of_pair, kept, taken, (_read(answers, 1, 1, np.uint8) < 2) & (of_word > 0)
+
     def base(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
 
