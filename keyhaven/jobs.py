@@ -2,7 +2,7 @@
 
 These are the entry points a scheduler calls.  Each reads the tables it
 needs from ``tables_dir`` (one Parquet file or folder per table) and returns
-the job's lazy result; writing it out is left to the caller.
+the job's result; writing it out is left to the caller, except where a job's purpose is to write tables.
 """
 
 from __future__ import annotations
@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from keyhaven.operators import changes, cleanse, load, nested, propensity, quality, reports
 from keyhaven.plans import change as change_plan
 from keyhaven.plans import load as load_plan
-from keyhaven.session import scratch_path
+from keyhaven.session import checkpoint_dir, scratch_path
 from keyhaven.sources import snapshot
 from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
 from keyhaven.streaming import jobs as streams
 
 
+def _checkpointed(frame: DataFrame) -> DataFrame:
+    """Materialize ``frame`` in the shared checkpoint folder, for jobs that read it more than once."""
+    checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 # ---------------------------------------------------------------- reports
 
 def features_by_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,27 +234,43 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.integrity_audit(_snapshot(spark, tables_dir))
 
 
-def property_delete_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deletability of every listing: features and media go with it, other references block."""
+def property_delete_check(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Deletability of every listing: features and media go with it, other references block.
+
+    The listings that stay are written as table ``property`` under ``target`` (a fresh folder in the
+    checkpoint area by default); the given tables are not touched.
+    """
     t = Tables(spark, tables_dir)
     refs = {n: t[n] for n in ("appointment", "deal", "lease", "marketing_campaign", "client_lead")}
-    return quality.property_delete_check(t.property, refs)
+    decisions = _checkpointed(quality.property_delete_check(t.property, refs))
+    snapshot.write_table(quality.apply_property_delete(t.property, decisions),
+                         target or scratch_path(spark, "listing-deletes"), "property")
+    return decisions
 
 
-def client_delete_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deletability of every client (the audit form of a delete request)."""
+def client_delete_check(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Deletability of every client; the clients that stay are written as table ``client`` under ``target``."""
     t = Tables(spark, tables_dir)
-    return quality.client_delete_check(t.client, t.appointment, t.deal, t.lease)
+    decisions = _checkpointed(quality.client_delete_check(t.client, t.appointment, t.deal, t.lease))
+    snapshot.write_table(quality.apply_client_delete(t.client, decisions),
+                         target or scratch_path(spark, "client-deletes"), "client")
+    return decisions
 
 
 # ---------------------------------------------------------------- captured changes
 
-def deal_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.deal_change_rows(Tables(spark, tables_dir).change_event)[0]
+def deal_change_rows(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Parsed deal changes; those that cannot be parsed are written as ``rejected_changes`` under ``target``."""
+    rows, rejects = changes.deal_change_rows(Tables(spark, tables_dir).change_event)
+    snapshot.write_table(rejects, target or scratch_path(spark, "deal-changes"), "rejected_changes")
+    return rows
 
 
-def lead_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.lead_change_rows(Tables(spark, tables_dir).change_event)[0]
+def lead_change_rows(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Parsed lead changes; those that cannot be parsed are written as ``rejected_changes`` under ``target``."""
+    rows, rejects = changes.lead_change_rows(Tables(spark, tables_dir).change_event)
+    snapshot.write_table(rejects, target or scratch_path(spark, "lead-changes"), "rejected_changes")
+    return rows
 
 
 def deal_state_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,7 +396,7 @@ def feed_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, staged = _staged(spark, tables_dir)
-    # The five dimensions read disjoint parsed columns of one de-duplicated feed (the shuffle is reused).
+    staged = _checkpointed(staged)  # parsed once for all five dimensions
     return load.feed_entity_keys(load.feed_offices(staged, t.office), load.feed_employees(staged, t.employee),
                                  load.feed_clients(staged, t.client), load.feed_property_upsert(staged, t.property),
                                  load.feed_transaction_upsert(staged, t.deal))
@@ -387,18 +409,19 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_plan.quarantine(staged, t.office, t.property, t.lease)
 
 
-def load_feed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of the whole feed load on top of the snapshot."""
+def load_feed_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the whole feed on top of the snapshot, write the sixteen tables under ``target`` and count their rows."""
     t = Tables(spark, tables_dir)
     feed = cleanse.feed_rows(t.listing_feed)
     new, rejects = load_plan.normalize(feed, _snapshot(spark, tables_dir))
-    return load_plan.load_counts(feed, new, rejects)
+    return load_plan.store(feed, new, rejects, target or scratch_path(spark, "feed-load"))
 
 
-def apply_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of every output of the whole change job."""
+def apply_change_stream(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Run the whole change job, write its outputs under ``target`` and count their rows."""
     t = Tables(spark, tables_dir)
-    return change_plan.change_summary(change_plan.apply_changes(t.change_event, _snapshot(spark, tables_dir)))
+    outputs = change_plan.apply_changes(t.change_event, _snapshot(spark, tables_dir))
+    return change_plan.store(outputs, target or scratch_path(spark, "change-job"))
 
 
 def write_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

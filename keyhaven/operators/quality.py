@@ -225,8 +225,16 @@ def client_delete_check(client: DataFrame, appointment: DataFrame, deal: DataFra
 
 def apply_client_delete(client: DataFrame, decisions: DataFrame) -> DataFrame:
     """The client table without the deletable clients (their roles go with them)."""
-    gone = decisions.filter(F.col("deletable")).select("client_id")
-    return client.join(gone, "client_id", "left_anti")
+    return _without_deletable(client, decisions, "client_id")
+
+
+def apply_property_delete(property: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The listing table without the deletable listings (their features go with them)."""
+    return _without_deletable(property, decisions, "property_id")
+
+
+def _without_deletable(table: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
+    return table.join(decisions.filter(F.col("deletable")).select(key), key, "left_anti")
 
 
 def apply_defaults(df: DataFrame, table: str, as_of=None) -> DataFrame:

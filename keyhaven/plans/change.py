@@ -2,40 +2,36 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keyhaven.operators import changes
+from keyhaven.session import checkpoint_dir
+from keyhaven.sources import snapshot
 
 
-def apply_changes(change_event: DataFrame, snapshot: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def apply_changes(change_event: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Every output of the change job, keyed by name.
 
-    Deal and lead changes are parsed once; the merged deal state, closings,
+    Deal and lead changes are parsed once, into the shared checkpoint folder; the merged deal state, closings,
     accrued commissions, converted clients, employee codes and listing stamps
     all derive from those parsed changes in capture order.
     """
+    checkpoint_dir(change_event.sparkSession)
     deal_changes, deal_rejects = changes.deal_change_rows(change_event)
     lead_changes, lead_rejects = changes.lead_change_rows(change_event)
+    deal_changes, lead_changes = deal_changes.checkpoint(), lead_changes.checkpoint()
     return {
-        "deal_state": changes.deal_state_from_changes(snapshot["deal"], deal_changes),
-        "closed_properties": changes.close_properties(snapshot["property"], deal_changes),
-        "accrued_commissions": changes.accrue_commissions(snapshot["deal"], snapshot["employee"], deal_changes),
-        "converted_clients": changes.convert_leads(snapshot["client_lead"], snapshot["client"], lead_changes),
-        "employee_codes": changes.number_new_employees(change_event, snapshot["employee"], snapshot["office"]),
+        "deal_state": changes.deal_state_from_changes(stored["deal"], deal_changes),
+        "closed_properties": changes.close_properties(stored["property"], deal_changes),
+        "accrued_commissions": changes.accrue_commissions(stored["deal"], stored["employee"], deal_changes),
+        "converted_clients": changes.convert_leads(stored["client_lead"], stored["client"], lead_changes),
+        "employee_codes": changes.number_new_employees(change_event, stored["employee"], stored["office"]),
         "employee_inserts": changes.apply_column_defaults(change_event),
-        "stamped_properties": changes.stamp_property_updates(snapshot["property"], change_event, deal_changes),
+        "stamped_properties": changes.stamp_property_updates(stored["property"], change_event, deal_changes),
         "quarantined_changes": deal_rejects.unionByName(lead_rejects),
     }
 
 
-def change_summary(outputs: dict[str, DataFrame]) -> DataFrame:
-    """Rows per output of the change job (the deal state counts only transactions a change touched)."""
-    parts = []
-    for name, df in outputs.items():
-        if name == "deal_state":
-            df = df.filter(F.col("last_change_id").isNotNull())
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def store(outputs: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write every output of the change job under ``target``; returns ``(output, rows)`` as read back."""
+    return snapshot.write_snapshot(outputs, target).toDF("output", "rows")

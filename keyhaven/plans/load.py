@@ -1,4 +1,4 @@
-"""The whole feed load: staged feed, quarantine, new table rows and counts.
+"""The whole feed load: staged feed, quarantine, new table rows and their storage.
 
 The staged feed is checkpointed once into the cluster's shared checkpoint
 folder, so every table job reads parsed rows instead of re-parsing the feed,
@@ -9,7 +9,6 @@ files.
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from keyhaven.functions.common import as_date
 from keyhaven.operators import changes, load
 from keyhaven.session import DEFAULT_AS_OF, checkpoint_dir
+from keyhaven.sources.snapshot import read_table, write_snapshot
 
 CORE = "row"
 
@@ -412,11 +412,14 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
     return new, rejects
 
 
-def load_counts(feed: DataFrame, new: dict[str, DataFrame], rejects: DataFrame) -> DataFrame:
-    """Rows read and rejected, and rows written per table, as one small DataFrame computed by Spark."""
-    parts = [feed.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("feed_rows_read").alias("item"), "rows"),
-             rejects.filter(F.col("scope") == CORE).agg(F.count_distinct("source_seq").alias("rows"))
-             .select(F.lit("feed_rows_rejected").alias("item"), "rows")]
-    for name, df in new.items():
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("item"), "rows"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def store(feed: DataFrame, new: dict[str, DataFrame], rejects: DataFrame, target: str) -> DataFrame:
+    """Write each table's new and changed rows, and the rejections as ``quarantine``, under ``target``.
+
+    Returns ``(item, rows)``: the feed rows read and rejected, and the rows read back from each table.
+    """
+    written = write_snapshot({**new, "quarantine": rejects}, target)
+    stored = read_table(feed.sparkSession, target, "quarantine", rejects.schema)
+    read = feed.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("feed_rows_read").alias("item"), "rows")
+    rejected = stored.filter(F.col("scope") == CORE).agg(F.count_distinct("source_seq").alias("rows")) \
+        .select(F.lit("feed_rows_rejected").alias("item"), "rows")
+    return read.unionByName(rejected).unionByName(written.toDF("item", "rows"))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from keyhaven.schema import FEED_SCHEMA
+from keyhaven.sources.snapshot import exists
 
 SNAPSHOT_TABLES = (
     "office", "property_type", "employee", "client", "property",
@@ -16,12 +17,10 @@ FEED_TABLE = "listing_feed"
 CHANGE_TABLE = "change_event"
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Location of one table: ``<dir>/<name>.parquet`` or a ``<dir>/<name>`` folder."""
     single = os.path.join(tables_dir, f"{name}.parquet")
-    if "://" in tables_dir or os.path.exists(single):
-        return single
-    return os.path.join(tables_dir, name)
+    return single if exists(spark, single) else os.path.join(tables_dir, name)
 
 
 class Tables:
@@ -40,7 +39,7 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             reader = self.spark.read.schema(FEED_SCHEMA) if name == FEED_TABLE else self.spark.read
-            self._cache[name] = reader.parquet(table_path(self.tables_dir, name))
+            self._cache[name] = reader.parquet(table_path(self.spark, self.tables_dir, name))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
