@@ -260,13 +260,17 @@ def convert_leads(client_lead: DataFrame, client: DataFrame, lead_changes: DataF
     return first.select("_w.*")
 
 
-def assign_employee_codes(hires: DataFrame, employee: DataFrame, office: DataFrame, order: str) -> DataFrame:
+def assign_employee_codes(hires: DataFrame, employee: DataFrame, office: DataFrame, order: str,
+                          chunk: int = 1 << 16) -> DataFrame:
     """Add ``employee_code`` to new hires: office code, hyphen, running number of at least four digits.
 
     ``hires`` carries ``office_id`` and an ordering column.  The number
     continues from the highest integer suffix after the same prefix among
     stored codes (offices sharing a code share one numbering) and is padded
     to four digits but never cut.  Hires whose office is unknown get no row.
+
+    Hires are numbered within ranges of ``chunk`` values of the ordering column (a whole number), on
+    top of the count of all earlier ranges, so one office's hires are spread over many tasks.
     """
     prefixed = hires.join(office.select("office_id", F.concat(F.col("office_code"), F.lit("-")).alias("prefix")),
                           "office_id")
@@ -275,12 +279,15 @@ def assign_employee_codes(hires: DataFrame, employee: DataFrame, office: DataFra
         F.regexp_extract("employee_code", code_shape, 1).alias("prefix"),
         F.regexp_extract("employee_code", code_shape, 2).try_cast("decimal(38,0)").alias("n"))
     highest = existing.groupBy("prefix").agg(F.max("n").alias("_base"))
-    # One window partition per office-code prefix, holding only that office's new hires.
-    running = F.row_number().over(Window.partitionBy("prefix").orderBy(order))
-    numbered = prefixed.join(highest, "prefix", "left").withColumn(
+    prefixed = prefixed.withColumn("_chunk", F.col(order) - F.pmod(F.col(order), F.lit(chunk)))
+    earlier = Window.partitionBy("prefix").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = prefixed.groupBy("prefix", "_chunk").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("prefix", "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    running = F.col("_before") + F.row_number().over(Window.partitionBy("prefix", "_chunk").orderBy(order))
+    numbered = prefixed.join(before, ["prefix", "_chunk"]).join(highest, "prefix", "left").withColumn(
         "_num", (F.coalesce(F.col("_base"), F.lit(0)) + running).cast("decimal(38,0)").cast("string"))
     code = F.concat(F.col("prefix"), F.when(F.length("_num") >= 4, F.col("_num")).otherwise(F.lpad("_num", 4, "0")))
-    return numbered.withColumn("employee_code", code).drop("prefix", "_base", "_num")
+    return numbered.withColumn("employee_code", code).drop("prefix", "_base", "_num", "_chunk", "_before")
 
 
 def number_new_employees(change_event: DataFrame, employee: DataFrame, office: DataFrame) -> DataFrame:
