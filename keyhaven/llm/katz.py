@@ -142,16 +142,22 @@ def _read(answers: pa.Scalar, kind: int, at: int, dtype) -> np.ndarray:
 def discounts(stats: list[int]) -> np.ndarray:
     """What counts 0, 1, ... keep of themselves; the last entry is for all larger counts.
 
-    ``stats`` has the number of kinds seen once, twice and so on.  Where Good-Turing gives no
-    proper discounts, which happens in small samples, a constant is taken off each count instead.
+    ``stats`` has the number of kinds seen once, twice and so on.  A passage that a corpus holds
+    four times raises the number of kinds seen four times, so the ratios that Good-Turing takes are those of
+    a line through the logarithms of all these numbers, each weighing as much as it has kinds.  A line that
+    falls too slowly gives no proper discounts, which happens in small samples; then a constant is
+    taken off each count instead.
     """
-    n = np.array([0, *stats[:DISCOUNTED + 1]], float)
+    n = np.array(stats[:DISCOUNTED + 1], float)
     r = np.arange(1, DISCOUNTED + 1)
+    x, y = np.log(np.arange(1, DISCOUNTED + 2)), np.log(np.maximum(n, 1))
     with np.errstate(all="ignore"):
-        spill = (DISCOUNTED + 1) * n[-1] / n[1]
-        kept = ((r + 1) * n[2:] / (r * n[1:-1]) - spill) / (1 - spill)
+        x = x - n @ x / n.sum()
+        slope = n * x @ y / (n * x @ x)
+        spill = (DISCOUNTED + 1) ** (slope + 1)
+        kept = (((r + 1) / r) ** (slope + 1) - spill) / (1 - spill)
     if not ((kept > 0) & (kept < 1)).all():
-        kept = (r - (n[1] + 0.5) / (n[1] + 2 * n[2] + 1)) / r
+        kept = (r - (n[0] + 0.5) / (n[0] + 2 * n[1] + 1)) / r
     return np.concatenate([[0], kept, [1]])
 
 

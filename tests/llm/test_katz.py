@@ -75,3 +75,14 @@ def test_no_rows_and_no_training(spark):
     assert katz.score(docs.limit(0), F.lit(True)).collect() == []
     got = katz.score(docs, F.lit(False)).collect()
     assert {(r.n_known, r.train_tokens) for r in got} == {(0, 0)} and all(math.isfinite(r.score) for r in got)
+
+
+def test_copied_passages_leave_the_discounts_proper():
+    """A made-up corpus with fewer kinds of words for each higher count, and a passage that it holds four times."""
+    kinds = [round(20_000 / r ** 3) for r in range(1, 7)]
+    words = [f"w{r}.{i}" for r, n in enumerate(kinds, 1) for i in range(n) for _ in range(r)]
+    words += [f"copied{i}" for i in range(500)] * 4
+    times = Counter(Counter(words).values())
+    assert 4 * times[4] > 3 * times[3]  # the plain ratio would raise the count instead of discounting it
+    want = [((r / (r + 1)) ** 2 - 1 / 36) / (1 - 1 / 36) for r in range(1, 6)]
+    assert katz.discounts([times[r] for r in range(1, 7)]) == pytest.approx([0, *want, 1], abs=0.05)
