@@ -92,6 +92,8 @@ _ASKED = "slice int, kind int, block long, keys binary, values array<binary>"
 def _totals(asked: DataFrame, dtype, first: bool) -> DataFrame:
     """Sum every key's values over all blocks and answer each block in the order of its keys.
 
+    Whole numbers are summed to 64 bits, for a word can be more frequent in the corpus than in any block.
+
     With ``first``, the second answer is the block's part in the key: 2 if no other block holds it,
     1 for one of the blocks that hold it with a value above zero, else 0.  ``stats`` has, of every
     key range, the number of keys with a total of 1, 2, ... and then those with any and their sum.
@@ -106,7 +108,7 @@ def _totals(asked: DataFrame, dtype, first: bool) -> DataFrame:
         sums, answers, owner = [], [], None
         for i in range(len(rows[0]["values"])):
             value = np.concatenate([unpack(r["values"][i], dtype) for r in rows])
-            sums.append(np.bincount(of, value, len(known)).astype(dtype))
+            sums.append(np.bincount(of, value, len(known)).astype(np.promote_types(dtype, np.int64)))
             answers.append(sums[-1][of])
         stats = []
         if first:
@@ -114,7 +116,7 @@ def _totals(asked: DataFrame, dtype, first: bool) -> DataFrame:
             owner = np.zeros(len(of), np.uint8)
             owner[here[np.unique(of[here], return_index=True)[1]]] = 1
             owner[(np.bincount(of) == 1)[of]] = 2
-            counts = sums[0][sums[0] > 0].astype(np.int64)
+            counts = sums[0][sums[0] > 0]
             stats = [*np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1].tolist(),
                      len(counts), int(counts.sum())]
         made = [{"slice": r["slice"], "kind": r["kind"], "block": r["block"],
@@ -249,7 +251,7 @@ class _Model:
 
         The last array is true for words that other blocks hold too; of all others the sums are whole.
         """
-        of_word, of_pair = (_read(answers, kind, 0, np.uint32) for kind in (1, 2))
+        of_word, of_pair = (_read(answers, kind, 0, np.int64) for kind in (1, 2))
         own = (_read(answers, 2, 1, np.uint8) > 0) & (of_pair > 0)
         kept = np.bincount(b.pair_before[own], self.kept(2, of_pair[own]), len(b.words))
         taken = np.bincount(b.pair_before[own], self.word(of_word)[b.pair_word[own]], len(b.words))

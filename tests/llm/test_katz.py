@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyhaven.llm import katz
+from keyhaven.llm.keys import ask, unpack
 
 
 class Plain:
@@ -86,3 +87,10 @@ def test_copied_passages_leave_the_discounts_proper():
     assert 4 * times[4] > 3 * times[3]  # the plain ratio would raise the count instead of discounting it
     want = [((r / (r + 1)) ** 2 - 1 / 36) / (1 - 1 / 36) for r in range(1, 6)]
     assert katz.discounts([times[r] for r in range(1, 7)]) == pytest.approx([0, *want, 1], abs=0.05)
+
+
+def test_totals_exceed_32_bits(spark):
+    rows = [r for block in (1, 2) for r in ask(np.array([7], np.uint64), [np.array([3_000_000_000], np.uint32)], 1, 1, block)]
+    made = katz._totals(spark.createDataFrame(rows, katz._ASKED), np.uint32, first=True).collect()
+    assert [unpack(bytes(r.answers[0]), np.int64).tolist() for r in made] == [[6_000_000_000]] * 2
+    assert sum(r.stats[-1] for r in made if r.stats) == 6_000_000_000
