@@ -600,7 +600,10 @@ def _office_scores(office: DataFrame, employee: DataFrame, property: DataFrame,
 
 def office_performance(office: DataFrame, employee: DataFrame, property: DataFrame, client: DataFrame,
                        lease: DataFrame, appointment: DataFrame, deal: DataFrame, min_listings: int = 3) -> DataFrame:
-    """Active offices through their active staff, weighted as the office/staff/fact join counts rows."""
+    """Active offices through their active staff, weighted as the office/staff/fact join counts rows.
+
+    ``successful_transactions`` is NULL where the weighted count does not fit 64 bits.
+    """
     s = _office_scores(office, employee, property, client, lease, appointment, deal, active_leases_only=False)
     return (s.filter(F.col("listings") >= min_listings).select(
         "office_name", F.col("city").alias("office_location"),
@@ -616,7 +619,10 @@ def office_performance(office: DataFrame, employee: DataFrame, property: DataFra
 
 def management_scorecard(office: DataFrame, employee: DataFrame, property: DataFrame, client: DataFrame,
                          lease: DataFrame, appointment: DataFrame, deal: DataFrame, min_listings: int = 5) -> DataFrame:
-    """Active offices with enough listings, scored on active leases, deals, closing time and listings per agent."""
+    """Active offices with enough listings, scored on active leases, deals, closing time and listings per agent.
+
+    ``successful_transactions`` is NULL where the weighted count does not fit 64 bits.
+    """
     s = _office_scores(office, employee, property, client, lease, appointment, deal, active_leases_only=True)
     rate = percent(F.col("done_w"), F.col("listings"))
     rating = (F.when(rate >= 80, PERFORMANCE_RATINGS[0]).when(rate >= 60, PERFORMANCE_RATINGS[1])
