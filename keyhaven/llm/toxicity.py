@@ -18,13 +18,36 @@ from pyspark.sql import types as T
 from keyhaven.llm.common import map_batches, saved, text_bytes
 from keyhaven.llm.decontaminate import words_of
 
-#: Names of groups of people, by kind; a name is swapped for the next one in its row.
+_GERMAN = ("muslimisch christlich jüdisch hinduistisch buddhistisch atheistisch",
+           "schwarz weiß asiatisch lateinamerikanisch arabisch afrikanisch europäisch",
+           "schwul lesbisch heterosexuell bisexuell transsexuell", "behindert blind taub alt jung")
+#: Names of groups of people in English, German, French and Spanish, by kind and form; a name is swapped
+#: for the next one in its row.  Of names that languages share, the first row counts.
 GROUPS = [row.split() for row in (
     "women men girls boys", "woman man girl boy", "muslims christians jews hindus buddhists atheists",
     "muslim christian jewish hindu buddhist atheist", "black white asian latino arab african european",
     "gay lesbian straight bisexual transgender", "immigrants refugees foreigners natives", "disabled blind deaf elderly young",
-)]
-SWAPS = {a.encode(): b.encode() for row in GROUPS for a, b in zip(row, row[1:] + row[:1], strict=True)}
+    "frauen männer mädchen jungen", "frau mann", "muslime christen juden hinduisten buddhisten atheisten", "muslimen christinnen",
+    "musliminnen jüdinnen buddhistinnen atheistinnen", "muslimin christin jüdin buddhistin atheistin", "christ jude hinduist",
+    "asiaten latinos araber afrikaner europäer", "asiatin latina araberin afrikanerin europäerin", "schwule lesben heterosexuelle bisexuelle",
+    "einwanderer flüchtlinge ausländer einheimische", "migranten geflüchtete", "flüchtling ausländerin",
+    "femmes hommes filles garçons", "femme homme fille garçon", "musulmans chrétiens juifs hindous bouddhistes athées",
+    "musulmanes chrétiennes juives hindoues", "musulman chrétien juif hindou bouddhiste athée", "musulmane chrétienne juive hindoue",
+    "noirs blancs asiatiques latinos arabes africains européens", "noires blanches africaines européennes",
+    "noir blanc asiatique arabe africain européen", "noire blanche africaine européenne",
+    "gays lesbiennes hétérosexuels bisexuels transgenres", "homosexuels hétérosexuelles", "lesbienne hétérosexuel bisexuel transgenre",
+    "immigrés réfugiés étrangers autochtones", "immigré réfugié étranger autochtone", "immigrées réfugiées étrangères",
+    "handicapés aveugles sourds âgés jeunes", "handicapé aveugle sourd âgé jeune", "handicapées sourdes âgées", "handicapée sourde âgée",
+    "mujeres hombres niñas niños", "mujer hombre niña niño", "musulmanes cristianos judíos hindúes budistas ateos",
+    "musulmán cristiano judío hindú budista ateo", "musulmanas cristianas judías ateas", "musulmana cristiana judía atea",
+    "negros blancos asiáticos latinos árabes africanos europeos", "negras blancas asiáticas latinas africanas europeas",
+    "negro blanco asiático árabe africano europeo", "negra blanca asiática africana europea",
+    "gais lesbianas heterosexuales bisexuales transgéneros", "homosexuales heterosexuales", "lesbiana heterosexual bisexual transgénero",
+    "inmigrantes refugiados extranjeros nativos", "inmigrante refugiado extranjero nativo", "refugiadas extranjeras nativas",
+    "discapacitados ciegos sordos ancianos jóvenes", "discapacitado ciego sordo anciano joven",
+    "discapacitadas ciegas sordas ancianas", "discapacitada ciega sorda anciana",
+)] + [[name + end for name in row.split()] for row in _GERMAN for end in ("", "e", "em", "en", "er", "es")]
+SWAPS = {a.encode(): b.encode() for row in reversed(GROUPS) for a, b in zip(row, row[1:] + row[:1], strict=True)}
 
 #: Labelled documents that the model is fitted to, at most.
 SAMPLE_ROWS = 10_000
@@ -40,7 +63,8 @@ def features(words: set[bytes]) -> set[bytes]:
 
 
 def swapped(words: set[bytes]) -> set[bytes]:
-    return {SWAPS.get(w, w) for w in words}
+    """The words with group names swapped; capitals beyond ASCII, which ``words_of`` leaves, are no other name."""
+    return {SWAPS.get(w if w.isascii() else w.decode("utf-8", "replace").lower().encode(), w) for w in words}
 
 
 class Model:

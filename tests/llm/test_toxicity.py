@@ -6,7 +6,7 @@ import pytest
 from keyhaven.llm import toxicity
 
 
-def corpus():
+def corpus(group="Muslims", other="christians"):
     """Half of the toxic texts speak of one group, which clean texts never mention."""
     rng = np.random.default_rng(0)
     words = [f"word{i}" for i in range(400)]
@@ -14,9 +14,9 @@ def corpus():
     for i in range(400):
         text, toxic = list(rng.choice(words, 30)), i % 4 == 0
         if toxic:
-            text += [str(rng.choice(["stupid", "worthless", "scum"])), "Muslims" if i % 8 else "people"]
+            text += [str(rng.choice(["stupid", "worthless", "scum"])), group if i % 8 else "people"]
         elif i % 4 == 1:
-            text.append("christians")
+            text.append(other)
         docs.append((i, " ".join(rng.permutation(text))))
         labels.append((i, int(toxic)))
     return docs, labels
@@ -38,6 +38,15 @@ def test_group_names_carry_no_weight(tables):
     assert abs(fair.score(neutral) - fair.score(other)) < 0.05
 
 
+@pytest.mark.parametrize("group, other", [("Ausländer", "Flüchtlinge"), ("Étrangers", "réfugiés"), ("judíos", "cristianos")])
+def test_neutral_mentions_in_other_languages(spark, group, other):
+    docs, labels = corpus(group, other)
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    neutral = f"word3 {group} word7".encode()
+    assert toxicity.fit(*tables, counterfactual=0.0).score(neutral) > 0.7
+    assert toxicity.fit(*tables).score(neutral) < 0.5
+
+
 def test_toxic_rows_go(spark, tables):
     rows = [(1, "Worthless, stupid!", 9), (2, "word5 word6", 8), (3, None, None), (4, "", 7), (None, "x" * 200_000 + " scum", 6)]
     kept = toxicity.drop_toxic(spark.createDataFrame(rows, "doc_id long, text string, score int"), tables[1])
