@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyhaven.llm.common import text_bytes
+from keyhaven.llm.common import map_batches, saved, text_bytes
 from keyhaven.llm.decontaminate import words_of
 
 #: Very common words of English, German, French and Spanish.
@@ -66,6 +66,57 @@ def as_text(prints: np.ndarray) -> str:
     return base64.b64encode(prints.tobytes()).decode()
 
 
+def similar_documents(docs: DataFrame, at_least: float = 0.5) -> DataFrame:
+    """All pairs of documents whose signature sets have a likeness of ``at_least`` (above 0, below 1).
+
+    Returns ``left``, ``right`` and ``likeness``.  Documents with equal sets are each paired with the
+    one of the smallest ``doc_id``, which alone stands for them in the pairs with others.  ``doc_id``
+    is unique; rows without one are left out.
+
+    Sets are partitioned by length so that similar ones lie in the same partition or in neighbours.
+    There they meet by their rarest signatures, of which similar sets share one at least.
+    """
+    def find(batch: pa.RecordBatch) -> dict:
+        made = [signatures(x.as_buffer().to_pybytes()).astype(np.int64) for x in batch["data"]]
+        return {"doc_id": batch["doc_id"], "prints": pa.array(made, pa.list_(pa.int64()))}
+
+    rows = docs.where("doc_id is not null").select("doc_id", text_bytes().alias("data"))
+    id_field = T.StructField("doc_id", rows.schema["doc_id"].dataType)
+    sets = saved(map_batches(rows, find, T.StructType([id_field, T.StructField("prints", T.ArrayType(T.LongType()))])))
+    groups = saved(sets.groupBy("prints").agg(F.min("doc_id").alias("first")))
+    equal = (sets.join(groups, "prints").where("doc_id != first")
+             .select(F.col("first").alias("left"), F.col("doc_id").alias("right"), F.lit(1.0).alias("likeness")))
+
+    size = F.size("prints")
+    each = groups.select("first", size.alias("size"), F.explode("prints").alias("signature"))
+    rarity = each.groupBy("signature").agg(F.count(F.lit(1)).alias("held"))
+    # Similar sets share at_least * size signatures, so one of those is among the rarest of this number.
+    enough = F.col("size") - F.ceil(F.col("size") * at_least - 1e-9) + 1
+    rarest = saved(each.join(rarity, "signature")
+                   .groupBy("first", "size").agg(F.sort_array(F.collect_list(F.struct("held", "signature"))).alias("all"))
+                   .select("first", "size", F.explode(F.slice("all", F.lit(1), enough.cast("int"))).alias("one"))
+                   .where("one.held > 1")
+                   .select("first", "size", "one.signature",
+                           F.floor(F.log("size") / float(-np.log(at_least)) + 1e-9).alias("part")))
+    small = rarest.select(F.col("first").alias("left"), F.col("size").alias("small"), "signature",
+                          F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    large = rarest.select(F.col("first").alias("right"), F.col("size").alias("large"), "signature", "part")
+    met = (small.join(large, ["part", "signature"])
+           .where((F.col("small") >= F.col("large") * at_least - 1e-9)
+                  & ((F.col("small") < F.col("large")) | (F.col("small") == F.col("large")) & (F.col("left") < F.col("right"))))
+           .select("left", "right").distinct())
+
+    def compare(batch: pa.RecordBatch) -> dict:
+        pairs = zip(batch["a"], batch["b"], strict=True)
+        alike = [likeness(a.values.to_numpy(), b.values.to_numpy(), at_least) for a, b in pairs]
+        return {"left": batch["left"], "right": batch["right"], "likeness": pa.array(alike, pa.float64())}
+
+    texts = (met.join(groups.select(F.col("first").alias("left"), F.col("prints").alias("a")), "left")
+             .join(groups.select(F.col("first").alias("right"), F.col("prints").alias("b")), "right")
+             .select("left", "right", "a", "b"))
+    return map_batches(texts, compare, equal.schema).where(F.col("likeness") >= at_least).unionByName(equal)
+
+
 def compare_with_edits(docs: DataFrame, slices: int | None = None) -> DataFrame:
     """Fingerprint every document and an edited copy of it that ends in the next document's words.
 

@@ -43,3 +43,26 @@ def test_one_document_is_its_own_successor(spark):
     docs = spark.createDataFrame([(1, "abcdefgh")], "doc_id long, text string")
     assert [r.edited for r in spot.compare_with_edits(docs).collect()] == ["abcdefab"]
     assert spot.compare_with_edits(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("at_least", [0.3, 0.5, 0.8])
+def test_similar_documents_are_found_anywhere(spark, at_least):
+    rng = np.random.default_rng(5)
+    prose = lambda n: list(rng.choice(["the", "of", "and", *(f"w{i}" for i in range(300))], n))
+    texts = [prose(n) for n in rng.integers(1, 200, 40)]
+    texts += [t[:int(len(t) * share)] + prose(9) for t in texts[:30] for share in (0.5, 0.8, 1)]
+    texts = [" ".join(t) for t in [*texts, *texts[:5], *texts[:5], [], []]]
+    ids = rng.permutation(len(texts)).tolist()
+    made = spot.similar_documents(spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string"), at_least)
+    first, want = {}, {}
+    for i, text in sorted(zip(ids, texts, strict=True)):
+        prints = spot.signatures(text.encode())
+        if (leader := first.setdefault(prints.tobytes(), (i, prints))[0]) != i:
+            want[leader, i] = 1.0
+    for i, a in first.values():
+        for j, b in first.values():
+            if i < j and (alike := spot.likeness(a, b)) >= at_least:
+                want[i, j] = alike
+    rows = made.collect()
+    assert len(rows) == len(want) > 20
+    assert {(min(r.left, r.right), max(r.left, r.right)): r.likeness for r in rows} == pytest.approx(want)
