@@ -1,12 +1,10 @@
-"""Remove word sequences that a corpus repeats, by parsing documents relative to reference blocks.
-
-All documents, cut into blocks, are the reference.  The index of a block lists its windows of
-consecutive words; a document is parsed from left to right against the indexes of all
-blocks at once.  A factor begins at the first window that some reference block also holds, and is
-extended greedily while that block holds the next one.  Where the block no longer does, the
-window at the boundary is checked against the others and begins the next factor, or the words up to
-the next match stand for themselves.  Factors have the length of a window at least, and all their
-words are duplicates.
+"""Remove word sequences that a corpus repeats, by looking up their windows in reference blocks.
+
+All documents, cut into blocks, are the reference.  Every window of consecutive words is looked up
+in the indexes of all blocks at once, which name one other place's block if there is any.  All words of a
+window that is found are duplicates.  Factors group the windows found in a row by the block that was
+named: one ends where the name changes, even if the old block holds the next window too, so factors can be
+shorter than those of a greedy parse.
 """
 
 from __future__ import annotations
