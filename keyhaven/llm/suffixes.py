@@ -2,7 +2,8 @@
 
 Suffixes are told apart by names of their prefixes.  The name of a prefix of twice the length
 is made from the names at a place and at an offset of the old length, so lengths double
-until the threshold is reached.  Spark sorts the names of all blocks to find those that occur once:
+until the threshold is reached.  Names are hashes, not ranks, so each block doubles them by itself.
+Twice they go to partitions of their range, each of which sorts its own to find those that occur once:
 
 1.  at prefixes of 256 bytes, for a sparse set of places.  Each string takes the place with the least name
     near its start; equal strings take equal places, so a repeated string holds a repeated
