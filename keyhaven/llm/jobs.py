@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyhaven.llm import decontaminate, katz, pack, simhash, spot_signatures, substrings, suffixes, toxicity, url_rules, web_archive
+from keyhaven.llm import (decontaminate, katz, pack, simhash, spot_signatures, substrings, suffixes, token_counts, toxicity, url_rules,
+                          web_archive)
 from keyhaven.session import scratch_path
 from keyhaven.sources.tables import Tables
 
@@ -20,6 +21,9 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+#: Tokens that fit the context of the model that the corpus is for.
+CONTEXT_TOKENS = 1024
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and component of near-duplicates of every document."""
@@ -95,3 +99,11 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> str:
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every document's tokens in training sequences."""
     return pack.pack(Tables(spark, tables_dir)["documents"], word_vocabulary(tokenizer_dir))
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size and token count of every document, and whether it is longer than 1024 tokens."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    made = token_counts.prefix_counts(Tables(spark, tables_dir)["documents"].select("doc_id", "text"), vocabulary)
+    return (made.select("row.doc_id", "n_bytes", token_counts.tokens_of().alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
