@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyhaven.llm import (decontaminate, katz, pack, simhash, spot_signatures, substrings, suffixes, token_counts, toxicity, url_rules,
-                          web_archive)
+                          web_archive, whitening)
 from keyhaven.session import scratch_path
 from keyhaven.sources.tables import Tables
 
@@ -107,3 +107,14 @@ def token_counts_of_documents(spark: SparkSession, tables_dir: str, tokenizer_di
     made = token_counts.prefix_counts(Tables(spark, tables_dir)["documents"].select("doc_id", "text"), vocabulary)
     return (made.select("row.doc_id", "n_bytes", token_counts.tokens_of().alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in its table's four strongest components, one row for each."""
+    vectors = Tables(spark, tables_dir)["embeddings"].select("vec_id", "embedding")
+    model, error = whitening.fit(vectors)
+    shares = [] if model is None else (model.variances / model.total_variance).tolist()
+    made = whitening.whiten(vectors, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return made.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count if model else 0).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "at").alias("explained"),
+                       F.lit(error).cast("double").alias("identity_error"))
