@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyhaven.llm import (decontaminate, katz, pack, simhash, spot_signatures, substrings, suffixes, token_counts, toxicity, url_rules,
-                          web_archive, whitening)
+from keyhaven.llm import (decontaminate, katz, lexical_search, pack, simhash, spot_signatures, substrings, suffixes, token_counts,
+                          toxicity, url_rules, web_archive, whitening)
 from keyhaven.session import scratch_path
 from keyhaven.sources.tables import Tables
 
@@ -109,6 +109,12 @@ def token_counts_of_documents(spark: SparkSession, tables_dir: str, tokenizer_di
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
 
 
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    tables = Tables(spark, tables_dir)
+    return lexical_search.search(tables["documents"], tables["benchmark"])
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding in its table's four strongest components, one row for each."""
     vectors = Tables(spark, tables_dir)["embeddings"].select("vec_id", "embedding")
