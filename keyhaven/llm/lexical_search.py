@@ -117,7 +117,7 @@ def _visit(docs: pa.RecordBatch, terms: list[np.ndarray], weights: np.ndarray, b
 def _search_block(docs: DataFrame, texts: DataFrame, top: int) -> DataFrame:
     spark = docs.sparkSession
     queries = Queries((r.item_id, bytes(r.data)) for r in texts.toLocalIterator())
-    schema = T.StructType([texts.schema["item_id"], *T.StructType.fromDDL("doc_id long, score long")])
+    schema = T.StructType([texts.schema["item_id"], *T.StructType.fromDDL("rank int, doc_id long, score long")])
     if not queries.items:
         return spark.createDataFrame([], schema)
     counted = _count(docs, spark.sparkContext.broadcast(queries))
@@ -144,6 +144,8 @@ def _search_block(docs: DataFrame, texts: DataFrame, top: int) -> DataFrame:
 
     items = spark.createDataFrame(list(enumerate(queries.items)), T.StructType([T.StructField("query", T.LongType()), schema[0]]))
     found = strata.select("doc_id", "m", "terms", "times").mapInArrow(run, "query long, doc_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
+    found = found.withColumn("rank", rank).where(F.col("rank") <= top)
     return found.join(items, "query").select(*schema.fieldNames())
 
 
@@ -162,6 +164,4 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, block_bytes: int
     for block in range(blocks):
         own = _search_block(docs, texts.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block), top)
         found = own if found is None else found.unionAll(own)
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= top).select(
-        "item_id", "rank", F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "score")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))

@@ -5,7 +5,7 @@ is made from the names at a place and at an offset of the old length, so lengths
 until the threshold is reached.  Names are hashes, not ranks, so each block doubles them by itself.
 Twice they go to partitions of their range, each of which sorts its own to find those that occur once:
 
-1.  at prefixes of 256 bytes, for a sparse set of places.  Each string takes the place with the least name
+1.  at prefixes of 64 % of the threshold, for a sparse set of places.  Each string takes the place with the least name
     near its start; equal strings take equal places, so a repeated string holds a repeated
     prefix.  Neighbouring strings with one place are also named together: if that name is
     repeated, all of them are past the threshold.
@@ -29,10 +29,15 @@ from keyhaven.llm.keys import given_back
 from keyhaven.llm.repeats import BLOCK_BYTES, MIX, block_text, covered, double, elsewhere, read_answers, runs, text_blocks
 
 THRESHOLD = 400
-_SEED, _PREFIX = 16, 256
+_SEED = 16
 _PART = 1 << 20
 
 
+def _prefix(threshold: int) -> int:
+    """The length of the first names: two of them cover a string, and leave places to choose from."""
+    return threshold * 16 // 25
+
+
 def _valid_starts(sizes: np.ndarray, threshold: int) -> np.ndarray:
     """Places from which ``threshold`` bytes lie in one document."""
     ends = np.cumsum(sizes)
@@ -45,14 +50,15 @@ def _valid_starts(sizes: np.ndarray, threshold: int) -> np.ndarray:
 def _parts(data: bytes, sizes: np.ndarray, threshold: int) -> Iterator[tuple]:
     """In parts of a block: the places that may start a string, their strings' chosen places, and names."""
     valid = _valid_starts(sizes, threshold)
-    reach = threshold - _PREFIX + 1  # a chosen place leaves room for its prefix inside the string
+    prefix = _prefix(threshold)
+    reach = threshold - prefix + 1  # a chosen place leaves room for its prefix inside the string
     for low in range(0, len(data), _PART):
         here = valid[low:low + _PART]
         if not here.any():
             continue
         text = np.frombuffer(data, np.uint8, min(len(data) - low, len(here) + threshold - 1), low)
         seeds = double((text.astype(np.uint64) + np.uint64(1)) * MIX, 1, _SEED)
-        names = double(seeds, _SEED, _PREFIX)
+        names = double(seeds, _SEED, prefix)
         rank = seeds[:len(names)] * MIX >> np.uint64(32) << np.uint64(32) | np.arange(len(names), dtype=np.uint64)
         length = 1
         while length < reach:
@@ -70,13 +76,14 @@ def _stretches(data: bytes, sizes: np.ndarray, threshold: int) -> tuple[np.ndarr
     that their strings cover together.
     """
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+    second = threshold - _prefix(threshold)
     for low, starts, chosen, names in _parts(data, sizes, threshold):
         if not len(starts):
             continue
         begins = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
         first, last = starts[begins], starts[np.append(begins[1:], len(starts)) - 1]
         whole = (last - first).astype(np.uint64) + np.uint64(1)
-        for part in (names[first], names[first + threshold - _PREFIX], names[last + threshold - _PREFIX]):
+        for part in (names[first], names[first + second], names[last + second]):
             whole = (whole ^ whole >> np.uint64(29)) * MIX + part
         found.append((low + first, low + last, names[chosen[begins]], whole))
     first, last, prefix, whole = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -108,7 +115,7 @@ def _full_names(batch: pa.RecordBatch, at: int, threshold: int) -> tuple[np.ndar
     if again.any():
         for low, starts, _, names in _parts(data, sizes, threshold):
             own = starts[again[low + starts]]
-            full = (names[own] ^ names[own] >> np.uint64(29)) * MIX + names[own + threshold - _PREFIX]
+            full = (names[own] ^ names[own] >> np.uint64(29)) * MIX + names[own + threshold - _prefix(threshold)]
             found.append((low + own, full))
     return repeats, *(np.concatenate(x) for x in zip(*found, strict=True))
 
@@ -121,11 +128,11 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, block_bytes: int
     runs, in bytes) and ``kept`` (the bytes that are left; with ``whole_characters``, without
     those of a character of which a part was cut).  Strings lie within one document, may
     overlap, and are judged on the input.  Null texts are empty; texts below ``threshold`` are kept,
-    and of repeated long texts nothing is.  ``threshold`` is between 256 and 512.  Strings are equal
+    and of repeated long texts nothing is.  ``threshold`` is at least 25.  Strings are equal
     if their 64-bit names are: n different strings yield about n * n / 2**65 false matches.
     """
-    if not _PREFIX <= threshold <= 2 * _PREFIX:
-        raise ValueError(f"threshold must be between {_PREFIX} and {2 * _PREFIX}")
+    if _prefix(threshold) < _SEED:
+        raise ValueError("threshold must be at least 25")
     blocks = text_blocks(docs, block_bytes)
     blocks = elsewhere(blocks, lambda b, i: _stretches(*block_text(b, i), threshold)[2], "prefixes")
     blocks = elsewhere(blocks, lambda b, i: _full_names(b, i, threshold)[2], "strings")

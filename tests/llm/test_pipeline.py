@@ -14,6 +14,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     texts[100], texts[101] = texts[0], texts[1] + " tail"
     passage, item = prose(150), prose(40)
     texts[110], texts[111] = prose() + " " + passage + " é", prose() + " " + passage
+    short = " ".join(rng.choice(words, 55))
+    texts[112], texts[113] = prose() + " " + short, prose() + " " + short + " " + prose(9)
     texts[120] = item + " " + prose(100)
     texts[130] = None
     rows = [(i, t, "en", "s", len(t or "")) for i, t in texts.items()]
@@ -31,10 +33,11 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         kept[name] = {r.doc_id: r for r in docs.collect()}
     clean = set(range(60))
-    assert set(kept["toxicity"]) == clean | {100, 101, 110, 111, 120, 130}
-    assert set(kept["near_duplicates"]) - {101} == clean | {110, 111, 120, 130}
+    assert set(kept["toxicity"]) == clean | {100, 101, 110, 111, 112, 113, 120, 130}
+    assert set(kept["near_duplicates"]) - {101} == clean | {110, 111, 112, 113, 120, 130}
     cut = kept["repeated_strings"]
     assert all(passage not in cut[i].text and cut[i].n_chars == len(cut[i].text) > 400 for i in (110, 111))
+    assert len(short) < 400 and all(short not in cut[i].text and len(cut[i].text) > 400 for i in (112, 113))
     assert cut[2].text == texts[2]
     assert set(cut) - set(kept["benchmark"]) == {120}
     assert set(kept["packing"]) == set(kept["benchmark"])

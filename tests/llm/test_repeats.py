@@ -34,12 +34,12 @@ def corpus(rng):
     return texts
 
 
-@pytest.mark.parametrize("block_bytes", [300, 16 << 20])
-def test_cuts_equal_a_plain_count(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "threshold"), [(300, 400), (16 << 20, 400), (300, 256), (2000, 25), (2000, 99)])
+def test_cuts_equal_a_plain_count(spark, block_bytes, threshold):
     texts = corpus(np.random.default_rng(block_bytes))
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, kept string").repartition(3)
-    got = {r.row.doc_id: r for r in suffixes.remove_repeats(docs, block_bytes=block_bytes).collect()}
-    for i, (kept, gone) in enumerate(plain_cut([(t or "").encode() for t in texts], 400)):
+    got = {r.row.doc_id: r for r in suffixes.remove_repeats(docs, threshold, block_bytes).collect()}
+    for i, (kept, gone) in enumerate(plain_cut([(t or "").encode() for t in texts], threshold)):
         assert bytes(got[i].kept) == bytes(kept), i
         assert sum(b - a for a, b in zip(got[i].starts, got[i].ends, strict=True)) == len(gone)
         assert len(got[i].starts) == sum(g - 1 not in gone for g in gone)
