@@ -14,6 +14,9 @@ from keyhaven.llm import decontaminate, jobs, pack, simhash, suffixes, toxicity
 from keyhaven.session import scratch_path
 from keyhaven.sources.tables import Tables
 
+#: Bytes of a string that is cut if the corpus repeats it: about 45 words of prose.
+REPEATED_BYTES = 256
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = Tables(spark, sf_dir)["labels"].where(~toxicity.held_out(F.col("doc_id")))
@@ -25,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return suffixes.drop_repeats(docs)
+    return suffixes.drop_repeats(docs, REPEATED_BYTES)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
