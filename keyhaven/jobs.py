@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyhaven.operators import changes, cleanse, load, nested, propensity, quality, reports
 from keyhaven.plans import change as change_plan
 from keyhaven.plans import load as load_plan
+from keyhaven.plans import quarantine
 from keyhaven.session import checkpoint_dir, scratch_path
 from keyhaven.sources import snapshot
 from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
@@ -405,16 +406,23 @@ def feed_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each feed row is accepted, and the table rules that it or a part of it breaks."""
     t, staged = _staged(spark, tables_dir)
-    return load_plan.quarantine(staged, t.office, t.property, t.lease)
+    staged = _checkpointed(staged)
+    _, rejects = quarantine.split(staged, {name: t[name] for name in ("office", "employee", "client")})
+    return quarantine.verdicts(staged, rejects)
 
 
-def load_feed_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Load the whole feed on top of the snapshot, write the sixteen tables under ``target`` and count their rows."""
-    t = Tables(spark, tables_dir)
-    feed = cleanse.feed_rows(t.listing_feed)
-    new, rejects = load_plan.normalize(feed, _snapshot(spark, tables_dir))
-    return load_plan.store(feed, new, rejects, target or scratch_path(spark, "feed-load"))
+def load_feed_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None,
+                       stored_dir: str | None = None) -> DataFrame:
+    """Load the whole feed on top of the stored tables, write the sixteen whole tables under ``target``, and count.
+
+    The stored tables are those of ``tables_dir``, or of ``stored_dir``, which can be the target of an earlier load.
+    """
+    feed = cleanse.feed_rows(Tables(spark, tables_dir).listing_feed)
+    stored = Tables(spark, stored_dir or tables_dir).flat_tables()
+    new, rejects = load_plan.normalize(feed, stored)
+    return load_plan.store(feed, stored, new, rejects, target or scratch_path(spark, "feed-load"))
 
 
 def apply_change_stream(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ code repeated across a third of the feed costs one partial row per task.
 
 Surrogate ids of new entities come from the feed itself: the first
 ``source_seq`` of the entity times a fixed stride plus the entity's slot in
-that row, offset past the snapshot's ids.  They need no global numbering
-window, do not depend on partitioning, and a later batch (with larger
-``source_seq`` values) never changes an earlier id.
+that row, past the highest id that its table holds.  They need no global
+numbering window, do not depend on partitioning, and no load repeats or
+changes an id of an earlier one, even if it reads the same feed.
 """
 
 from __future__ import annotations
@@ -32,8 +32,13 @@ DEFAULT_DOMAIN = "lumengate.example"  # mail domain of agents without an email
 NO_PHONE = "(000) 000-0000"
 
 
-def new_id(seq: Column, slot: int = 0) -> Column:
-    return (F.lit(ID_BASE) + seq.cast("bigint") * ID_STRIDE + slot).cast("bigint")
+def past_stored(stored: DataFrame, id_name: str) -> Column:
+    """Where the ids of new rows start: past every stored one, and never below ``ID_BASE``."""
+    return F.greatest(F.lit(ID_BASE), stored.select(F.max(id_name)).scalar() + 1)
+
+
+def new_id(stored: DataFrame, id_name: str, seq: Column, slot: int = 0) -> Column:
+    return (past_stored(stored, id_name) + seq.cast("bigint") * ID_STRIDE + slot).cast("bigint")
 
 
 def _nullif_zero(c: Column) -> Column:
@@ -117,7 +122,7 @@ def feed_offices(staged: DataFrame, office: DataFrame, brand=DEFAULT_BRAND) -> D
     winner = fresh.groupBy("office_code").agg(F.min("source_seq").alias("source_seq"))
     kept = fresh.join(winner, ["office_code", "source_seq"], "left_semi")
     return kept.select(
-        "office_name", new_id(F.col("source_seq")).alias("office_id"), "office_code",
+        "office_name", new_id(office, "office_id", F.col("source_seq")).alias("office_id"), "office_code",
         F.coalesce(F.col("o_address"), F.col("listing_office_address")).alias("address"),
         F.coalesce(F.col("o_city"), F.lit("New York")).alias("city"),
         F.coalesce(F.col("o_state"), F.lit("NY")).alias("state"),
@@ -126,23 +131,27 @@ def feed_offices(staged: DataFrame, office: DataFrame, brand=DEFAULT_BRAND) -> D
         F.concat(F.lit("info@"), F.lower("office_code"), F.lit(".com")).alias("email"))
 
 
+def agent_email(prefix: str, side: str, domain: str = DEFAULT_DOMAIN) -> Column:
+    """The email that an agent is known by: the given one, or one made of the first name; NULL if there is no agent."""
+    made = F.concat(F.lower(F.col(f"{prefix}_first")), F.lit("@" + domain))
+    return F.when(F.col(f"{side}_agent_name").isNotNull(), F.coalesce(F.col(f"{side}_agent_email"), made))
+
+
 def _agent_candidates(staged: DataFrame, domain: str) -> DataFrame:
-    def agent(prefix: str, rank: int, name: str, email: str, phone: str, rate: Column) -> Column:
+    def agent(prefix: str, side: str, rank: int, rate: Column) -> Column:
         first, last = F.col(f"{prefix}_first"), F.col(f"{prefix}_last")
-        effective = F.coalesce(F.col(email), F.concat(F.lower(first), F.lit("@" + domain)))
-        return F.when(F.col(name).isNotNull(), F.struct(
-            F.lit(rank).alias("rank"), effective.alias("email"),
+        return F.when(F.col(f"{side}_agent_name").isNotNull(), F.struct(
+            F.lit(rank).alias("rank"), agent_email(prefix, side, domain).alias("email"),
             F.coalesce(first, F.lit("Unknown")).alias("first_name"),
             F.when(F.coalesce(last, F.lit("")) == "", F.lit("Agent")).otherwise(last).alias("last_name"),
-            F.coalesce(F.col(phone), F.lit(NO_PHONE)).alias("phone"),
+            F.coalesce(F.col(f"{side}_agent_phone"), F.lit(NO_PHONE)).alias("phone"),
             rate.alias("commission_rate")))
 
     listing_rate = F.coalesce(_nullif_zero(F.col("t_listing_agent_commission_rate")), F.lit(3)) \
         .try_cast("decimal(4,2)")
     both = F.array(
-        agent("la", 0, "listing_agent_name", "listing_agent_email", "listing_agent_phone", listing_rate),
-        agent("sa", 1, "selling_agent_name", "selling_agent_email", "selling_agent_phone",
-              F.lit(2.5).cast("decimal(4,2)")))
+        agent("la", "listing", 0, listing_rate),
+        agent("sa", "selling", 1, F.lit(2.5).cast("decimal(4,2)")))
     return staged.select("source_seq", "listing_office_name",
                          F.inline(F.filter(both, lambda a: a.isNotNull()))).filter(F.col("email").isNotNull())
 
@@ -154,7 +163,7 @@ def feed_employees(staged: DataFrame, employee: DataFrame, as_of: date = DEFAULT
     first = cand.groupBy("email").agg(F.min_by(F.struct(*[c for c in cand.columns if c != "email"]),
                                                F.struct("source_seq", "rank")).alias("_f"))
     return first.select(
-        "email", (new_id(F.col("_f.source_seq")) + F.col("_f.rank")).alias("employee_id"),
+        "email", (new_id(employee, "employee_id", F.col("_f.source_seq")) + F.col("_f.rank")).alias("employee_id"),
         F.col("_f.first_name").alias("first_name"), F.col("_f.last_name").alias("last_name"),
         F.col("_f.phone").alias("phone"), F.col("_f.listing_office_name").alias("office_name"),
         F.lit("Agent").alias("job_title"), F.lit("active").alias("employment_status"),
@@ -191,7 +200,7 @@ def feed_clients(staged: DataFrame, client: DataFrame, as_of: date = DEFAULT_AS_
     reused = F.col("given_email").isNotNull() & (F.col("_known").isNotNull() | ~is_first)
     fresh = flagged.filter((F.col("party") == "seller") | ~reused)
     return fresh.select(
-        "source_seq", "party", (new_id(F.col("source_seq")) + F.col("rank")).alias("client_id"),
+        "source_seq", "party", (new_id(client, "client_id", F.col("source_seq")) + F.col("rank")).alias("client_id"),
         "full_name", "email", "phone",
         "notes", F.lit("individual").alias("client_type"), F.lit(as_date(as_of)).alias("registration_date"))
 
@@ -210,7 +219,7 @@ def feed_property_types(staged: DataFrame, property_type: DataFrame) -> DataFram
     names = staged.filter(F.col("r_type_name").isNotNull()).groupBy(F.col("r_type_name").alias("type_name")) \
         .agg(F.min("source_seq").alias("_seq"))
     fresh = names.join(property_type.select("type_name"), "type_name", "left_anti")
-    return fresh.select("type_name", new_id(F.col("_seq")).alias("type_id"),
+    return fresh.select("type_name", new_id(property_type, "type_id", F.col("_seq")).alias("type_id"),
                         F.concat(F.lit("Property type: "), F.col("type_name")).alias("description"),
                         F.lit(True).alias("is_residential"), F.lit(None).cast("string").alias("typical_features"))
 
@@ -242,7 +251,8 @@ def feed_property_upsert(staged: DataFrame, property: DataFrame) -> DataFrame:
         pick("bedrooms", "bedrooms").alias("bedrooms"), pick("bathrooms", "bathrooms").alias("bathrooms"),
         F.col("_l.r_property_status").alias("current_status"),
         pick("date_listed", "t_listing_date").alias("date_listed"),
-        F.when(old, F.col("_s.property_id")).otherwise(new_id(F.col("_f.source_seq"))).alias("property_id"),
+        F.when(old, F.col("_s.property_id")).otherwise(
+            new_id(property, "property_id", F.col("_f.source_seq"))).alias("property_id"),
         "listing_key")
 
 
@@ -283,7 +293,8 @@ def feed_transaction_upsert(staged: DataFrame, deal: DataFrame, as_of: date = DE
         F.col("_l.amount").try_cast("decimal(12,2)").alias("transaction_amount"),
         F.when(old, F.col("_s.closing_date")).otherwise(F.col("_f.t_closing_date")).alias("closing_date"),
         F.coalesce(F.col("_f.transaction_type") == "sale", F.lit(False)).alias("has_buyer_side"),
-        F.when(old, F.col("_s.transaction_id")).otherwise(new_id(F.col("_f.source_seq"))).alias("transaction_id"))
+        F.when(old, F.col("_s.transaction_id")).otherwise(
+            new_id(deal, "transaction_id", F.col("_f.source_seq"))).alias("transaction_id"))
 
 
 # ---------------------------------------------------------------- child rows

@@ -1,4 +1,4 @@
-"""The whole feed load: staged feed, quarantine, new table rows and their storage.
+"""The whole feed load: staged feed, quarantine, new table rows, and the whole tables with them.
 
 The staged feed is checkpointed once into the cluster's shared checkpoint
 folder, so every table job reads parsed rows instead of re-parsing the feed,
@@ -15,95 +15,25 @@ from pyspark.sql import functions as F
 
 from keyhaven.functions.common import as_date
 from keyhaven.operators import changes, load
+from keyhaven.operators.nested import flat_tables
+from keyhaven.plans.quarantine import CORE, accepted_rows, split
 from keyhaven.session import DEFAULT_AS_OF, checkpoint_dir
-from keyhaven.sources.snapshot import read_table, write_snapshot
-
-CORE = "row"
-
-
-def _reason(cond: Column, name: str) -> Column:
-    return F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+from keyhaven.sources.snapshot import read_table, write_snapshot, write_table
 
+CHILD_STRIDE = 100000  # ids of list items (visits, features, documents): row id × stride + position
 
-def quarantine(staged: DataFrame, office: DataFrame, property: DataFrame, lease: DataFrame) -> DataFrame:
-    """Rejections of staged feed rows as ``(source_seq, scope, reason)``.
 
-    Scope ``row`` is a core failure (office, listing agent, listing or
-    transaction would break a table rule) and drops the whole feed row; any
-    other scope names the child group (``lease``, ``commission``,
-    ``campaign``) that is dropped for that row alone.
-    """
-    known_codes = office.select(F.col("office_code").alias("_code")).withColumn("_taken", F.lit(True)).distinct()
-    known_names = office.select(F.col("office_name").alias("listing_office_name")) \
-        .withColumn("_office_known", F.lit(True)).distinct()
-    stored_mls = property.filter(F.col("mls_number").isNotNull()) \
-        .select(F.col("mls_number").alias("mls_listing_number")).withColumn("_listed", F.lit(True)).distinct()
-    rows = (staged.join(known_names, "listing_office_name", "left")
-            .withColumn("_code", load.office_code(F.col("listing_office_name")))
-            .join(known_codes, "_code", "left")
-            .join(stored_mls, "mls_listing_number", "left"))
-    new_listing = F.col("_listed").isNull()
-    has_buyer = F.col("b_name").isNotNull() & (F.col("b_name") != "")
-    has_seller = F.col("s_name").isNotNull() & (F.col("s_name") != "")
-    core = [
-        _reason(F.col("listing_office_name").isNull(), "office:missing"),
-        _reason(F.col("_office_known").isNull() & F.col("_taken").isNotNull(), "office:code_taken"),
-        _reason(F.col("listing_agent_name").isNull(), "agent:missing"),
-        _reason(F.col("r_type_name").isNull(), "property:type_missing"),
-        _reason(F.length("r_type_name") > 50, "property:type_name_capacity"),
-        _reason(F.col("t_list_price").isNull() | (F.col("t_list_price") <= 0), "property:list_price"),
-        _reason(new_listing & F.col("t_listing_date").isNull(), "property:date_listed"),
-        _reason(new_listing & (F.col("p_address").isNull() | F.col("p_city").isNull()
-                               | F.col("p_state").isNull() | F.col("p_zip").isNull()), "property:address"),
-        _reason(new_listing & ((F.length("p_state") > 2) | (F.length("p_zip") > 10) | (F.length("p_city") > 50)),
-                "property:address_capacity"),
-        _reason(F.length("mls_listing_number") > 50, "property:mls_capacity"),
-        _reason(F.col("has_transaction") & ~F.coalesce(
-            F.when(F.col("transaction_type") == "sale", has_buyer & has_seller)
-             .when(F.col("transaction_type") == "rental", has_buyer & has_seller), F.lit(False)),
-            "transaction:parties"),
-        _reason(F.col("has_transaction") & F.col("amount").try_cast("decimal(12,2)").isNull(),
-                "transaction:amount_capacity"),
-        _reason(F.length("transaction_id") > 30, "transaction:code_capacity"),
-    ]
-    rent, deposit = F.col("t_monthly_rent"), F.col("t_security_deposit")
-    is_lease = (F.col("transaction_type") == "rental") & F.col("monthly_rent").isNotNull() \
-        & F.col("transaction_id").isNotNull()
-    lease_reasons = [
-        _reason(is_lease & ~F.col("has_transaction"), "lease:no_transaction"),
-        _reason(is_lease & F.col("lease_end").isNull(), "lease:end_missing"),
-        _reason(is_lease & deposit.isNull(), "lease:deposit_missing"),
-        _reason(is_lease & ~F.coalesce((rent > 0) & rent.try_cast("decimal(8,2)").isNotNull(), F.lit(False)),
-                "lease:rent"),
-        _reason(is_lease & deposit.isNotNull() & ~F.coalesce(
-            (deposit >= 0) & deposit.try_cast("decimal(8,2)").isNotNull(), F.lit(False)), "lease:deposit"),
-        _reason(is_lease & ~F.coalesce(F.col("lease_end") > F.col("lease_start"), F.lit(True)), "lease:dates"),
-    ]
-    total = F.col("t_commission_total")
-    commission = [_reason(F.col("has_transaction") & (total != 0) & total.try_cast("decimal(10,2)").isNull(),
-                          "commission:capacity")]
-    spend = F.col("t_marketing_spend")
-    is_campaign = F.col("campaign_type").isNotNull() & F.col("marketing_spend").isNotNull()
-    campaign = [_reason(is_campaign & F.col("t_listing_date").isNull(), "campaign:start_missing"),
-                _reason(is_campaign & spend.isNotNull() & spend.try_cast("decimal(8,2)").isNull(),
-                        "campaign:spend_capacity")]
-    tagged = F.array(*[F.struct(F.lit(scope).alias("scope"), r.alias("reason"))
-                       for scope, group in ((CORE, core), ("lease", lease_reasons), ("commission", commission),
-                                            ("campaign", campaign)) for r in group])
-    return rows.select("source_seq", F.inline(F.filter(tagged, lambda t: t["reason"].isNotNull())))
-
-
-def accepted_rows(staged: DataFrame, rejects: DataFrame, scope: str = CORE) -> DataFrame:
-    """Staged rows without a rejection in ``scope``."""
-    return staged.join(rejects.filter(F.col("scope") == scope).select("source_seq").distinct(),
-                       "source_seq", "left_anti")
+def _base(stored: dict[str, DataFrame], table: str, id_name: str) -> Column:
+    """Where new ids of a table start; a snapshot can lack media and documents."""
+    return load.past_stored(stored[table], id_name) if table in stored else F.lit(load.ID_BASE)
 
 
-CHILD_STRIDE = 100000  # ids of list items (visits, features, documents): row id × stride + position
+def _row_id(base: Column, seq: Column) -> Column:
+    return (base + seq.cast("bigint") * load.ID_STRIDE).cast("bigint")
 
 
-def _child_id(seq: Column, pos: Column) -> Column:
-    return (F.lit(load.ID_BASE) + seq.cast("bigint") * CHILD_STRIDE + pos + 1).cast("bigint")
+def _child_id(base: Column, seq: Column, pos: Column) -> Column:
+    return (base + seq.cast("bigint") * CHILD_STRIDE + pos + 1).cast("bigint")
 
 
 def _resolved_rows(core: DataFrame, snapshot: dict[str, DataFrame], offices: DataFrame, employees: DataFrame,
@@ -127,12 +57,8 @@ def _resolved_rows(core: DataFrame, snapshot: dict[str, DataFrame], offices: Dat
     new_buyers = clients.filter(F.col("party") == "buyer").select("source_seq", F.col("client_id").alias("_own_id"))
     sellers = clients.filter(F.col("party") == "seller").select("source_seq", F.col("client_id").alias("seller_id"))
 
-    def agent_email(prefix: str, email: str) -> Column:
-        return F.coalesce(F.col(email), F.concat(F.lower(F.col(f"{prefix}_first")), F.lit("@" + domain)))
-
     rows = core.withColumns({
-        "_la_email": F.when(F.col("listing_agent_name").isNotNull(), agent_email("la", "listing_agent_email")),
-        "_sa_email": F.when(F.col("selling_agent_name").isNotNull(), agent_email("sa", "selling_agent_email")),
+        "_la_email": load.agent_email("la", "listing", domain), "_sa_email": load.agent_email("sa", "selling", domain),
     })
     la = agent_ids.select(F.col("email").alias("_la_email"), F.col("employee_id").alias("listing_agent_id"))
     sa = agent_ids.select(F.col("email").alias("_sa_email"), F.col("employee_id").alias("selling_agent_id"))
@@ -190,8 +116,7 @@ def _property_rows(rows: DataFrame, listings: DataFrame, transactions: DataFrame
                 F.col("_sold.closing").alias("date_sold"), F.col("_sold.price").alias("sold_price"),
                 F.lit(None).cast("string").alias("description"), created.alias("created_at"),
                 created.alias("updated_at"))
-    stored = property.drop("features")
-    updated = stored.join(listings.filter(~F.col("is_new")).select("property_id", F.col("list_price").alias("_price")),
+    updated = property.join(listings.filter(~F.col("is_new")).select("property_id", F.col("list_price").alias("_price")),
                           "property_id").join(final, "property_id")
     updated = updated.withColumns({
         "current_status": F.col("_status"), "list_price": F.col("_price"),
@@ -202,7 +127,7 @@ def _property_rows(rows: DataFrame, listings: DataFrame, transactions: DataFrame
 
 
 def _commission_rows(rows: DataFrame, commission_rows_ok: DataFrame, transactions: DataFrame, deals: DataFrame,
-                     stored_deal: DataFrame, rates: DataFrame, created: Column) -> DataFrame:
+                     stored: dict[str, DataFrame], rates: DataFrame, created: Column) -> DataFrame:
     """One commission per transaction the load touches, from accruals and the feed's own commissions.
 
     Each feed row that updates a transaction (every row of a stored one, and
@@ -216,10 +141,10 @@ def _commission_rows(rows: DataFrame, commission_rows_ok: DataFrame, transaction
     ordered = Window.partitionBy("transaction_id").orderBy("source_seq")
     statuses = rows.filter("has_transaction").select(
         "transaction_id", "source_seq", F.col("r_transaction_status").alias("status"), "amount")
-    stored = stored_deal.groupBy(F.col("transaction_code").alias("transaction_id")).agg(
+    codes = stored["transaction"].groupBy(F.col("transaction_code").alias("transaction_id")).agg(
         F.min_by("status", F.col("transaction_id")).alias("_stored_status"))
     firsts = transactions.select(F.col("transaction_code").alias("transaction_id"), "is_new", "_first_seq")
-    history = statuses.join(firsts, "transaction_id").join(stored, "transaction_id", "left") \
+    history = statuses.join(firsts, "transaction_id").join(codes, "transaction_id", "left") \
         .withColumn("_before", F.when(F.row_number().over(ordered) == 1, F.col("_stored_status"))
                     .otherwise(F.lag("status").over(ordered)))
     is_update = ~F.col("is_new") | (F.col("source_seq") > F.col("_first_seq"))
@@ -249,10 +174,11 @@ def _commission_rows(rows: DataFrame, commission_rows_ok: DataFrame, transaction
     first = candidates.groupBy("transaction_id").agg(
         F.min_by(F.struct(*[c for c in candidates.columns if c != "transaction_id"]),
                  F.struct("source_seq", "step")).alias("_c"))
-    paid = stored_deal.filter(F.col("commission").isNotNull()).select(F.col("transaction_code").alias("transaction_id"))
+    paid = stored["transaction"].join(stored["commission"], "transaction_id", "left_semi") \
+        .select(F.col("transaction_code").alias("transaction_id"))
     chosen = first.join(paid, "transaction_id", "left_anti").join(agents, "transaction_id")
     return chosen.select(
-        (load.new_id(F.col("_c.source_seq")) + F.col("_c.step") - 1).alias("commission_id"),
+        (_row_id(_base(stored, "commission", "commission_id"), F.col("_c.source_seq")) + F.col("_c.step") - 1).alias("commission_id"),
         F.col("_tid").alias("transaction_id"), F.col("_c.total_commission_amount").alias("total_commission_amount"),
         "listing_agent_id", F.col("_c.listing_agent_amount").alias("listing_agent_amount"), "selling_agent_id",
         F.col("_c.selling_agent_amount").alias("selling_agent_amount"),
@@ -270,29 +196,19 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
               checkpoint: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
     """The rows the feed adds to (or changes in) each of the sixteen flat tables, plus the rejections.
 
-    ``feed`` is the de-duplicated feed (``feed_rows``).  Core rejections drop
-    the whole row before any dimension is built, so "first" means first
+    ``feed`` is the de-duplicated feed (``feed_rows``); ``snapshot`` has the stored tables, with nested columns
+    or flat.  Core rejections drop the whole row before any dimension is built, so "first" means first
     accepted; group rejections drop only that group's rows.  Every child row
     refers to its parents by id, new or stored.
     """
-    as_of = as_date(as_of)
+    as_of, snapshot = as_date(as_of), flat_tables(snapshot)
     created = F.lit(as_of).cast("timestamp_ntz")
     staged = load.stage_feed(feed, as_of)
     if checkpoint:
         checkpoint_dir(staged.sparkSession)
         staged = staged.checkpoint()
-    rejects = quarantine(staged, snapshot["office"], snapshot["property"], snapshot["lease"])
-    core = accepted_rows(staged, rejects)
-
-    offices = load.feed_offices(core, snapshot["office"])
-    # A new office name whose code an earlier new name took gets no office, so its rows are rejected too.
-    orphaned = core.filter(F.col("listing_office_name").isNotNull()) \
-        .join(snapshot["office"].select(F.col("office_name").alias("listing_office_name")), "listing_office_name",
-              "left_anti") \
-        .join(offices.select(F.col("office_name").alias("listing_office_name")), "listing_office_name", "left_anti") \
-        .select("source_seq", F.lit(CORE).alias("scope"), F.lit("office:code_taken").alias("reason"))
-    rejects = _cut(rejects.unionByName(orphaned), checkpoint)
-    core = _cut(accepted_rows(staged, rejects), checkpoint)
+    core, rejects = split(staged, snapshot)
+    core = _cut(core, checkpoint)
 
     # Each dimension is materialized once: every table below reads it, and the
     # plans stay small instead of repeating the whole lineage per reader.
@@ -301,7 +217,7 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
     clients = _cut(load.feed_clients(core, snapshot["client"], as_of), checkpoint)
     types = _cut(load.feed_property_types(core, snapshot["property_type"]), checkpoint)
     listings = _cut(load.feed_property_upsert(core, snapshot["property"]), checkpoint)
-    transactions = _cut(load.feed_transaction_upsert(core, snapshot["deal"], as_of)
+    transactions = _cut(load.feed_transaction_upsert(core, snapshot["transaction"], as_of)
                         .join(core.filter("has_transaction").groupBy(F.col("transaction_id").alias("transaction_code"))
                               .agg(F.min("source_seq").alias("_first_seq")), "transaction_code"), checkpoint)
     rows = _cut(_resolved_rows(core, snapshot, offices, employees, clients, types, listings, transactions),
@@ -325,23 +241,26 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
         F.lit(None).cast("bigint").alias("assigned_agent_id"), "registration_date", F.lit(False).alias("is_vip"),
         "notes", created.alias("created_at"))
     role_rows = load.feed_client_roles(clients, core).select(
-        F.col("client_id").alias("client_role_id"), "client_id", "role_type", "is_active", created.alias("created_at"))
+        (_base(snapshot, "client_role", "client_role_id") + F.col("source_seq") * load.ID_STRIDE
+         + F.when(F.col("party") == "buyer", 0).otherwise(1)).alias("client_role_id"), "client_id", "role_type", "is_active", created.alias("created_at"))
     type_rows = types.select("type_id", "type_name", "description", "typical_features", "is_residential",
                              created.alias("created_at"))
     property_rows = _property_rows(rows, listings, transactions, snapshot["property"], as_of)
     features = load.feed_property_features(core).join(rows.select("source_seq", "property_id"), "source_seq")
-    feature_rows = features.select(_child_id(F.col("source_seq"), F.col("pos")).alias("feature_id"), "property_id",
+    feature_rows = features.select(_child_id(_base(snapshot, "property_feature", "feature_id"), F.col("source_seq"), F.col("pos")).alias("feature_id"), "property_id",
                                    "feature_type", "feature_name", "feature_value")
     media = load.feed_property_media(core, listings).join(
         rows.select("source_seq", "property_id", "listing_agent_id"), "source_seq")
     media_rows = media.select(
-        (load.new_id(F.col("source_seq")) + F.when(F.col("media_type") == "photo", 0).otherwise(1)).alias("media_id"),
+        (_row_id(_base(snapshot, "property_media", "media_id"), F.col("source_seq"))
+         + F.when(F.col("media_type") == "photo", 0).otherwise(1)).alias("media_id"),
         "property_id", "media_type", "file_url", "title", "description", "is_primary", "display_order",
         F.col("listing_agent_id").alias("uploaded_by"), created.alias("created_at"))
     visits = load.feed_appointments(core).join(rows.select("source_seq", "listing_agent_id", "buyer_id", "property_id"),
                                                "source_seq")
     appointment_rows = visits.select(
-        _child_id(F.col("source_seq"), F.col("pos")).alias("appointment_id"), F.col("listing_agent_id").alias("agent_id"),
+        _child_id(_base(snapshot, "appointment", "appointment_id"), F.col("source_seq"), F.col("pos")).alias("appointment_id"),
+        F.col("listing_agent_id").alias("agent_id"),
         F.col("buyer_id").alias("client_id"), "property_id", "scheduled_datetime", "duration_minutes",
         "appointment_type", "status", "notes", "feedback", created.alias("created_at"),
         F.col("listing_agent_id").alias("created_by"))
@@ -350,7 +269,7 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
                                 F.col("buyer_id").alias("_b"), F.col("seller_id").alias("_s"))
     sale = F.col("has_buyer_side")
     rental = F.coalesce(F.col("transaction_type") == "rental", F.lit(False)) & ~sale
-    stored_deals = snapshot["deal"].drop("commission")
+    stored_deals = snapshot["transaction"]
     new_deals = transactions.filter("is_new").join(first_parties, "_first_seq").select(
         "transaction_id", "transaction_code", F.col("_pid").alias("property_id"),
         F.col("_la").alias("listing_agent_id"), F.col("_sa").alias("selling_agent_id"),
@@ -365,39 +284,40 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
     rates = snapshot["employee"].select("employee_id", "commission_rate").unionByName(
         employees.select("employee_id", "commission_rate"))
     commission_rows = _commission_rows(rows, accepted_rows(core, rejects, "commission"), transactions,
-                                       new_deals.unionByName(changed_deals), snapshot["deal"], rates, created)
+                                       new_deals.unionByName(changed_deals), snapshot, rates, created)
     leases = load.feed_leases(accepted_rows(core, rejects, "lease"), snapshot["lease"]) \
         .join(rows.select("source_seq", "property_id", "deal_id", "buyer_id", "seller_id", "listing_agent_id"),
               "source_seq")
     lease_rows = leases.select(
-        load.new_id(F.col("source_seq")).alias("lease_id"), "lease_number", "property_id",
+        _row_id(_base(snapshot, "lease", "lease_id"), F.col("source_seq")).alias("lease_id"), "lease_number", "property_id",
         F.col("deal_id").alias("transaction_id"), F.col("buyer_id").alias("renter_id"),
         F.col("seller_id").alias("landlord_id"), "lease_start_date", "lease_end_date", "monthly_rent",
         "security_deposit", "lease_status", "lease_terms", created.alias("created_at"),
         F.col("listing_agent_id").alias("created_by"))
     payments = load.feed_lease_payments(leases.drop("property_id", "deal_id", "buyer_id", "seller_id",
                                                     "listing_agent_id"), as_of) \
-        .join(lease_rows.select("lease_number", "lease_id"), "lease_number")
+        .join(lease_rows.select("lease_number", "lease_id"), "lease_number").join(leases.select("lease_number", "source_seq"), "lease_number")
     payment_rows = payments.select(
-        (F.col("lease_id") + F.when(F.col("payment_type") == "deposit", 1).otherwise(2)).alias("payment_id"),
+        (_row_id(_base(snapshot, "payment_record", "payment_id"), F.col("source_seq"))
+         + F.when(F.col("payment_type") == "deposit", 0).otherwise(1)).alias("payment_id"),
         "lease_id", "payment_date", "amount", "payment_type", "payment_method", "reference_number", "status", "notes")
     campaigns = load.feed_campaigns(accepted_rows(core, rejects, "campaign")) \
         .join(rows.select("source_seq", "property_id", "listing_agent_id"), "source_seq")
     campaign_rows = campaigns.select(
-        load.new_id(F.col("source_seq")).alias("campaign_id"), "property_id", "campaign_name", "campaign_type",
+        _row_id(_base(snapshot, "marketing_campaign", "campaign_id"), F.col("source_seq")).alias("campaign_id"), "property_id", "campaign_name", "campaign_type",
         "start_date", "end_date", "budget", "actual_cost", "leads_generated", "status",
         F.col("listing_agent_id").alias("created_by"), created.alias("created_at"))
-    leads = load.feed_client_leads(core).join(rows.select("source_seq", "property_id", "listing_agent_id"),
+    leads = load.feed_client_leads(accepted_rows(core, rejects, "lead")).join(rows.select("source_seq", "property_id", "listing_agent_id"),
                                               "source_seq")
     lead_rows = leads.select(
-        load.new_id(F.col("source_seq")).alias("lead_id"), "first_name", "last_name", "email", "phone",
+        _row_id(_base(snapshot, "client_lead", "lead_id"), F.col("source_seq")).alias("lead_id"), "first_name", "last_name", "email", "phone",
         "lead_source", "property_id", "interest_type", "budget_min", "budget_max",
         F.lit(None).cast("string").alias("preferred_location"), F.col("listing_agent_id").alias("assigned_agent_id"),
         "lead_status", "notes", F.lit(None).cast("date").alias("follow_up_date"), created.alias("created_at"))
-    documents = load.feed_deal_documents(core, transactions).join(
+    documents = load.feed_deal_documents(accepted_rows(core, rejects, "document"), transactions).join(
         rows.select("source_seq", "deal_id", "property_id", "listing_agent_id"), "source_seq")
     document_rows = documents.select(
-        _child_id(F.col("source_seq"), F.col("pos")).alias("document_id"), F.col("deal_id").alias("transaction_id"),
+        _child_id(_base(snapshot, "document", "document_id"), F.col("source_seq"), F.col("pos")).alias("document_id"), F.col("deal_id").alias("transaction_id"),
         "property_id", "document_type", "document_name", "file_path", "is_required",
         F.col("listing_agent_id").alias("uploaded_by"), created.alias("created_at"))
 
@@ -412,14 +332,39 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
     return new, rejects
 
 
-def store(feed: DataFrame, new: dict[str, DataFrame], rejects: DataFrame, target: str) -> DataFrame:
-    """Write each table's new and changed rows, and the rejections as ``quarantine``, under ``target``.
+#: Tables in which the load changes stored rows, and their keys; to all others it only adds rows.
+CHANGED = {"property": "property_id", "transaction": "transaction_id"}
+
+
+def whole_tables(stored: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table with its kept, changed and new rows."""
+    made = {}
+    for name, rows in new.items():
+        kept = stored.get(name)
+        if kept is not None and name in CHANGED:
+            kept = kept.join(rows.select(CHANGED[name]), CHANGED[name], "left_anti")
+        made[name] = rows if kept is None else kept.select(*[F.col(f.name).cast(f.dataType) for f in rows.schema]).unionByName(rows)
+    return made
+
+
+def store(feed: DataFrame, snapshot: dict[str, DataFrame], new: dict[str, DataFrame], rejects: DataFrame,
+          target: str) -> DataFrame:
+    """Write the sixteen whole tables under ``target``, from which reports and the next load can start.
 
-    Returns ``(item, rows)``: the feed rows read and rejected, and the rows read back from each table.
+    The load's own rows go to ``target/loaded``, with the rejections as ``quarantine``.  Returns ``(item, rows,
+    loaded)``: the rows of each table as read back, and how many of them are new or changed; then the feed rows
+    read and rejected.
     """
-    written = write_snapshot({**new, "quarantine": rejects}, target)
-    stored = read_table(feed.sparkSession, target, "quarantine", rejects.schema)
+    spark, own = feed.sparkSession, f"{target.rstrip('/')}/loaded"
+    for name, rows in {**new, "quarantine": rejects}.items():
+        write_table(rows, own, name)
+    loaded = {name: read_table(spark, own, name, rows.schema) for name, rows in new.items()}
+    written = write_snapshot(whole_tables(flat_tables(snapshot), loaded), target).toDF("item", "rows")
+    counts = None
+    for name, rows in loaded.items():
+        one = rows.agg(F.count(F.lit(1)).alias("loaded")).select(F.lit(name).alias("item"), "loaded")
+        counts = one if counts is None else counts.unionByName(one)
     read = feed.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("feed_rows_read").alias("item"), "rows")
-    rejected = stored.filter(F.col("scope") == CORE).agg(F.count_distinct("source_seq").alias("rows")) \
-        .select(F.lit("feed_rows_rejected").alias("item"), "rows")
-    return read.unionByName(rejected).unionByName(written.toDF("item", "rows"))
+    rejected = read_table(spark, own, "quarantine", rejects.schema).filter(F.col("scope") == CORE) \
+        .agg(F.count_distinct("source_seq").alias("rows")).select(F.lit("feed_rows_rejected").alias("item"), "rows")
+    return written.join(counts, "item").unionByName(read.unionByName(rejected), allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyhaven.operators import cleanse, load
 from keyhaven.plans import load as load_plan
+from keyhaven.plans import quarantine
 from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
 
 
@@ -87,9 +88,9 @@ def test_new_ids_are_unique_and_fresh(loaded):
 
 def test_quarantine_accounts_for_every_row(loaded):
     _, feed, new, rejects = loaded
-    rejected = rejects.filter(F.col("scope") == load_plan.CORE).select("source_seq").distinct().count()
+    rejected = rejects.filter(F.col("scope") == quarantine.CORE).select("source_seq").distinct().count()
     staged = load.stage_feed(feed)
-    accepted = load_plan.accepted_rows(staged, rejects).count()
+    accepted = quarantine.accepted_rows(staged, rejects).count()
     assert accepted + rejected == feed.count()
 
 

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from keyhaven import jobs
 from keyhaven.sources import snapshot
-from keyhaven.sources.tables import Tables
+from keyhaven.sources.tables import LOADED_TABLES, SNAPSHOT_TABLES, Tables
+
+KEYS = dict(zip(LOADED_TABLES, (
+    "office_id", "employee_id", "client_id", "client_role_id", "type_id", "property_id", "feature_id", "media_id", "appointment_id",
+    "transaction_id", "commission_id", "lease_id", "payment_id", "campaign_id", "lead_id", "document_id"), strict=True))
 
 
 @pytest.fixture(scope="module")
@@ -16,16 +20,52 @@ def tables_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
-def test_feed_load_stores_its_tables(spark, tables_dir, tmp_path):
-    counts = {r["item"]: r["rows"] for r in jobs.load_feed_snapshot(spark, tables_dir, str(tmp_path)).collect()}
-    stored = {n: snapshot.read_table(spark, str(tmp_path), n) for n in os.listdir(tmp_path)}
-    assert len(stored) == 17 and set(counts) == {*stored, "feed_rows_read", "feed_rows_rejected"}
-    assert all(df.count() == counts[name] for name, df in stored.items())
-    deals = Tables(spark, tables_dir).deal.select("transaction_id").union(stored["transaction"].select("transaction_id"))
-    assert stored["commission"].count() > 0
-    assert stored["commission"].join(deals, "transaction_id", "left_anti").count() == 0
-    rejected = stored["quarantine"].filter(F.col("scope") == "row").select("source_seq").distinct().count()
-    assert counts["feed_rows_rejected"] == rejected
+@pytest.fixture(scope="module")
+def loads(spark, tables_dir, tmp_path_factory):
+    """The same feed loaded onto the snapshot, and again onto the result: two folders and the jobs' counts."""
+    first, second = (str(tmp_path_factory.mktemp(n)) for n in ("first", "second"))
+    counts = [jobs.load_feed_snapshot(spark, tables_dir, first).collect(),
+              jobs.load_feed_snapshot(spark, tables_dir, second, stored_dir=first).collect()]
+    return [(first, {r["item"]: r for r in counts[0]}), (second, {r["item"]: r for r in counts[1]})]
+
+
+def test_feed_load_stores_whole_tables(spark, tables_dir, loads):
+    before, (target, counts) = Tables(spark, tables_dir).flat_tables(), loads[0]
+    assert set(counts) == {*LOADED_TABLES, "feed_rows_read", "feed_rows_rejected"}
+    for name in LOADED_TABLES:
+        key = KEYS[name]
+        whole, own = snapshot.read_table(spark, target, name), snapshot.read_table(spark, f"{target}/loaded", name)
+        assert (whole.count(), own.count()) == (counts[name]["rows"], counts[name]["loaded"])
+        assert own.exceptAll(whole).count() == 0
+        if name in before:
+            old = before[name].select(key)
+            assert whole.count() == old.count() + own.join(old, key, "left_anti").count(), name
+            assert old.join(whole, key, "left_anti").count() == 0
+    rejected = snapshot.read_table(spark, f"{target}/loaded", "quarantine").filter(F.col("scope") == "row")
+    assert counts["feed_rows_rejected"]["rows"] == rejected.select("source_seq").distinct().count()
+
+
+def test_second_load_starts_from_the_first(spark, loads):
+    (first, _), (second, counts) = loads
+    for name in LOADED_TABLES:
+        key = KEYS[name]
+        old, new = snapshot.read_table(spark, first, name), snapshot.read_table(spark, second, name)
+        repeats = lambda df: df.count() - df.select(key).distinct().count()
+        assert repeats(new) == repeats(old), name  # no id is given twice
+        assert old.select(key).join(new, key, "left_anti").count() == 0
+    # Known offices, agents, types, listings, transactions and leases are found again.
+    for name in ("office", "employee", "property_type", "transaction", "lease", "payment_record"):
+        assert snapshot.read_table(spark, second, name).count() == snapshot.read_table(spark, first, name).count(), name
+
+
+def test_reports_read_loaded_tables(spark, tables_dir, loads):
+    loaded, before = Tables(spark, loads[0][0]), Tables(spark, tables_dir)
+    for name in SNAPSHOT_TABLES:
+        kinds = lambda df: [(f.name, f.dataType.simpleString()) for f in df.schema]
+        assert sorted(kinds(loaded[name])) == sorted(kinds(before[name])), name
+    assert loaded.deal.filter("commission is not null").count() == loaded.stored("commission").count()
+    assert jobs.top_agents_by_commission(spark, loads[0][0]).count() > 0
+    assert jobs.integrity_audit(spark, loads[0][0]).columns == ["table_name", "row_id", "rule"]
 
 
 def test_change_job_stores_its_outputs(spark, tables_dir, tmp_path):
