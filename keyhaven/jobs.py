@@ -15,7 +15,7 @@ from keyhaven.plans import load as load_plan
 from keyhaven.plans import quarantine
 from keyhaven.session import checkpoint_dir, scratch_path
 from keyhaven.sources import snapshot
-from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
+from keyhaven.sources.tables import CHANGE_TABLE, FEED_TABLE, SNAPSHOT_TABLES, Tables, stream_source
 from keyhaven.streaming import jobs as streams
 
 
@@ -442,26 +442,25 @@ def write_snapshot(spark: SparkSession, tables_dir: str, target: str | None = No
 
 def stream_feed_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed file(s) of ``tables_dir`` into a fresh staged-feed sink."""
-    work = scratch_path(spark, "feed-intake")
-    return streams.feed_intake(spark, tables_dir, f"{work}/staged", f"{work}/checkpoint",
-                               pattern="listing_feed*.parquet")
+    work, (source, pattern) = scratch_path(spark, "feed-intake"), stream_source(spark, tables_dir, FEED_TABLE)
+    return streams.feed_intake(spark, source, f"{work}/staged", f"{work}/checkpoint", pattern=pattern)
 
 
 def stream_deal_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return streams.deal_state(spark, t.deal, tables_dir, scratch_path(spark, "deal-state"))
+    t, (source, pattern) = Tables(spark, tables_dir), stream_source(spark, tables_dir, CHANGE_TABLE)
+    return streams.deal_state(spark, t.deal, source, scratch_path(spark, "deal-state"), pattern)
 
 
 def stream_commission_accrual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return streams.commission_accrual(spark, t.deal, t.employee, tables_dir, scratch_path(spark, "accrual"))
+    t, (source, pattern) = Tables(spark, tables_dir), stream_source(spark, tables_dir, CHANGE_TABLE)
+    return streams.commission_accrual(spark, t.deal, t.employee, source, scratch_path(spark, "accrual"), pattern)
 
 
 def stream_lead_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return streams.lead_conversion(spark, t.client_lead, t.client, tables_dir, scratch_path(spark, "conversion"))
+    t, (source, pattern) = Tables(spark, tables_dir), stream_source(spark, tables_dir, CHANGE_TABLE)
+    return streams.lead_conversion(spark, t.client_lead, t.client, source, scratch_path(spark, "conversion"), pattern)
 
 
 def stream_lead_source_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return streams.lead_source_funnel(spark, t.client_lead, tables_dir, scratch_path(spark, "funnel"))
+    t, (source, pattern) = Tables(spark, tables_dir), stream_source(spark, tables_dir, CHANGE_TABLE)
+    return streams.lead_source_funnel(spark, t.client_lead, source, scratch_path(spark, "funnel"), pattern)

@@ -176,32 +176,36 @@ def close_properties(property: DataFrame, deal_changes: DataFrame) -> DataFrame:
 CHUNK_IDS = 50_000
 
 
-def _with_before(changes: DataFrame, stored: DataFrame, key: str, field: str) -> DataFrame:
-    """Add ``before_<field>``: the value just before each change (stored row, then earlier changes).
-
-    A lag per key over a window partitioned by the key alone would put a key
-    holding a third of all changes into one task.  Instead a key's history is
-    cut into chunks of consecutive change ids, which depend on the data alone:
-    the lag is taken within each (key, chunk), and the first row of a chunk
-    takes the last value of the key's previous chunk from a per-chunk summary.
-    The first change of a key takes the stored value.
+def chunk_of(change_id: str = "change_id") -> Column:
+    """The part of its key's history that a change belongs to."""
+    return F.floor(F.col(change_id) / F.lit(CHUNK_IDS)).cast("bigint")
+
+
+def status_steps(changes: DataFrame, key: str, field: str, value: str) -> DataFrame:
+    """Per key and chunk: the ``last`` value of ``field``, and the ``updates`` that set it to ``value``.
+
+    A window partitioned by the key alone would put a key holding a third of all changes into one task, so
+    the value before each update is looked up within its chunk.  The first change of a chunk (``opens``) has
+    none yet; :func:`turned` finds it.  Whole chunks can be replaced when late changes arrive.
     """
-    chunked = changes.withColumn("_chunk", F.floor(F.col("change_id") / F.lit(CHUNK_IDS)))
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("change_id")
-    chunked = chunked.withColumns({"_prev": F.lag(field).over(in_chunk),
-                                   "_chunk_head": F.row_number().over(in_chunk) == 1})
-    chunk_order = Window.partitionBy(key).orderBy("_chunk")
-    chunks = chunked.groupBy(key, "_chunk").agg(F.max_by(F.col(field), F.col("change_id")).alias("_last")) \
-        .withColumns({"_prev_chunk_last": F.lag("_last").over(chunk_order),
-                      "_key_head": F.row_number().over(chunk_order) == 1}) \
-        .drop("_last")
-    with_stored = chunked.join(chunks, [key, "_chunk"]) \
-        .join(stored.select(key, F.col(field).alias("_stored")), key, "left")
-    before = (F.when(F.col("_chunk_head") & F.col("_key_head"), F.col("_stored"))
-              .when(F.col("_chunk_head"), F.col("_prev_chunk_last"))
-              .otherwise(F.col("_prev")))
-    return with_stored.withColumn(f"before_{field}", before) \
-        .drop("_chunk", "_prev", "_chunk_head", "_prev_chunk_last", "_key_head", "_stored")
+    within = Window.partitionBy(key, "chunk").orderBy("change_id")
+    rows = changes.withColumn("chunk", chunk_of()).withColumns({
+        "before": F.lag(field).over(within), "opens": F.row_number().over(within) == 1})
+    update = F.struct(*[c for c in rows.columns if c not in (key, "chunk")])
+    sets = (F.col("op") == "update") & (F.col(field) == value)
+    return rows.groupBy(key, "chunk").agg(F.max_by(field, "change_id").alias("last"),
+                                          F.collect_list(F.when(sets, update)).alias("updates"))
+
+
+def turned(steps: DataFrame, stored: DataFrame, key: str, field: str) -> DataFrame:
+    """The updates in ``steps`` that changed a known other value, be it stored or set by an earlier change."""
+    by_chunk = Window.partitionBy(key).orderBy("chunk")
+    rows = steps.withColumns({"_earlier": F.lag("last").over(by_chunk), "_first": F.row_number().over(by_chunk) == 1}) \
+        .join(stored.select(key, F.col(field).alias("_stored")), key, "left") \
+        .withColumn("_outside", F.when(F.col("_first"), F.col("_stored")).otherwise(F.col("_earlier")))
+    before = F.when(F.col("opens"), F.col("_outside")).otherwise(F.col("before"))
+    return rows.select(key, "_outside", F.inline("updates")).filter(before.isNotNull() & (before != F.col(field))) \
+        .drop("_outside", "before", "opens")
 
 
 def accrue_commissions(deal: DataFrame, employee: DataFrame, deal_changes: DataFrame) -> DataFrame:
@@ -211,9 +215,12 @@ def accrue_commissions(deal: DataFrame, employee: DataFrame, deal_changes: DataF
     agent's own rate (so shares need not add up).  Only the first accrual of
     a transaction counts.
     """
-    changes = _with_before(deal_changes, deal, "transaction_id", "status")
-    firing = changes.filter((F.col("op") == "update") & (F.col("status") == "completed")
-                            & F.col("before_status").isNotNull() & (F.col("before_status") != "completed"))
+    return commissions_from_steps(deal, employee, status_steps(deal_changes, "transaction_id", "status", "completed"))
+
+
+def commissions_from_steps(deal: DataFrame, employee: DataFrame, steps: DataFrame) -> DataFrame:
+    """The commissions that completed transactions in ``steps`` accrue."""
+    firing = turned(steps, deal, "transaction_id", "status")
     no_stored = firing.join(deal.filter(F.col("commission").isNotNull()).select("transaction_id"),
                             "transaction_id", "left_anti")
     rates = employee.select("employee_id", "commission_rate")
@@ -243,10 +250,12 @@ def accrue_commissions(deal: DataFrame, employee: DataFrame, deal_changes: DataF
 
 def convert_leads(client_lead: DataFrame, client: DataFrame, lead_changes: DataFrame) -> DataFrame:
     """Clients created when a lead is updated to converted and its email is new; one client per email."""
-    changes = _with_before(lead_changes, client_lead, "lead_id", "lead_status")
-    firing = changes.filter((F.col("op") == "update") & (F.col("lead_status") == "converted")
-                            & F.col("before_lead_status").isNotNull()
-                            & (F.col("before_lead_status") != "converted") & F.col("email").isNotNull())
+    return clients_from_steps(client_lead, client, status_steps(lead_changes, "lead_id", "lead_status", "converted"))
+
+
+def clients_from_steps(client_lead: DataFrame, client: DataFrame, steps: DataFrame) -> DataFrame:
+    """The clients that converted leads in ``steps`` create."""
+    firing = turned(steps, client_lead, "lead_id", "lead_status").filter(F.col("email").isNotNull())
     known = client.select("email").filter(F.col("email").isNotNull()).distinct()
     creating = firing.join(known, "email", "left_anti").filter(
         F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("phone").isNotNull())

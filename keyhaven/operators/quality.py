@@ -1,15 +1,17 @@
 """Integrity jobs: the database's constraints re-aimed as data-quality checks.
 
 Parquet enforces nothing, so each constraint family is a job that lists its
-violations as ``(table_name, row_id, rule)``.  Every table is scanned once per
-family: the rules of one table are evaluated together into an array of rule
-names and exploded, so adding a rule adds no pass over the data.  Key checks
-reduce keys to distinct values before they join, so a value held by a third
-of all rows becomes one row before any shuffle.
+violations as ``(table_name, row_id, rule)``.  The rules about single rows are
+evaluated together, nested child rows included, in one scan of each table.
+Keys of all tables, the ones rows hold and the ones they refer to, meet in one
+aggregate, which turns a value held by a third of all rows into one row per
+task; only values in conflict are looked up again.  So the whole audit scans
+each table three times, whatever the number of rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,135 +19,69 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyhaven import schema
-from keyhaven.operators.nested import child_table
 
 VIOLATION_COLUMNS = ("table_name", "row_id", "rule")
+#: Gives the rules of a table, as columns that hold a rule's name where it is broken, from the table's name, its
+#: fields and a way to reach them: child rows are elements of a nested column.
+Rules = Callable[[str, list[T.StructField], Callable[[str], Column]], list[Column]]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _rules_to_rows(df: DataFrame, table: str, id_col: str, rules: list[Column]) -> DataFrame:
-    """Explode an array of (possibly NULL) rule names into one violation row each."""
-    fired = F.filter(F.array(*rules), lambda r: r.isNotNull())
-    return df.select(F.lit(table).alias("table_name"), F.col(id_col).cast("bigint").alias("row_id"),
-                     F.explode(fired).alias("rule"))
+def _broken(table: str, row_id: Column, rules: list[Column]) -> Column:
+    """One violation for each broken rule of a row."""
+    names = F.filter(F.array(*rules), lambda r: r.isNotNull())
+    return F.transform(names, lambda r: F.struct(F.lit(table).alias("table_name"), row_id.cast("bigint").alias("row_id"),
+                                                 r.alias("rule")))
 
 
-def _all_tables(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str]]:
-    """Snapshot tables and nested child tables with their id columns."""
-    out = {name: (tables[name], key) for name, key in schema.PRIMARY_KEY.items() if name in tables}
-    for child, (parent, _, child_id) in schema.NESTED.items():
-        if parent in tables:
-            out[child] = (child_table(tables, child), child_id)
-    return out
+def _row_violations(tables: dict[str, DataFrame], *families: Rules) -> DataFrame:
+    """The violations of all given families, from one scan of each table."""
+    def rules(table: str, fields: list[T.StructField], value: Callable[[str], Column]) -> list[Column]:
+        return [rule for family in families for rule in family(table, fields, value)]
 
-
-def required_column_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows leaving a required column NULL, one row per row and column."""
     frames = []
-    for table, cols in schema.REQUIRED.items():
+    for table, key in schema.PRIMARY_KEY.items():
         if table not in tables:
             continue
-        df = tables[table]
-        rules = [F.when(F.col(c).isNull(), F.lit(f"required:{c}")) for c in cols]
-        frames.append(_rules_to_rows(df, table, schema.PRIMARY_KEY[table], rules))
-    return _union(frames)
-
-
-def capacity_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Text values longer (in characters) than their column's declared limit."""
-    frames = []
-    for table, (df, id_col) in _all_tables(tables).items():
-        rules = []
-        for field in df.schema.fields:
-            if not isinstance(field.dataType, T.StringType):
+        df, found = tables[table], []
+        own = rules(table, df.schema.fields, F.col)
+        if own:
+            found.append(_broken(table, F.col(key), own))
+        for child, (parent, nested, child_id) in schema.NESTED.items():
+            if parent != table:
                 continue
-            limit = schema.CAPACITY_BY_TABLE.get((table, field.name), schema.CAPACITY.get(field.name))
-            if limit is not None:
-                rules.append(F.when(F.length(field.name) > limit, F.lit(f"capacity:{field.name}")))
-        if rules:
-            frames.append(_rules_to_rows(df, table, id_col, rules))
+            kind, column = df.schema[nested].dataType, F.col(nested)
+            element = kind.elementType if isinstance(kind, T.ArrayType) else kind
+            if not rules(child, element.fields, column.getItem):
+                continue
+            rows = column if isinstance(kind, T.ArrayType) else F.when(column.isNotNull(), F.array(column))
+            found.append(F.flatten(F.transform(rows, _child_rules(child, child_id, element.fields, rules))))
+        if found:
+            none = F.array().cast("array<struct<table_name:string,row_id:bigint,rule:string>>")
+            frames.append(df.select(F.inline(F.flatten(F.array(*[F.coalesce(f, none) for f in found])))))
     return _union(frames)
 
 
-def domain_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values outside their column's allowed codes (exact, case-sensitive; NULL passes)."""
-    all_tables = _all_tables(tables)
-    by_table: dict[str, list[Column]] = {}
-    for (table, col), allowed in schema.DOMAINS.items():
-        if table in all_tables:
-            by_table.setdefault(table, []).append(
-                F.when(~F.col(col).isin(*allowed), F.lit(f"domain:{table}.{col}")))
-    return _union([_rules_to_rows(all_tables[t][0], t, all_tables[t][1], rules) for t, rules in by_table.items()])
+def _child_rules(child: str, child_id: str, fields: list[T.StructField], rules: Rules) -> Callable[[Column], Column]:
+    return lambda e: _broken(child, e[child_id], rules(child, fields, lambda name: e[name]))
 
 
-def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows repeating a primary or unique key value held by a row with a smaller first column.
+def _required(table: str, fields: list[T.StructField], value: Callable[[str], Column]) -> list[Column]:
+    return [F.when(value(c).isNull(), F.lit(f"required:{c}")) for c in schema.REQUIRED.get(table, ())]
 
-    All keys of all tables are checked together: each row contributes
-    (table, key, row id, value) for every key it has, values are reduced to
-    distinct (id, value) pairs, and one aggregate finds each value's first
-    id.  NULL values never conflict.
-    """
-    keyed = []
-    for table, col in schema.UNIQUE_KEYS:
-        if table in tables:
-            keyed.append(tables[table].select(
-                F.lit(table).alias("t"), F.lit(col).alias("k"),
-                F.col(schema.PRIMARY_KEY[table]).cast("bigint").alias("id"), F.col(col).cast("string").alias("v")))
-    if "client" in tables:
-        roles = child_table(tables, "client_role")
-        keyed.append(roles.select(F.lit("client_role").alias("t"), F.lit("role_type").alias("k"),
-                                  F.col("client_role_id").alias("id"),
-                                  F.when(F.col("role_type").isNotNull(),
-                                         F.concat_ws("\u001f", F.col("client_id").cast("string"), "role_type"))
-                                  .alias("v")))
-    pairs = _union(keyed).filter(F.col("v").isNotNull()).distinct()
-    firsts = pairs.groupBy("t", "k", "v").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")) \
-        .filter(F.col("n") > 1)
-    later = pairs.join(firsts, ["t", "k", "v"]).filter(F.col("id") > F.col("first_id"))
-    repeats = later.select(F.col("t").alias("table_name"), F.col("id").alias("row_id"),
-                           F.concat(F.lit("unique:"), "t", F.lit("."), "k").alias("rule"))
-    primary = _union([tables[t].select(F.lit(t).alias("table_name"), F.col(k).cast("bigint").alias("row_id"),
-                                       F.lit(f"unique:{t}.{k}").alias("rule"))
-                      for t, k in schema.PRIMARY_KEY.items() if t in tables])
-    duplicated = primary.groupBy("table_name", "row_id", "rule").count().filter(F.col("count") > 1) \
-        .drop("count")
-    return repeats.unionByName(duplicated)
 
+def _capacity(table: str, fields: list[T.StructField], value: Callable[[str], Column]) -> list[Column]:
+    limits = {f.name: schema.CAPACITY_BY_TABLE.get((table, f.name), schema.CAPACITY.get(f.name))
+              for f in fields if isinstance(f.dataType, T.StringType)}
+    return [F.when(F.length(value(c)) > limit, F.lit(f"capacity:{c}")) for c, limit in limits.items() if limit is not None]
 
-def reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL foreign key matches no parent row.
 
-    Every foreign key of every table is checked in one pass: child rows are
-    tagged with their parent table, references and parent keys meet in one
-    aggregate per (parent, key) value (partial aggregation turns a hot agent
-    id into one row per task), and only the dangling values are joined back
-    to the child rows.
-    """
-    by_table: dict[str, list[Column]] = {}
-    parents: dict[str, DataFrame] = {}
-    for table, col, parent, parent_key in schema.REFERENCES:
-        if table not in tables or parent not in tables:
-            continue
-        by_table.setdefault(table, []).append(F.struct(
-            F.lit(parent).alias("parent"), F.col(col).cast("bigint").alias("fk"),
-            F.lit(f"ref:{table}.{col}").alias("rule")))
-        parents[parent] = tables[parent].select(F.lit(parent).alias("parent"),
-                                                F.col(parent_key).cast("bigint").alias("fk"))
-    child = _union([
-        tables[t].select(F.lit(t).alias("table_name"), F.col(schema.PRIMARY_KEY[t]).cast("bigint").alias("row_id"),
-                         F.inline(F.filter(F.array(*refs), lambda r: r["fk"].isNotNull())))
-        for t, refs in by_table.items()])
-    # One aggregate over references and parent keys marks the values no parent holds.  (An anti-join
-    # here would be pushed through the union into every branch, recomputing the key set per table.)
-    marked = child.select("parent", "fk", F.lit(0).alias("is_key")).unionByName(
-        _union(list(parents.values())).select("parent", "fk", F.lit(1).alias("is_key")))
-    dangling = marked.groupBy("parent", "fk").agg(F.max("is_key").alias("found")) \
-        .filter(F.col("found") == 0).select("parent", "fk")
-    return dangling.join(child, ["parent", "fk"]).select(*VIOLATION_COLUMNS)
+def _domains(table: str, fields: list[T.StructField], value: Callable[[str], Column]) -> list[Column]:
+    return [F.when(~value(c).isin(*allowed), F.lit(f"domain:{table}.{c}"))
+            for (owner, c), allowed in schema.DOMAINS.items() if owner == table]
 
 
 def _fails(pred: Column, name: str) -> Column:
@@ -153,50 +89,114 @@ def _fails(pred: Column, name: str) -> Column:
     return F.when(~F.coalesce(pred, F.lit(True)), F.lit(name))
 
 
-def check_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows failing one of the ten business check rules."""
-    c = F.col
-    frames = []
-    if "employee" in tables:
-        frames.append(_rules_to_rows(tables["employee"], "employee", "employee_id",
-                                     [_fails(c("commission_rate").between(0, 15), "rate")]))
-    if "client" in tables:
-        ok = (c("client_type") == "individual") | ((c("client_type") == "company") & c("company_name").isNotNull())
-        frames.append(_rules_to_rows(tables["client"], "client", "client_id", [_fails(ok, "company")]))
-    if "property" in tables:
-        frames.append(_rules_to_rows(tables["property"], "property", "property_id", [
-            _fails(c("list_price") > 0, "list_price"),
-            _fails(c("sold_price").isNull() | (c("sold_price") > 0), "sold_price")]))
-    if "appointment" in tables:
-        frames.append(_rules_to_rows(tables["appointment"], "appointment", "appointment_id",
-                                     [_fails(c("duration_minutes").between(1, 480), "duration")]))
-    if "deal" in tables:
+def _checks(table: str, fields: list[T.StructField], c: Callable[[str], Column]) -> list[Column]:
+    """The ten business rules."""
+    if table == "employee":
+        return [_fails(c("commission_rate").between(0, 15), "rate")]
+    if table == "client":
+        company = (c("client_type") == "company") & c("company_name").isNotNull()
+        return [_fails((c("client_type") == "individual") | company, "company")]
+    if table == "property":
+        return [_fails(c("list_price") > 0, "list_price"),
+                _fails(c("sold_price").isNull() | (c("sold_price") > 0), "sold_price")]
+    if table == "appointment":
+        return [_fails(c("duration_minutes").between(1, 480), "duration")]
+    if table == "deal":
         sale = (c("buyer_id").isNotNull() & c("seller_id").isNotNull()
                 & c("renter_id").isNull() & c("landlord_id").isNull())
         rental = (c("buyer_id").isNull() & c("seller_id").isNull()
                   & c("renter_id").isNotNull() & c("landlord_id").isNotNull())
         parties = F.when(c("transaction_type") == "sale", sale).when(c("transaction_type") == "rental", rental) \
             .otherwise(F.lit(False))
-        deal = tables["deal"]
-        frames.append(_rules_to_rows(deal, "deal", "transaction_id", [
-            _fails(parties, "parties"),
-            _fails((c("transaction_amount") > 0) & (c("offer_amount") > 0), "amounts")]))
-        commissions = deal.filter(c("commission").isNotNull()).select(
-            c("commission.commission_id").alias("commission_id"),
-            c("commission.total_commission_amount").alias("total"))
-        frames.append(_rules_to_rows(commissions, "commission", "commission_id",
-                                     [_fails(c("total") > 0, "commission_total")]))
-    if "lease" in tables:
-        frames.append(_rules_to_rows(tables["lease"], "lease", "lease_id", [
-            _fails(c("lease_end_date") > c("lease_start_date"), "lease_dates"),
-            _fails((c("monthly_rent") > 0) & (c("security_deposit") >= 0), "lease_amounts")]))
-    return _union(frames)
+        return [_fails(parties, "parties"), _fails((c("transaction_amount") > 0) & (c("offer_amount") > 0), "amounts")]
+    if table == "commission":
+        return [_fails(c("total_commission_amount") > 0, "commission_total")]
+    if table == "lease":
+        return [_fails(c("lease_end_date") > c("lease_start_date"), "lease_dates"),
+                _fails((c("monthly_rent") > 0) & (c("security_deposit") >= 0), "lease_amounts")]
+    return []
+
+
+def required_column_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows leaving a required column NULL, one row per row and column."""
+    return _row_violations(tables, _required)
+
+
+def capacity_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Text values longer (in characters) than their column's declared limit."""
+    return _row_violations(tables, _capacity)
+
+
+def domain_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Values outside their column's allowed codes (exact, case-sensitive; NULL passes)."""
+    return _row_violations(tables, _domains)
+
+
+def check_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows failing one of the ten business check rules."""
+    return _row_violations(tables, _checks)
+
+
+def _key(table: str, column: str, value: Column, row_id: Column, refers: str | None = None) -> Column:
+    """A value of a table's key that a row holds, or that a row of any table refers to by the rule ``refers``."""
+    return F.struct(F.lit(table).alias("table"), F.lit(column).alias("column"), value.cast("string").alias("value"),
+                    row_id.cast("bigint").alias("row_id"), F.lit(refers).cast("string").alias("refers"))
+
+
+def _key_violations(tables: dict[str, DataFrame], unique: bool = True, references: bool = True) -> DataFrame:
+    frames = []
+    for table, key in schema.PRIMARY_KEY.items():
+        if table not in tables:
+            continue
+        row_id, found = F.col(key), [_key(table, key, F.col(key), F.col(key))]
+        if unique:
+            found += [_key(table, c, F.col(c), row_id) for owner, c in schema.UNIQUE_KEYS if owner == table]
+        if references:
+            found += [_key(parent, parent_key, F.col(c).cast("bigint"), row_id, f"ref:{table}.{c}")
+                      for owner, c, parent, parent_key in schema.REFERENCES if owner == table and parent in tables]
+        keys = F.array(*found)
+        if unique and table == "client":
+            roles = F.transform("roles", lambda r: _key(
+                "client_role", "role_type", F.concat(F.col("client_id").cast("string"), F.lit(":"), r["role_type"]),
+                r["client_role_id"]))
+            keys = F.concat(keys, F.coalesce(roles, F.slice(keys, 1, 0)))
+        frames.append(tables[table].select(F.inline(F.filter(keys, lambda k: k["value"].isNotNull()))))
+    keys = _union(frames)
+    holder = F.when(F.col("refers").isNull(), F.col("row_id"))
+    primary = F.array(*[F.lit(f"{t}.{k}") for t, k in schema.PRIMARY_KEY.items()])
+    is_primary = F.array_contains(primary, F.concat("table", F.lit("."), "column"))
+    conflicts = keys.groupBy("table", "column", "value").agg(
+        F.min(holder).alias("first"), F.max(holder).alias("last"), F.count(holder).alias("holders")) \
+        .filter(F.col("first").isNull() | (F.col("first") < F.col("last")) | (is_primary & (F.col("holders") > 1)))
+    held = F.col("refers").isNull() & ((F.col("row_id") > F.col("first")) | is_primary)
+    dangling = F.col("refers").isNotNull() & F.col("first").isNull()
+    wanted = (held if unique else F.lit(False)) | (dangling if references else F.lit(False))
+    found = keys.join(conflicts, ["table", "column", "value"]).filter(wanted).select(
+        F.when(F.col("refers").isNull(), F.col("table"))
+        .otherwise(F.regexp_extract("refers", r"^ref:(\w+)", 1)).alias("table_name"), "row_id",
+        F.coalesce("refers", F.concat(F.lit("unique:"), "table", F.lit("."), "column")).alias("rule"))
+    # A repeated row breaks a unique key once, but each copy has its own dangling references.
+    times = F.when(F.col("rule").startswith("ref:"), F.col("count")).otherwise(1)
+    return found.groupBy(*VIOLATION_COLUMNS).count() \
+        .select(*VIOLATION_COLUMNS, F.explode(F.sequence(F.lit(1), times.cast("int")))).select(*VIOLATION_COLUMNS)
+
+
+def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows repeating a primary or unique key value held by a row with a smaller first column.
+
+    NULL values never conflict, and a client has each role once.
+    """
+    return _key_violations(tables, references=False)
+
+
+def reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose non-NULL foreign key matches no parent row."""
+    return _key_violations(tables, unique=False)
 
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of the snapshot across all six constraint families."""
-    return _union([required_column_violations(tables), capacity_violations(tables), domain_violations(tables),
-                   unique_key_violations(tables), reference_violations(tables), check_rule_violations(tables)])
+    return _row_violations(tables, _required, _capacity, _domains, _checks).unionByName(_key_violations(tables))
 
 
 def client_delete_check(client: DataFrame, appointment: DataFrame, deal: DataFrame, lease: DataFrame,

@@ -49,17 +49,17 @@ def _read_text(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
-def write_pointer(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small pointer file (a version path and optional fields), replacing the previous one."""
-    _write_text(spark, path, text)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, asked of the file system that holds it."""
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).isFile()
+
+
 def read_pointer(spark: SparkSession, path: str) -> str | None:
     """The text of a pointer file, or None when there is none yet."""
     fs, p = _fs(spark, path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyhaven.operators.nested import FLAT_TABLES, flat_tables, with_children
 from keyhaven.schema import FEED_SCHEMA
-from keyhaven.sources.snapshot import POINTER, exists, read_pointer
+from keyhaven.sources.snapshot import POINTER, exists, is_file, read_pointer
 
 SNAPSHOT_TABLES = (
     "office", "property_type", "employee", "client", "property",
@@ -36,6 +36,15 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return read_pointer(spark, os.path.join(folder, POINTER)) or folder
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder and file pattern under which a stream finds a table's files; there must be some."""
+    path = table_path(spark, tables_dir, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{tables_dir} has no table {name}")
+    return (tables_dir, f"{name}.parquet") if path == os.path.join(tables_dir, f"{name}.parquet") and is_file(spark, path) \
+        else (path, "*.parquet")
+
+
 def is_flat(spark: SparkSession, tables_dir: str) -> bool:
     """Whether a folder holds flat tables, as the feed load writes them."""
     return exists(spark, os.path.join(tables_dir, "transaction"))

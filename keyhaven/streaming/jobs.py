@@ -3,27 +3,23 @@
 Sources are folders of Parquet files that arrive over time (``listing_feed*``
 or ``change_event*`` files); each run processes what has arrived
 (``availableNow``) and records its progress in a checkpoint folder, so a
-stopped job restarts where it left off.  Results are written to sinks that
-survive restarts:
+stopped job restarts where it left off.
 
-* the feed intake appends to a Parquet file sink (exactly-once through the
+* The feed intake appends to a Parquet file sink (exactly-once through the
   sink's own commit log), de-duplicating ``source_seq`` in the state store
-  without a watermark, so late rows are never dropped;
-* keyed results (deal state, lead status, commissions, converted clients)
-  are appended as *versions* from ``foreachBatch``; the current table is the
-  latest version per key.  A replayed batch appends identical versions, so
-  the current table is the same whatever the batch boundaries, replays or
-  restarts.
-
-Every derived value is computed by the same batch functions as the batch
-jobs, in ``change_id`` order, so a late event is judged by the state it
-followed when it was captured.
+  without a watermark, so late rows are never dropped.
+* The change jobs keep what they know of each key in the state store.  A batch
+  appends the new rows of the keys it touched, and readers take the newest row
+  of each key, so a replayed batch changes nothing.
+
+Every derived value comes from the same functions as in the batch jobs, in
+``change_id`` order: a late event is judged by the state it followed when it
+was captured, and a result that it takes the reason from is withdrawn.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +28,7 @@ from pyspark.sql import types as T
 from keyhaven import schema
 from keyhaven.functions import parse
 from keyhaven.operators import changes
-from keyhaven.sources.snapshot import POINTER, exists, read_pointer, write_pointer
+from keyhaven.sources.snapshot import exists
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("entity", T.StringType()),
@@ -70,214 +66,107 @@ def feed_intake(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint:
     return spark.read.schema(schema.FEED_SCHEMA).parquet(sink_dir)
 
 
-# ---------------------------------------------------------------- change log
+# ---------------------------------------------------------------- keyed results
 
-def _change_stream(spark: SparkSession, source_dir: str, pattern: str, files_per_batch: int | None) -> DataFrame:
-    return _source(spark, source_dir, pattern, CHANGE_SCHEMA, files_per_batch)
+def append_versions(rows: DataFrame, path: str, version: int) -> None:
+    """Append the new rows of some keys; a higher version replaces a lower one, and equal ones are the same rows."""
+    rows.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").parquet(path)
 
 
-COMPACT_AFTER = 32  # fold the version batches into a new base once this many are unfolded
+def latest_versions(spark: SparkSession, path: str, table_schema: T.StructType, *keys: str) -> DataFrame:
+    """The newest row of each key, and its ``version``."""
+    full = T.StructType([*table_schema.fields, T.StructField("version", T.LongType())])
+    if not exists(spark, path):
+        return spark.createDataFrame([], full)
+    others = [c for c in full.names if c not in keys]
+    newest = spark.read.schema(full).parquet(path).groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("_w"))
+    return newest.select(*keys, "_w.*")
 
 
-class VersionTable:
-    """Keyed rows appended per micro-batch, read as the latest row per key.
+def _publish(results: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the results that are new or differ from the published ones, and return all that hold.
 
-    Each micro-batch appends its rows under ``<path>/versions/_batch=<id>``;
-    a replayed batch appends the same rows again, which changes nothing
-    because the current row of a key is its maximum by ``order``.  Once more
-    than ``COMPACT_AFTER`` batches have accumulated, the current rows are
-    written as a new base (a fresh version folder named by a pointer file,
-    together with the last batch it folds in), and readers skip the folded
-    batches by partition pruning.  Nothing is deleted.
+    A result that no longer holds, because a late change took its reason away, is appended as NULL.
     """
+    spark = results.sparkSession
+    now = results.select(key, F.struct(*results.columns).alias("row"))
+    table_schema = T.StructType([T.StructField(f.name, f.dataType) for f in now.schema])
+    before = latest_versions(spark, path, table_schema, key)
+    version = (before.agg(F.max("version")).first()[0] or 0) + 1
+    changed = now.join(before.select(key, F.col("row").alias("_old")), key, "full") \
+        .filter(~F.col("row").eqNullSafe(F.col("_old"))).select(key, "row")
+    append_versions(changed, path, version)
+    return latest_versions(spark, path, table_schema, key).filter(F.col("row").isNotNull()).select("row.*")
+
+
+def _changes(spark: SparkSession, source_dir: str, pattern: str, files_per_batch: int | None, entity: str, key: str,
+             fields) -> DataFrame:
+    """The stream's readable changes of one entity."""
+    stream = _source(spark, source_dir, pattern, CHANGE_SCHEMA, files_per_batch).filter(F.col("entity") == entity)
+    return changes.parse_payload(stream, fields).filter(~F.col("_bad")).select(
+        "change_id", "op", F.col("entity_id").alias(key), "event_time", *[name for name, _ in fields])
+
+
+def _keep_latest(stream: DataFrame, key: str, work_dir: str) -> DataFrame:
+    """Each key's last captured change; Spark's state store holds it, so late changes don't replace it."""
+    others = [c for c in stream.columns if c != key]
+    last = stream.groupBy(key).agg(F.max_by(F.struct(*others), "change_id").alias("_w")).select(key, "_w.*")
+    path = os.path.join(work_dir, "latest")
+    _run(last.writeStream.outputMode("update").foreachBatch(lambda rows, batch: append_versions(rows, path, batch)),
+         os.path.join(work_dir, "checkpoint"))
+    return latest_versions(stream.sparkSession, path, last.schema, key).drop("version")
+
+
+def _keep_steps(stream: DataFrame, key: str, field: str, value: str, work_dir: str) -> DataFrame:
+    """``changes.status_steps`` over all changes so far.
+
+    The state store holds each key's changes in chunks of bounded size.  A batch rewrites the steps of the
+    chunks that got changes, early or late, and reads no others; redelivered copies fall together.
+    """
+    spark, path = stream.sparkSession, os.path.join(work_dir, "steps")
+    others = [c for c in stream.columns if c != key]
+    chunks = stream.groupBy(key, changes.chunk_of().alias("chunk")).agg(F.collect_set(F.struct(*others)).alias("changes"))
+    columns = T.StructType([f for f in stream.schema])
+
+    def rewrite(rows: DataFrame, batch: int) -> None:
+        history = rows.select(key, F.inline("changes")).dropDuplicates(["change_id"])
+        append_versions(changes.status_steps(history, key, field, value), path, batch)
 
-    def __init__(self, path: str, key: str, order: str, schema_: str):
-        self.path, self.key, self.order, self.schema = path, key, order, schema_
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append") \
-            .partitionBy("_batch").parquet(os.path.join(self.path, "versions"))
-
-    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        pointer = read_pointer(spark, os.path.join(self.path, "base", POINTER))
-        if pointer is None:
-            return None, -1
-        location, folded = pointer.split("\t")
-        return spark.read.parquet(location), int(folded)
-
-    def _rows(self, spark: SparkSession) -> tuple[DataFrame, int]:
-        columns = self.schema + ", _batch bigint"
-        rows = spark.createDataFrame([], columns)
-        base, folded = self._base(spark)
-        if base is not None:
-            rows = rows.unionByName(base)
-        versions = os.path.join(self.path, "versions")
-        if exists(spark, versions):
-            newer = spark.read.parquet(versions).filter(F.col("_batch") > folded)
-            typed = [F.col(c).cast(t).alias(c.strip("`")) for c, t in (f.split(" ") for f in columns.split(", "))]
-            rows = rows.unionByName(newer.select(*typed))
-        return rows, folded
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        rows, _ = self._rows(spark)
-        columns = [c for c in rows.columns if c != self.key]
-        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), F.col(self.order)).alias("_w"))
-        return latest.select(self.key, *[F.col(f"_w.{c}").alias(c) for c in columns])
-
-    def compact(self, spark: SparkSession, force: bool = False) -> bool:
-        rows, folded = self._rows(spark)
-        unfolded = rows.filter(F.col("_batch") > folded).select("_batch").distinct()
-        if not force and unfolded.count() <= COMPACT_AFTER:
-            return False
-        last = unfolded.agg(F.max("_batch")).collect()[0][0]
-        if last is None:
-            return False
-        base = os.path.join(self.path, "base", f"v-{uuid.uuid4().hex}")
-        self.current(spark).write.parquet(base)
-        write_pointer(spark, os.path.join(self.path, "base", POINTER), f"{base}\t{last}")
-        return True
+    _run(chunks.writeStream.outputMode("update").foreachBatch(rewrite), os.path.join(work_dir, "checkpoint"))
+    steps = changes.status_steps(spark.createDataFrame([], columns), key, field, value)
+    return latest_versions(spark, path, steps.schema, key, "chunk").drop("version")
 
 
 def deal_state(spark: SparkSession, deal: DataFrame, source_dir: str, work_dir: str,
                pattern: str = "change_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Keep the deal table current from streamed deal changes; returns the current deal state."""
-    fields = [f for f, _ in changes.DEAL_FIELDS]
-    versions = VersionTable(os.path.join(work_dir, "deal_versions"), "transaction_id", "last_change_id",
-                            changes_state_schema())
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed, _ = changes.deal_change_rows(batch)
-        latest = parsed.groupBy("transaction_id").agg(
-            F.max_by(F.struct(F.col("change_id").alias("last_change_id"), *fields), F.col("change_id")).alias("_w"))
-        versions.append(latest.select("transaction_id", "_w.*"), batch_id)
-
-    stream = _change_stream(spark, source_dir, pattern, files_per_batch).filter(F.col("entity") == "deal")
-    _run(stream.writeStream.foreachBatch(merge_batch), os.path.join(work_dir, "checkpoint"))
-    versions.compact(spark)
-    applied = versions.current(spark).drop("_batch")
-    return changes.merge_latest(changes.deal_state(deal), applied, "transaction_id", "last_change_id", fields) \
-        .select(*changes.DEAL_STATE_COLUMNS)
-
-
-def changes_state_schema() -> str:
-    return ("transaction_id bigint, last_change_id bigint, "
-            + ", ".join(f"{name} {t}" for name, t in changes.DEAL_FIELDS))
-
-
-# Change-log partitions: a micro-batch reads only the buckets its keys fall in.  More buckets prune
-# more finely but write more files per batch; size it to the cluster's parallelism.
-LOG_BUCKETS = 64
-
-
-def _bucket(key: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(LOG_BUCKETS))
-
-
-LOGGED_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("bucket", T.LongType())])
-
-
-def _append_bucketed(df: DataFrame, path: str, key: str) -> list[int]:
-    """Append ``df`` partitioned by a hash bucket of ``key``; returns the buckets written (at most LOG_BUCKETS)."""
-    tagged = df.withColumn("bucket", _bucket(key))
-    tagged.write.mode("append").partitionBy("bucket").parquet(path)
-    return [r[0] for r in tagged.select("bucket").distinct().collect()]
-
-
-def _read_buckets(spark: SparkSession, path: str, schema_: T.StructType, buckets: list[int]) -> DataFrame:
-    """Only the partitions of ``path`` whose bucket is listed (partition pruning)."""
-    return spark.read.schema(schema_).parquet(path).filter(F.col("bucket").isin(buckets)).drop("bucket")
-
-
-def _log_batch(batch: DataFrame, log_dir: str, key: str) -> DataFrame:
-    """Append a micro-batch to the change log and return the log of the buckets it touched.
-
-    The log is partitioned by a hash bucket of ``key``; the touched bucket
-    numbers prune the read to the files that can hold those keys' histories,
-    so a batch's cost does not grow with the whole log.  Redelivered changes
-    collapse on ``change_id``.
-    """
-    buckets = _append_bucketed(batch, log_dir, key)
-    return _read_buckets(batch.sparkSession, log_dir, LOGGED_SCHEMA, buckets).dropDuplicates(["change_id"])
+    stream = _changes(spark, source_dir, pattern, files_per_batch, "deal", "transaction_id", changes.DEAL_FIELDS)
+    return changes.deal_state_from_changes(deal, _keep_latest(stream, "transaction_id", work_dir))
 
 
 def commission_accrual(spark: SparkSession, deal: DataFrame, employee: DataFrame, source_dir: str, work_dir: str,
                        pattern: str = "change_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Accrue commissions as deal changes stream in; returns one commission per transaction."""
-    log_dir = os.path.join(work_dir, "deal_log")
-    empty = changes.accrue_commissions(deal, employee, changes.deal_change_rows(spark.createDataFrame([], CHANGE_SCHEMA))[0])
-    versions = VersionTable(os.path.join(work_dir, "commission_versions"), "transaction_id", "_batch",
-                            _ddl(empty))
-
-    def accrue_batch(batch: DataFrame, batch_id: int) -> None:
-        log = _log_batch(batch, log_dir, "entity_id")
-        touched = batch.select(F.col("entity_id").alias("transaction_id")).distinct()
-        parsed, _ = changes.deal_change_rows(log)
-        history = parsed.join(touched, "transaction_id", "left_semi")
-        versions.append(changes.accrue_commissions(deal, employee, history), batch_id)
-
-    stream = _change_stream(spark, source_dir, pattern, files_per_batch).filter(F.col("entity") == "deal")
-    _run(stream.writeStream.foreachBatch(accrue_batch), os.path.join(work_dir, "checkpoint"))
-    versions.compact(spark)
-    return versions.current(spark).select(*empty.columns)
+    stream = _changes(spark, source_dir, pattern, files_per_batch, "deal", "transaction_id", changes.DEAL_FIELDS)
+    steps = _keep_steps(stream, "transaction_id", "status", "completed", work_dir)
+    return _publish(changes.commissions_from_steps(deal, employee, steps), os.path.join(work_dir, "commissions"),
+                    "transaction_id")
 
 
 def lead_conversion(spark: SparkSession, client_lead: DataFrame, client: DataFrame, source_dir: str, work_dir: str,
                     pattern: str = "change_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Convert leads into clients as lead changes stream in; one client per email."""
-    log_dir = os.path.join(work_dir, "lead_log")
-    empty = changes.convert_leads(client_lead, client,
-                                  changes.lead_change_rows(spark.createDataFrame([], CHANGE_SCHEMA))[0])
-    versions = VersionTable(os.path.join(work_dir, "client_versions"), "email", "_batch", _ddl(empty))
-
-    index_dir = os.path.join(work_dir, "email_index")
-    index_schema = T.StructType([T.StructField("email", T.StringType()), T.StructField("lead_id", T.LongType()),
-                                 T.StructField("bucket", T.LongType())])
-
-    def convert_batch(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        _append_bucketed(batch, log_dir, "entity_id")
-        batch_rows, _ = changes.lead_change_rows(batch)
-        pairs = batch_rows.select("email", "lead_id").filter(F.col("email").isNotNull()).distinct()
-        email_buckets = _append_bucketed(pairs, index_dir, "email")
-        # Every lead that ever carried one of this batch's emails, found through the email index...
-        leads = _read_buckets(spark_, index_dir, index_schema, email_buckets) \
-            .join(pairs.select("email").distinct(), "email", "left_semi").select("lead_id").distinct()
-        lead_buckets = [r[0] for r in leads.select(_bucket("lead_id")).distinct().collect()]
-        # ...and their whole histories, read from the lead buckets that hold them.
-        log = _read_buckets(spark_, log_dir, LOGGED_SCHEMA, lead_buckets).dropDuplicates(["change_id"])
-        parsed, _ = changes.lead_change_rows(log)
-        history = parsed.join(leads, "lead_id", "left_semi")
-        versions.append(changes.convert_leads(client_lead, client, history), batch_id)
-
-    stream = _change_stream(spark, source_dir, pattern, files_per_batch).filter(F.col("entity") == "client_lead")
-    _run(stream.writeStream.foreachBatch(convert_batch), os.path.join(work_dir, "checkpoint"))
-    versions.compact(spark)
-    return versions.current(spark).select(*empty.columns)
-
-
-def _ddl(df: DataFrame) -> str:
-    """Column list of ``df`` as a DDL string."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    stream = _changes(spark, source_dir, pattern, files_per_batch, "client_lead", "lead_id", changes.LEAD_FIELDS)
+    steps = _keep_steps(stream, "lead_id", "lead_status", "converted", work_dir)
+    return _publish(changes.clients_from_steps(client_lead, client, steps), os.path.join(work_dir, "clients"), "email")
 
 
 def lead_source_funnel(spark: SparkSession, client_lead: DataFrame, source_dir: str, work_dir: str,
                        pattern: str = "change_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Leads per channel and current status, with each lead's current status kept as streaming state."""
-    versions = VersionTable(os.path.join(work_dir, "lead_status"), "lead_id", "change_id",
-                            "lead_id bigint, change_id bigint, lead_status string")
-
-    def status_batch(batch: DataFrame, batch_id: int) -> None:
-        versions.append(batch, batch_id)
-
-    stream = _change_stream(spark, source_dir, pattern, files_per_batch).filter(F.col("entity") == "client_lead")
-    parsed = changes.parse_payload(stream, changes.LEAD_FIELDS).filter(~F.col("_bad"))
-    current = parsed.groupBy(F.col("entity_id").alias("lead_id")).agg(
-        F.max_by(F.struct("change_id", "lead_status"), F.col("change_id")).alias("_s")) \
-        .select("lead_id", F.col("_s.change_id").alias("change_id"), F.col("_s.lead_status").alias("lead_status"))
-    _run(current.writeStream.outputMode("update").foreachBatch(status_batch), os.path.join(work_dir, "checkpoint"))
-    versions.compact(spark)
-    latest = versions.current(spark).select("lead_id", F.col("lead_status").alias("status"))
-    return funnel_from_status(client_lead, latest)
+    stream = _changes(spark, source_dir, pattern, files_per_batch, "client_lead", "lead_id", changes.LEAD_FIELDS)
+    latest = _keep_latest(stream.select("lead_id", "change_id", F.col("lead_status").alias("status")), "lead_id", work_dir)
+    return funnel_from_status(client_lead, latest.select("lead_id", "status"))
 
 
 def funnel_from_status(client_lead: DataFrame, latest: DataFrame) -> DataFrame:

@@ -212,34 +212,41 @@ def test_load_accrual_precedes_own_commission(spark, schemas):
     assert load_plan._commission_rows(rows, rows, transactions, deals, paid, rates, F.lit(None)).count() == 0
 
 
-def test_before_status_across_chunks_of_a_hot_key(spark, schemas):
-    # Made-up history: one transaction holds most changes, so its rows span several range chunks.
-    statuses = ["pending", "in_escrow", None, "completed", "cancelled"]
-    rows = [(1, c, statuses[(c * 7) % 5]) for c in range(1, 400)] + [(2, c, "pending") for c in range(400, 420)]
+def turned(ch, stored, value):
+    steps = changes.status_steps(ch.withColumn("op", F.lit("update")), "transaction_id", "status", value)
+    return changes.turned(steps, stored, "transaction_id", "status").select("transaction_id", "change_id")
+
+
+def test_completions_across_chunks_of_a_hot_key(spark, monkeypatch):
+    # Made-up history: one transaction holds most changes, so its rows span several chunks.
+    monkeypatch.setattr(changes, "CHUNK_IDS", 7)
+    statuses = ["pending", "completed", None, "completed", "cancelled"]
+    rows = [(1, c, statuses[(c * 7) % 5]) for c in range(1, 400)] + [(2, c, "completed") for c in range(400, 420)]
+    rows += [(3, 500, "completed"), (4, 501, "completed")]
     ch = spark.createDataFrame(rows, "transaction_id bigint, change_id bigint, status string")
-    stored = spark.createDataFrame([(1, "pending"), (3, "completed")], "transaction_id bigint, status string")
-    got = {r["change_id"]: r["before_status"] for r in changes._with_before(ch, stored, "transaction_id", "status")
-           .select("change_id", "before_status").collect()}
-    expected, last = {}, {1: "pending", 2: None}
+    stored = spark.createDataFrame([(1, "pending"), (3, "completed"), (4, "pending")], "transaction_id bigint, status string")
+    expected, last = set(), {1: "pending", 2: None, 3: "completed", 4: "pending"}
     for tid, cid, status in rows:
-        expected[cid] = last[tid]
+        if status == "completed" and last[tid] not in (None, "completed"):
+            expected.add((tid, cid))
         last[tid] = status
-    assert got == expected
+    assert {tuple(r) for r in turned(ch, stored, "completed").collect()} == expected and (4, 501) in expected
 
 
 @pytest.mark.parametrize("partitions", ["1", "8", "200"])
-def test_before_status_of_a_key_with_very_many_changes(spark, partitions):
+def test_completions_of_a_key_with_very_many_changes(spark, partitions):
     # Made-up history: one transaction holds nearly all of 120,000 changes.
     ch = spark.range(1, 120_001).selectExpr(
-        "if(id % 1000 = 0, 2, 1) transaction_id", "id change_id", "concat('s', id * 7 % 11) status")
+        "if(id % 1000 = 0, 2, 1) transaction_id", "id change_id", "concat('s', id * 7 % 11 % 3) status")
     stored = spark.createDataFrame([(1, "first")], "transaction_id int, status string")
     lag = F.lag("status").over(Window.partitionBy("transaction_id").orderBy("change_id"))
-    plain = ch.select("change_id", F.when(F.col("change_id") == 1, "first").otherwise(lag).alias("before_status"))
+    before = F.when(F.col("change_id") == 1, "first").otherwise(lag)
+    plain = ch.withColumn("before", before).filter("status = 's1' and before <> 's1'").select("transaction_id", "change_id")
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
-        got = changes._with_before(ch, stored, "transaction_id", "status").select("change_id", "before_status")
-        assert got.count() == 120_000
+        got = turned(ch, stored, "s1")
+        assert got.count() == plain.count() > 30_000
         assert got.exceptAll(plain).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)

@@ -92,3 +92,15 @@ def test_client_delete_removes_only_deletable(spark, planted):
     remaining = {r[0] for r in quality.apply_client_delete(client, decisions).select("client_id").collect()}
     before = {r[0] for r in client.select("client_id").collect()}
     assert before - remaining == {i for i, ok in ids.items() if ok}
+
+
+@pytest.mark.parametrize(("check", "scans"), [(quality.integrity_audit, 3), (quality.unique_key_violations, 2),
+                                              (quality.reference_violations, 2), (quality.capacity_violations, 1)])
+def test_each_table_is_scanned_few_times(spark, check, scans):
+    from conftest import data_root
+    folder = os.path.join(data_root(), "sf0.001")
+    found = check({name: Tables(spark, folder)[name] for name in SNAPSHOT_TABLES})
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    for name in SNAPSHOT_TABLES:
+        assert plan.count(f"/{name}.parquet") <= scans, name
+    assert "/deal.parquet" in plan

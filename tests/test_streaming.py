@@ -1,10 +1,15 @@
 """Streaming jobs equal their batch forms, whatever the batch boundaries, stops and restarts."""
 
+import json
 import os
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from keyhaven import jobs
 from keyhaven.operators import changes, cleanse
 from keyhaven.sources.tables import Tables
 from keyhaven.streaming import jobs as streams
@@ -132,15 +137,60 @@ def test_late_redelivery_adds_nothing(spark, data, tmp_path):
     assert _multiset(got) == _multiset(cleanse.feed_rows(t.listing_feed))
 
 
-def test_version_table_compaction_keeps_the_latest_rows(spark, tmp_path):
-    table = streams.VersionTable(str(tmp_path / "v"), "k", "seq", "k bigint, seq bigint, value string")
-    for batch, rows in enumerate([[(1, 1, "a"), (2, 1, "b")], [(1, 3, "c")], [(2, 0, "old")], [(1, 3, "c")]]):
-        table.append(spark.createDataFrame(rows, "k bigint, seq bigint, value string"), batch)
-    before = sorted(tuple(r)[:3] for r in table.current(spark).select("k", "seq", "value").collect())
-    assert before == [(1, 3, "c"), (2, 1, "b")]
-    assert table.compact(spark, force=True)
-    after = sorted(tuple(r)[:3] for r in table.current(spark).select("k", "seq", "value").collect())
-    assert after == before
-    table.append(spark.createDataFrame([(2, 5, "new")], "k bigint, seq bigint, value string"), 4)
-    assert sorted(tuple(r)[:3] for r in table.current(spark).select("k", "seq", "value").collect()) == \
-        [(1, 3, "c"), (2, 5, "new")]
+def _events(spark, entity, rows):
+    """Made-up changes: id, changed row, op and payload."""
+    made = [(i, entity, op, key, datetime(2025, 1, 1) + timedelta(hours=i), datetime(2025, 1, 9), json.dumps(payload))
+            for i, key, op, payload in rows]
+    return spark.createDataFrame(made, streams.CHANGE_SCHEMA)
+
+
+def _in_turns(events, batches, job, folder):
+    """Let the changes with the given ids arrive one batch after the other; the job's result after each."""
+    for ids in batches:
+        events.filter(F.col("change_id").isin(ids)).coalesce(1).write.mode("append").parquet(str(folder / "landing"))
+        yield _multiset(job(str(folder / "landing"), str(folder / "work")))
+
+
+def test_late_changes_move_and_cancel_conversions(spark, tmp_path):
+    leads = spark.createDataFrame([(1, "new"), (2, "new"), (3, "new")], "lead_id long, lead_status string")
+    clients = spark.createDataFrame([("known",)], "email string")
+    lead = lambda email, status="converted": {"first_name": "A", "last_name": "B", "phone": "1", "email": email, "lead_status": status}
+    events = _events(spark, "client_lead", [
+        (3, 1, "update", lead("y")), (5, 1, "update", lead("x")),       # the late change 3 converts with another email
+        (7, 2, "update", lead("x")), (6, 2, "update", lead(None)),      # 6 converts without an email, so 7 does not convert
+        (60_000, 3, "update", lead("z")), (9, 3, "update", lead("w", "contacted")), (120_000, 3, "update", lead("known"))])
+    turns = list(_in_turns(events, [[5, 7, 60_000], [5, 3], [6], [9, 120_000]],
+                           lambda source, work: streams.lead_conversion(spark, leads, clients, source, work, "*.parquet"), tmp_path))
+    assert [[r[4] for r in turn] for turn in turns] == [["x", "z"], ["y", "x", "z"], ["y", "z"], ["y", "z"]]
+    assert turns[-1] == _multiset(changes.convert_leads(leads, clients, changes.lead_change_rows(events)[0]))
+
+
+def test_a_late_change_cancels_an_accrual(spark, tmp_path):
+    deals = spark.createDataFrame([(1, "pending"), (2, "pending")], "transaction_id long, status string") \
+        .withColumn("commission", F.lit(None).cast("struct<commission_id:bigint>"))
+    agents = spark.createDataFrame([(1, Decimal("3.00"))], "employee_id long, commission_rate decimal(4,2)")
+    deal = lambda status: {"status": status, "listing_agent_id": 1, "transaction_amount": "500000"}
+    events = _events(spark, "deal", [(5, 1, "update", deal("completed")), (4, 1, "insert", deal("completed")),
+                                     (8, 2, "update", deal("completed")), (60_000, 1, "update", deal("pending")),
+                                     (70_000, 1, "update", deal("completed"))])
+    turns = list(_in_turns(events, [[5, 8], [4], [4, 8], [70_000], [60_000]],
+                           lambda source, work: streams.commission_accrual(spark, deals, agents, source, work, "*.parquet"), tmp_path))
+    assert [[r[:2] for r in turn] for turn in turns] == [[(1, 5), (2, 8)], [(2, 8)], [(2, 8)], [(2, 8)], [(1, 70_000), (2, 8)]]
+    assert turns[-1] == _multiset(changes.accrue_commissions(deals, agents, changes.deal_change_rows(events)[0]))
+
+
+STREAMS = [jobs.stream_feed_intake, jobs.stream_deal_state, jobs.stream_commission_accrual, jobs.stream_lead_conversion,
+           jobs.stream_lead_source_funnel]
+
+
+def test_tables_can_be_files_or_folders(spark, tmp_path):
+    from conftest import data_root
+    files = os.path.join(data_root(), "sf0.001")
+    for name in ("listing_feed", "change_event", "deal", "employee", "client", "client_lead"):
+        table = spark.read.parquet(os.path.join(files, f"{name}.parquet"))
+        table.repartition(2).write.parquet(str(tmp_path / (f"{name}.parquet" if name == "change_event" else name)))
+    for job in STREAMS:
+        rows = _multiset(job(spark, files))
+        assert rows and _multiset(job(spark, str(tmp_path))) == rows, job.__name__
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_feed_intake(spark, str(tmp_path / "deal"))
