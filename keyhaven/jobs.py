@@ -235,27 +235,33 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.integrity_audit(_snapshot(spark, tables_dir))
 
 
+def _delete(t: Tables, table: str, decisions: DataFrame, target: str) -> DataFrame:
+    """Write what is left of a table and of the tables whose rows go with it; the given ones are not touched."""
+    decisions = _checkpointed(decisions)
+    left = quality.delete_with_children(t.flat_tables() if t.flat else {table: t[table]}, table, decisions)
+    for name, rows in left.items():
+        snapshot.write_table(rows, target, name)
+    return decisions
+
+
 def property_delete_check(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Deletability of every listing: features and media go with it, other references block.
 
-    The listings that stay are written as table ``property`` under ``target`` (a fresh folder in the
-    checkpoint area by default); the given tables are not touched.
+    What stays is written under ``target`` (a fresh folder in the checkpoint area by default): table
+    ``property``, and ``property_feature`` and ``property_media`` where these are tables of their own.
     """
     t = Tables(spark, tables_dir)
     refs = {n: t[n] for n in ("appointment", "deal", "lease", "marketing_campaign", "client_lead")}
-    decisions = _checkpointed(quality.property_delete_check(t.property, refs))
-    snapshot.write_table(quality.apply_property_delete(t.property, decisions),
-                         target or scratch_path(spark, "listing-deletes"), "property")
-    return decisions
+    if t.flat:
+        refs["document"] = t["document"]
+    return _delete(t, "property", quality.property_delete_check(t.property, refs), target or scratch_path(spark, "listing-deletes"))
 
 
 def client_delete_check(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Deletability of every client; the clients that stay are written as table ``client`` under ``target``."""
+    """Deletability of every client; what stays of ``client`` (and ``client_role``, if apart) is written under ``target``."""
     t = Tables(spark, tables_dir)
-    decisions = _checkpointed(quality.client_delete_check(t.client, t.appointment, t.deal, t.lease))
-    snapshot.write_table(quality.apply_client_delete(t.client, decisions),
-                         target or scratch_path(spark, "client-deletes"), "client")
-    return decisions
+    decisions = quality.client_delete_check(t.client, t.appointment, t.deal, t.lease)
+    return _delete(t, "client", decisions, target or scratch_path(spark, "client-deletes"))
 
 
 # ---------------------------------------------------------------- captured changes

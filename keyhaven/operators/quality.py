@@ -223,18 +223,18 @@ def client_delete_check(client: DataFrame, appointment: DataFrame, deal: DataFra
                       F.col("roles_removed").cast("int").alias("roles_removed"))
 
 
-def apply_client_delete(client: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The client table without the deletable clients (their roles go with them)."""
-    return _without_deletable(client, decisions, "client_id")
+def delete_with_children(tables: dict[str, DataFrame], table: str, decisions: DataFrame) -> dict[str, DataFrame]:
+    """The table without its deletable rows, and its child tables without the rows that go with them.
 
-
-def apply_property_delete(property: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The listing table without the deletable listings (their features go with them)."""
-    return _without_deletable(property, decisions, "property_id")
-
-
-def _without_deletable(table: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
-    return table.join(decisions.filter(F.col("deletable")).select(key), key, "left_anti")
+    Children inside a nested column go with their row anyway; child tables are taken from ``tables`` as far as they are there.
+    """
+    key = schema.PRIMARY_KEY[table]
+    gone = decisions.filter("deletable").select(key)
+    left = {table: tables[table].join(gone, key, "left_anti")}
+    for child, column in schema.CASCADES[table].items():
+        if child in tables:
+            left[child] = tables[child].join(gone.withColumnRenamed(key, column), column, "left_anti")
+    return left
 
 
 def apply_defaults(df: DataFrame, table: str, as_of=None) -> DataFrame:
@@ -260,12 +260,12 @@ def property_delete_check(property: DataFrame, references: dict[str, DataFrame],
     """Which requested listing deletions may proceed.
 
     Features and media go with their listing; any appointment, deal, lease,
-    campaign or lead referring to it blocks.  ``references`` maps those table
+    campaign, lead or document referring to it blocks.  ``references`` maps those table
     names to their DataFrames; ``property_ids`` is a one-column DataFrame of
     requested ids (every listing when omitted).
     """
     refs = _union([references[t].select(F.col("property_id").alias("pid"))
-                   for t in ("appointment", "deal", "lease", "marketing_campaign", "client_lead") if t in references])
+                   for t in ("appointment", "deal", "lease", "marketing_campaign", "client_lead", "document") if t in references])
     blocking = refs.filter(F.col("pid").isNotNull()).groupBy(F.col("pid").alias("property_id")) \
         .agg(F.count(F.lit(1)).alias("_blocking"))
     candidates = property.select("property_id", F.coalesce(F.size("features"), F.lit(0)).alias("features_removed"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyhaven.functions.common import as_date
@@ -138,18 +138,15 @@ def _commission_rows(rows: DataFrame, commission_rows_ok: DataFrame, transaction
     candidate by (source_seq, accrual before own) wins; a transaction whose
     stored deal has a commission gets none.
     """
-    ordered = Window.partitionBy("transaction_id").orderBy("source_seq")
-    statuses = rows.filter("has_transaction").select(
-        "transaction_id", "source_seq", F.col("r_transaction_status").alias("status"), "amount")
-    codes = stored["transaction"].groupBy(F.col("transaction_code").alias("transaction_id")).agg(
-        F.min_by("status", F.col("transaction_id")).alias("_stored_status"))
     firsts = transactions.select(F.col("transaction_code").alias("transaction_id"), "is_new", "_first_seq")
-    history = statuses.join(firsts, "transaction_id").join(codes, "transaction_id", "left") \
-        .withColumn("_before", F.when(F.row_number().over(ordered) == 1, F.col("_stored_status"))
-                    .otherwise(F.lag("status").over(ordered)))
     is_update = ~F.col("is_new") | (F.col("source_seq") > F.col("_first_seq"))
-    fired = history.filter(is_update & (F.col("status") == "completed") & F.col("_before").isNotNull()
-                           & (F.col("_before") != "completed"))
+    history = rows.filter("has_transaction").join(firsts, "transaction_id").select(
+        "transaction_id", F.col("source_seq").alias("change_id"), F.when(is_update, "update").otherwise("insert").alias("op"),
+        F.col("r_transaction_status").alias("status"), "amount")
+    before = stored["transaction"].groupBy(F.col("transaction_code").alias("transaction_id")).agg(
+        F.min_by("status", F.col("transaction_id")).alias("status"))
+    steps = changes.status_steps(history, "transaction_id", "status", "completed")
+    fired = changes.turned(steps, before, "transaction_id", "status").withColumnRenamed("change_id", "source_seq")
     agents = deals.select(F.col("transaction_code").alias("transaction_id"), F.col("transaction_id").alias("_tid"),
                           "listing_agent_id", "selling_agent_id")
     listing = rates.select(F.col("employee_id").alias("listing_agent_id"), F.col("commission_rate").alias("_lr"))

@@ -154,6 +154,13 @@ REFERENCES = (
     ("lease", "transaction_id", "deal", "transaction_id"),
 )
 
+# Child rows that are deleted with their parent: per table, the child tables and their reference to it.
+# Any other reference to a row blocks its deletion.
+CASCADES = {
+    "client": {"client_role": "client_id"},
+    "property": {"property_feature": "property_id", "property_media": "property_id"},
+}
+
 # Column defaults per table, filled only where a column is omitted (an explicit NULL stays NULL).
 # AS_OF marks "the report date" (a timestamp at midnight, or the date itself for date columns).
 AS_OF = object()

@@ -187,7 +187,9 @@ def test_clients_reuse_known_buyer_email(spark, schemas):
 
 
 def test_load_accrual_precedes_own_commission(spark, schemas):
+    from keyhaven.operators import nested
     from keyhaven.plans import load as load_plan
+    flat = lambda deal: {"transaction": deal.drop("commission"), "commission": nested.commission_rows(deal)}
     # Made-up feed rows of one stored pending deal: the second row marks it sold and carries its own
     # commission; the update to completed accrues first, so the 6% accrual wins.
     rows = spark.createDataFrame([
@@ -201,7 +203,7 @@ def test_load_accrual_precedes_own_commission(spark, schemas):
                                                        "listing_agent_id bigint, selling_agent_id bigint")
     stored = make(spark, schemas["deal"], [{"transaction_id": 90, "transaction_code": "TX-9", "status": "pending"}])
     rates = spark.createDataFrame([(1, Decimal("3.00")), (2, Decimal("2.50"))], "employee_id bigint, commission_rate decimal(4,2)")
-    got = load_plan._commission_rows(rows, rows, transactions, deals, stored, rates,
+    got = load_plan._commission_rows(rows, rows, transactions, deals, flat(stored), rates,
                                      F.lit(dt.datetime(2024, 12, 31))).collect()
     assert [(r["transaction_id"], r["total_commission_amount"], r["listing_agent_amount"], r["selling_agent_amount"],
              r["payout_status"]) for r in got] == [(90, Decimal("30000.00"), Decimal("900.00"), Decimal("750.00"),
@@ -209,7 +211,7 @@ def test_load_accrual_precedes_own_commission(spark, schemas):
     # With a stored commission the transaction gets none.
     paid = make(spark, schemas["deal"], [{"transaction_id": 90, "transaction_code": "TX-9", "status": "pending",
                                           "commission": {"commission_id": 5}}])
-    assert load_plan._commission_rows(rows, rows, transactions, deals, paid, rates, F.lit(None)).count() == 0
+    assert load_plan._commission_rows(rows, rows, transactions, deals, flat(paid), rates, F.lit(None)).count() == 0
 
 
 def turned(ch, stored, value):

@@ -89,7 +89,7 @@ def test_client_delete_removes_only_deletable(spark, planted):
                                             requested)
     ids = {r["client_id"]: r["deletable"] for r in decisions.collect()}
     assert set(ids) <= {1, 2}
-    remaining = {r[0] for r in quality.apply_client_delete(client, decisions).select("client_id").collect()}
+    remaining = {r[0] for r in quality.delete_with_children({"client": client}, "client", decisions)["client"].select("client_id").collect()}
     before = {r[0] for r in client.select("client_id").collect()}
     assert before - remaining == {i for i, ok in ids.items() if ok}
 

@@ -14,6 +14,10 @@ KEYS = dict(zip(LOADED_TABLES, (
     "transaction_id", "commission_id", "lease_id", "payment_id", "campaign_id", "lead_id", "document_id"), strict=True))
 
 
+def _multiset(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
 @pytest.fixture(scope="module")
 def tables_dir():
     from conftest import data_root
@@ -86,6 +90,22 @@ def test_deletes_keep_exactly_the_blocked_rows(spark, tables_dir, tmp_path, job,
     assert left == {k for k, gone in decisions.items() if not gone} and any(decisions.values())
 
 
+@pytest.mark.parametrize(("job", "table", "children"), [
+    (jobs.client_delete_check, "client", {"client_role": "client_id"}),
+    (jobs.property_delete_check, "property", {"property_feature": "property_id", "property_media": "property_id"})])
+def test_deletes_take_children_of_loaded_tables_along(spark, loads, tmp_path, job, table, children):
+    source, key = loads[0][0], KEYS[table]
+    decisions = {r[key]: r["deletable"] for r in job(spark, source, str(tmp_path)).collect()}
+    gone = {k for k, deletable in decisions.items() if deletable}
+    assert gone and set(os.listdir(tmp_path)) == {table, *children}
+    for name, column in {table: key, **children}.items():
+        before, after = snapshot.read_table(spark, source, name), snapshot.read_table(spark, str(tmp_path), name)
+        assert _multiset(after) == _multiset(before.filter(~F.col(column).isin(list(gone))).select(after.columns)), name
+    blocking = {"client": (), "property": ("document", "appointment", "transaction", "lease", "client_lead")}[table]
+    for name in blocking:
+        assert not gone & {r[0] for r in snapshot.read_table(spark, source, name).select(key).distinct().collect()}, name
+
+
 @pytest.mark.parametrize("job", [jobs.deal_change_rows, jobs.lead_change_rows])
 def test_unreadable_changes_are_stored(spark, tmp_path, job):
     # Made-up changes for the test; the second payload of each entity is no JSON.
