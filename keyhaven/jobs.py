@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyhaven.operators import changes, cleanse, load, nested, propensity, quality, reports
+from keyhaven.operators.nested import FLAT_TABLES
 from keyhaven.plans import change as change_plan
 from keyhaven.plans import load as load_plan
 from keyhaven.plans import quarantine
 from keyhaven.session import checkpoint_dir, scratch_path
 from keyhaven.sources import snapshot
-from keyhaven.sources.tables import CHANGE_TABLE, FEED_TABLE, SNAPSHOT_TABLES, Tables, stream_source
+from keyhaven.sources.tables import CHANGE_TABLE, FEED_TABLE, SNAPSHOT_TABLES, Tables, stream_source, table_path
 from keyhaven.streaming import jobs as streams
 
 
@@ -432,10 +433,19 @@ def load_feed_snapshot(spark: SparkSession, tables_dir: str, target: str | None
 
 
 def apply_change_stream(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Run the whole change job, write its outputs under ``target`` and count their rows."""
-    t = Tables(spark, tables_dir)
-    outputs = change_plan.apply_changes(t.change_event, _snapshot(spark, tables_dir))
-    return change_plan.store(outputs, target or scratch_path(spark, "change-job"))
+    """Run the whole change job, write the snapshot after it under ``target``, and count the rows of its outputs.
+
+    Tables without changes are not copied: the new snapshot refers to where they are.
+    """
+    t, stored = Tables(spark, tables_dir), _snapshot(spark, tables_dir)
+    target = target or scratch_path(spark, "change-job")
+    counts = change_plan.store(stored, change_plan.apply_changes(t.change_event, stored), target)
+    for name in set(SNAPSHOT_TABLES).difference(r["output"] for r in counts.select("output").collect()):
+        if t.flat and name in FLAT_TABLES:
+            snapshot.write_table(stored[name], target, name)
+        else:
+            snapshot.link_table(spark, table_path(spark, tables_dir, name), target, name)
+    return counts
 
 
 def write_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -74,6 +74,11 @@ def write_table(df: DataFrame, target: str, name: str) -> str:
     return version
 
 
+def link_table(spark: SparkSession, path: str, target: str, name: str) -> None:
+    """Let readers of table ``name`` under ``target`` read the one at ``path``, which is not copied."""
+    _write_text(spark, f"{target.rstrip('/')}/{name}/{POINTER}", path)
+
+
 def read_table(spark: SparkSession, target: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """The latest written version of table ``name``, with a declared schema when given."""
     version = _read_text(spark, f"{target.rstrip('/')}/{name}/{POINTER}")

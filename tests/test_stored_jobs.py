@@ -1,11 +1,15 @@
 """Jobs that write tables: what they return must match what can be read back."""
 
+import json
 import os
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyhaven import jobs
+from keyhaven.schema import PRIMARY_KEY
 from keyhaven.sources import snapshot
 from keyhaven.sources.tables import LOADED_TABLES, SNAPSHOT_TABLES, Tables
 
@@ -72,16 +76,58 @@ def test_reports_read_loaded_tables(spark, tables_dir, loads):
     assert jobs.integrity_audit(spark, loads[0][0]).columns == ["table_name", "row_id", "rule"]
 
 
-def test_change_job_stores_its_outputs(spark, tables_dir, tmp_path):
-    counts = {r["output"]: r["rows"] for r in jobs.apply_change_stream(spark, tables_dir, str(tmp_path)).collect()}
-    assert set(counts) == set(os.listdir(tmp_path))
+@pytest.fixture(scope="module")
+def changed(spark, tables_dir, tmp_path_factory):
+    target = str(tmp_path_factory.mktemp("changed"))
+    return target, {r["output"]: r["rows"] for r in jobs.apply_change_stream(spark, tables_dir, target).collect()}
+
+
+def test_change_job_stores_its_outputs(spark, tables_dir, changed):
+    target, counts = changed
+    tables = {"property", "deal", "client", "client_lead", "employee"}
+    assert set(counts) == {*os.listdir(f"{target}/changes"), *tables}
     for name, job in (("accrued_commissions", jobs.accrue_commissions), ("converted_clients", jobs.convert_leads),
                       ("deal_state", jobs.deal_state_from_changes)):
-        own, stored = job(spark, tables_dir), snapshot.read_table(spark, str(tmp_path), name)
+        own, stored = job(spark, tables_dir), snapshot.read_table(spark, f"{target}/changes", name)
         assert counts[name] == own.count()
         assert own.exceptAll(stored).count() == 0, name
 
 
+def test_changed_listings_equal_a_replay(spark, tables_dir, changed):
+    before = Tables(spark, tables_dir)
+    listings = {r.property_id: r.asDict() for r in before.property.drop("features").collect()}
+    for c in sorted({r.change_id: r for r in before.change_event.collect()}.values(), key=lambda r: r.change_id):
+        new = json.loads(c.payload)
+        listing = listings.get(new.get("property_id"))
+        if listing is None:
+            continue
+        if c.entity == "property":
+            price = new["list_price"] and Decimal(new["list_price"])
+            listing.update(current_status=new["current_status"], list_price=price, updated_at=c.event_time)
+        elif c.entity == "deal" and c.op == "insert" and new["status"] == "completed":
+            day, price = new["closing_date"], new["transaction_amount"]
+            listing.update(current_status={"sale": "sold", "rental": "rented"}.get(new["transaction_type"]), updated_at=c.event_time,
+                           date_sold=day and date.fromisoformat(day), sold_price=price and Decimal(price))
+    after = Tables(spark, changed[0])
+    assert {r.property_id: r.asDict() for r in after.property.drop("features").collect()} == listings
+    assert after.property.count() == len(listings)
+
+
+def test_jobs_start_from_the_changed_snapshot(spark, tables_dir, changed):
+    before, after = Tables(spark, tables_dir), Tables(spark, changed[0])
+    for name in SNAPSHOT_TABLES:
+        assert after[name].schema.names == before[name].schema.names
+        key = PRIMARY_KEY[name]
+        assert before[name].select(key).exceptAll(after[name].select(key)).count() == 0, name
+        added = after[name].count() - before[name].count()
+        assert added == after[name].select(key).distinct().count() - before[name].select(key).distinct().count(), name
+    paid = {r.transaction_id for r in before.deal.filter("commission is not null").collect()}
+    accrued = {r.transaction_id for r in jobs.accrue_commissions(spark, tables_dir).collect()}
+    assert {r.transaction_id for r in after.deal.filter("commission is not null").collect()} == paid | accrued
+    assert after.client.count() == before.client.count() + jobs.convert_leads(spark, tables_dir).count()
+    assert jobs.lead_funnel(spark, changed[0]).count() > 0
+
+
 @pytest.mark.parametrize("job, table, key", [(jobs.client_delete_check, "client", "client_id"),
                                              (jobs.property_delete_check, "property", "property_id")])
 def test_deletes_keep_exactly_the_blocked_rows(spark, tables_dir, tmp_path, job, table, key):
