@@ -68,17 +68,19 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", slice_ro
     key = F.encode("start", "utf-8")
     decision = F.struct(F.length("rule").alias("length"), "rule", "verdict")
     nothing = F.lit(None).cast("string")
-    sweep = (known.select("domain", "slice", key.alias("key"), F.lit(1).alias("change"), decision.alias("open"),
+    # One column, or Spark keeps the rows where the joins by domain left them, all slices of a domain in one task.
+    part = F.concat_ws("/", "slice", "domain").alias("part")
+    sweep = (known.select(part, key.alias("key"), F.lit(1).alias("change"), decision.alias("open"),
                           nothing.alias("host"), nothing.alias("path"))
-             .union(known.select("domain", "slice", F.concat(key, F.unhex(F.lit("FF"))), F.lit(-1),
+             .union(known.select(part, F.concat(key, F.unhex(F.lit("FF"))), F.lit(-1),
                                  F.when(F.lit(False), decision), nothing, nothing))
-             .union(seen.select("domain", "slice", F.encode("path", "utf-8"), F.lit(0),
+             .union(seen.select(part, F.encode("path", "utf-8"), F.lit(0),
                                 F.lit(None).cast(known.select(decision.alias("d")).schema["d"].dataType),
                                 "host", "path")))
-    in_order = Window.partitionBy("domain", "slice").orderBy("key", F.desc("change"))
+    in_order = Window.partitionBy("part").orderBy("key", F.desc("change"))
     sweep = sweep.withColumn("height", F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     # Closing a rule lowers the height to its parent's, which is still the last one opened there.
-    same_height = Window.partitionBy("domain", "slice", "height").orderBy("key", F.desc("change"))
+    same_height = Window.partitionBy("part", "height").orderBy("key", F.desc("change"))
     top = F.last("open", ignorenulls=True).over(same_height.rowsBetween(Window.unboundedPreceding, 0))
     best = (sweep.withColumn("top", top).where("change = 0 and height > 0")
             .groupBy("host", "path").agg(F.max("top").alias("best")))

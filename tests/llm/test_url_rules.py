@@ -39,3 +39,15 @@ def test_runs_without_python_on_the_executors(spark):
     rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
     plan = url_rules.judge(pages, rules)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_slices_of_one_domain_are_dealt_to_tasks(spark):
+    pages = spark.createDataFrame([("http://a.example/x",)], "url string")
+    rules = spark.createDataFrame([("example", "/x", "block")], "host string, path string, verdict string")
+    usual = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = url_rules.judge(pages, rules)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", usual)
+    assert "hashpartitioning(part#" in plan
