@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyhaven.llm.common import saved
-from keyhaven.llm.keys import ask, cut_batch, one_list, pack, pack_keys, unpack, unpack_keys
+from keyhaven.llm.keys import ask, cut_batch, key_ranges, one_list, pack, pack_keys, unpack, unpack_keys
 
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 16 << 20
@@ -146,20 +146,18 @@ def discounts(stats: list[int]) -> np.ndarray:
 
     ``stats`` has the number of kinds seen once, twice and so on.  A passage that a corpus holds
     four times raises the number of kinds seen four times, so the ratios that Good-Turing takes are those of
-    a line through the logarithms of all these numbers, each weighing as much as it has kinds.  A line that
-    falls too slowly gives no proper discounts, which happens in small samples; then a constant is
-    taken off each count instead.
+    a line through the logarithms of all these numbers, each weighing as much as it has kinds.  Only lines that
+    fall by more than one give proper discounts, so small samples get the nearest such line; where
+    there is no line to draw, it falls by two, as word counts do in long texts.
     """
     n = np.array(stats[:DISCOUNTED + 1], float)
     r = np.arange(1, DISCOUNTED + 1)
     x, y = np.log(np.arange(1, DISCOUNTED + 2)), np.log(np.maximum(n, 1))
     with np.errstate(all="ignore"):
         x = x - n @ x / n.sum()
-        slope = n * x @ y / (n * x @ x)
-        spill = (DISCOUNTED + 1) ** (slope + 1)
-        kept = (((r + 1) / r) ** (slope + 1) - spill) / (1 - spill)
-    if not ((kept > 0) & (kept < 1)).all():
-        kept = (r - (n[0] + 0.5) / (n[0] + 2 * n[1] + 1)) / r
+        slope = min(np.nan_to_num(n * x @ y / (n * x @ x), nan=-2.0), -1.01)
+    spill = (DISCOUNTED + 1) ** (slope + 1)
+    kept = (((r + 1) / r) ** (slope + 1) - spill) / (1 - spill)
     return np.concatenate([[0], kept, [1]])
 
 
@@ -173,8 +171,8 @@ def score(docs: DataFrame, trains: Column, slices: int | None = None) -> DataFra
     training documents every token is unknown.
     """
     spark = docs.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = saved(_blocks(docs, trains))
+    slices = slices or key_ranges(blocks.agg(F.sum(F.length("tokens") + F.length("words"))).first()[0])
 
     def ask_counts(batches):
         for batch in batches:

@@ -10,6 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CODEC = "zstd"
+#: Bytes of compressed blocks for each key range: what a task unpacks at a time does not grow with the corpus.
+RANGE_BYTES = 4 << 20
+
+
+def key_ranges(block_bytes: int | None) -> int:
+    """How many ranges the keys of blocks of this size together are cut into."""
+    return max(1, -(-(block_bytes or 0) // RANGE_BYTES))
 
 
 def given_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from keyhaven.llm.common import saved
-from keyhaven.llm.keys import ask, cut_batch, given_back, one_list, pack, unpack, unpack_keys
+from keyhaven.llm.keys import ask, cut_batch, given_back, key_ranges, one_list, pack, unpack, unpack_keys
 
 BLOCK_BYTES = 8 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,13 +64,17 @@ def double(names: np.ndarray, length: int, target: int) -> np.ndarray:
     return names
 
 
-def elsewhere(blocks: DataFrame, find: Callable[[pa.RecordBatch, int], np.ndarray], name: str) -> DataFrame:
-    """Add a column with the answers for the keys that ``find`` gives for each block.
+def ranges_of(blocks: DataFrame) -> int:
+    """Into how many ranges the keys of stored blocks are cut."""
+    return key_ranges(blocks.agg(F.sum(F.length("data"))).first()[0])
+
+
+def elsewhere(blocks: DataFrame, find: Callable[[pa.RecordBatch, int], np.ndarray], name: str, slices: int) -> DataFrame:
+    """Add a column with the answers for the keys that ``find`` gives for each block, compared in ``slices`` ranges.
 
     ``read_answers`` turns it into one number for each of these keys: the block in which
     the key also occurs (its own, if it has the key twice and no other has it), or 0.
     """
-    slices = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked_type = T.StructType.fromDDL("slice int, kind int, block long, keys binary, values array<binary>")
     asked_schema = to_arrow_schema(asked_type)
     schema = T.StructType.fromDDL("slice int, block long, answers binary")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from keyhaven.llm.keys import given_back
-from keyhaven.llm.repeats import BLOCK_BYTES, block_text, covered, double, elsewhere, read_answers, text_blocks
+from keyhaven.llm.repeats import BLOCK_BYTES, block_text, covered, double, elsewhere, ranges_of, read_answers, text_blocks
 
 WINDOW = 35
 
@@ -74,7 +74,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = BLO
     words.  Sequences are equal if their 64-bit names are: n different ones
     yield about n * n / 2**65 false matches.
     """
-    blocks = elsewhere(text_blocks(docs, block_bytes), lambda b, i: _windows(*_words(b, i)[1:], window)[1], "windows")
+    blocks = text_blocks(docs, block_bytes)
+    blocks = elsewhere(blocks, lambda b, i: _windows(*_words(b, i)[1:], window)[1], "windows", ranges_of(blocks))
     schema = T.StructType([T.StructField("row", blocks.schema["rows"].dataType.elementType), *T.StructType.fromDDL(
         "n_words long, n_removed long, factors array<struct<start:long,length:long,source:long>>, kept string")])
 

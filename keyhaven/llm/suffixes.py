@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyhaven.llm.keys import given_back
-from keyhaven.llm.repeats import BLOCK_BYTES, MIX, block_text, covered, double, elsewhere, read_answers, runs, text_blocks
+from keyhaven.llm.repeats import (BLOCK_BYTES, MIX, block_text, covered, double, elsewhere, ranges_of, read_answers, runs,
+                                  text_blocks)
 
 THRESHOLD = 400
 _SEED = 16
@@ -134,8 +135,9 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, block_bytes: int
     if _prefix(threshold) < _SEED:
         raise ValueError("threshold must be at least 25")
     blocks = text_blocks(docs, block_bytes)
-    blocks = elsewhere(blocks, lambda b, i: _stretches(*block_text(b, i), threshold)[2], "prefixes")
-    blocks = elsewhere(blocks, lambda b, i: _full_names(b, i, threshold)[2], "strings")
+    ranges = ranges_of(blocks)
+    blocks = elsewhere(blocks, lambda b, i: _stretches(*block_text(b, i), threshold)[2], "prefixes", ranges)
+    blocks = elsewhere(blocks, lambda b, i: _full_names(b, i, threshold)[2], "strings", ranges)
     schema = T.StructType([T.StructField("row", blocks.schema["rows"].dataType.elementType), *T.StructType.fromDDL(
         "n_bytes long, starts array<long>, ends array<long>, kept binary")])
 

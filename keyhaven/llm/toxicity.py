@@ -51,8 +51,6 @@ SWAPS = {a.encode(): b.encode() for row in reversed(GROUPS) for a, b in zip(row,
 
 #: Labelled documents that the model is fitted to, at most.
 SAMPLE_ROWS = 10_000
-#: Words and word beginnings that the model weighs, at most.
-MAX_FEATURES = 1000
 BEGINNINGS = range(4, 9)
 THRESHOLD = 0.7
 
@@ -80,10 +78,12 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, counterfactual: float = 10.0) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, counterfactual: float = 10.0,
+        max_features: int = 1000) -> Model:
     """Fit a model to documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Of more than ``sample_rows`` labelled ids, those with the smallest hashes are taken.  Null
+    Of more than ``sample_rows`` labelled ids, those with the smallest hashes are taken.  The model weighs the
+    ``max_features`` words and word beginnings that tell the labels apart best.  Null
     labels and ids are ignored, null texts are empty.  Without labels of both kinds, every text gets
     the share of toxic labels (a half if there are none).
     """
@@ -107,7 +107,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, coun
               .select("toxic", F.explode("features").alias("feature"))
               .groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
               .withColumn("excess", F.abs(excess)).where("excess > 3").orderBy(F.desc("excess"), "feature")
-              .limit(MAX_FEATURES).collect())
+              .limit(max_features).collect())
     names = sorted(bytes(r.feature) for r in picked)
     place = {name: i for i, name in enumerate(names)}
 
