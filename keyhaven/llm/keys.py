@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,11 +21,19 @@ def key_ranges(block_bytes: int | None) -> int:
     return max(1, -(-(block_bytes or 0) // RANGE_BYTES))
 
 
+@cache
+def _trim() -> Callable[[int], int]:
+    """The C library's call that gives freed memory back, where it has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
+
+
 def given_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, with unused memory given back to the system after each: a worker outlives its tasks."""
     for batch in batches:
         yield batch
+        del batch
         pa.default_memory_pool().release_unused()
+        _trim()(0)
 
 
 def cut_batch(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
