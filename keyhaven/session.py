@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from datetime import date
@@ -60,7 +61,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
-    if not configured and not spark.sparkContext.master.startswith("local["):
+    if not configured and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="keyhaven-ckpt-")
