@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyhaven.operators import changes, cleanse, load, nested, propensity, quality, reports
+from keyhaven.operators import (
+    changes, cleanse, load, matching, merge, nested, premium, propensity, quality, reports, teams,
+)
 from keyhaven.operators.nested import FLAT_TABLES
 from keyhaven.plans import change as change_plan
 from keyhaven.plans import load as load_plan
@@ -129,6 +131,30 @@ def lead_conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFram
     return propensity.lead_conversion_propensity(Tables(spark, tables_dir).client_lead)
 
 
+def sale_amenity_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each amenity adds to sale prices, among listings alike in size, type and area."""
+    checkpoint_dir(spark)
+    return premium.sale_amenity_premium(Tables(spark, tables_dir).property)
+
+
+def neighborhood_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.neighborhood_activity(t.property, t.appointment, t.client_lead, t.deal)
+
+
+def listing_alerts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The newest matching listings for every open buyer lead."""
+    t = Tables(spark, tables_dir)
+    return matching.listing_alerts(t.client_lead, t.property, k)
+
+
+def team_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals and commissions of every manager's team, at all depths of the hierarchy."""
+    checkpoint_dir(spark)
+    t = Tables(spark, tables_dir)
+    return teams.team_production(t.employee, t.deal)
+
+
 # ---------------------------------------------------------------- feed cleansing
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,6 +291,27 @@ def client_delete_check(spark: SparkSession, tables_dir: str, target: str | None
     return _delete(t, "client", decisions, target or scratch_path(spark, "client-deletes"))
 
 
+def merge_duplicate_clients(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge client records that share an email.
+
+    The clients that stay, and appointments, deals and leases with their ids, are written under ``target`` (a fresh
+    folder in the checkpoint area by default); the given tables are not touched.
+    """
+    t, target = Tables(spark, tables_dir), target or scratch_path(spark, "client-merge")
+    tables = {name: t[name] for name in ("client", *merge.PARTIES)}
+    ids = _checkpointed(merge.staying_ids(t.client))
+    merged = merge.merge_duplicate_clients(tables, ids)
+    for name, rows in merged.items():
+        if t.flat and name in FLAT_TABLES:
+            column, own, _, child, _ = FLAT_TABLES[name]
+            snapshot.write_table(rows.drop(column), target, own)
+            snapshot.write_table(nested.child_table(merged, child), target, child)
+        else:
+            snapshot.write_table(rows, target, name)
+    written = Tables(spark, target)
+    return merge.merge_report({name: written[name] for name in merged}, ids)
+
+
 # ---------------------------------------------------------------- captured changes
 
 def deal_change_rows(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -199,6 +199,16 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return _row_violations(tables, _required, _capacity, _domains, _checks).unionByName(_key_violations(tables))
 
 
+def client_references(appointment: DataFrame, deal: DataFrame, lease: DataFrame) -> DataFrame:
+    """How many appointments, deal parties and lease parties refer to each client id."""
+    refs = _union([
+        appointment.select(F.col("client_id").alias("cid")),
+        *[deal.select(F.col(col).alias("cid")) for col in ("buyer_id", "seller_id", "renter_id", "landlord_id")],
+        *[lease.select(F.col(col).alias("cid")) for col in ("renter_id", "landlord_id")],
+    ]).filter(F.col("cid").isNotNull())
+    return refs.groupBy(F.col("cid").alias("client_id")).agg(F.count(F.lit(1)).alias("references"))
+
+
 def client_delete_check(client: DataFrame, appointment: DataFrame, deal: DataFrame, lease: DataFrame,
                         client_ids: DataFrame | None = None) -> DataFrame:
     """Which requested client deletions may proceed.
@@ -207,12 +217,7 @@ def client_delete_check(client: DataFrame, appointment: DataFrame, deal: DataFra
     without it every client is assessed.  Roles are deleted with their client;
     any appointment, deal party or lease party referring to it blocks.
     """
-    refs = _union([
-        appointment.select(F.col("client_id").alias("cid")),
-        *[deal.select(F.col(col).alias("cid")) for col in ("buyer_id", "seller_id", "renter_id", "landlord_id")],
-        *[lease.select(F.col(col).alias("cid")) for col in ("renter_id", "landlord_id")],
-    ]).filter(F.col("cid").isNotNull())
-    blocking = refs.groupBy(F.col("cid").alias("client_id")).agg(F.count(F.lit(1)).alias("_blocking"))
+    blocking = client_references(appointment, deal, lease).withColumnRenamed("references", "_blocking")
     candidates = client.select("client_id", F.coalesce(F.size("roles"), F.lit(0)).alias("roles_removed"))
     if client_ids is not None:
         wanted = client_ids.select(F.col(client_ids.columns[0]).cast("bigint").alias("client_id")).distinct()

@@ -524,6 +524,41 @@ def comparable_sales_estimate(property: DataFrame, as_of: date = DEFAULT_AS_OF,
         rounded(mean_pps * F.col("square_footage"), 0).alias("estimated_price"))
 
 
+# ---------------------------------------------------------------- neighborhoods
+
+def neighborhood_activity(property: DataFrame, appointment: DataFrame, client_lead: DataFrame, deal: DataFrame) -> DataFrame:
+    """Listings, showings, leads, offers and closings of each neighborhood by month, and how their sum changed.
+
+    A neighborhood is a city and zip code.  Events are counted per listing and month before they meet their
+    listing, so a listing with very many events joins as a few rows.  A month without any event has no row
+    and counts as 0 for the change of the next one.
+    """
+    counts = ("new_listings", "showings", "leads", "offers", "closings")
+    closed = F.col("status") == "completed"
+    sale_amount = F.when(F.col("transaction_type") == "sale", F.col("transaction_amount"))
+
+    def events(rows: DataFrame, day: str, kind: str, *more: str, value: Column = F.lit(None)) -> DataFrame:
+        return rows.filter(F.col(day).isNotNull()).select(
+            *more, F.trunc(F.col(day).cast("date"), "month").alias("month"), F.lit(kind).alias("kind"),
+            value.cast("decimal(38,2)").alias("value"))
+
+    on_listings = (events(appointment, "scheduled_datetime", "showings", "property_id")
+                   .unionByName(events(client_lead, "created_at", "leads", "property_id"))
+                   .unionByName(events(deal, "offer_date", "offers", "property_id"))
+                   .unionByName(events(deal.filter(closed), "closing_date", "closings", "property_id", value=sale_amount))
+                   .filter(F.col("property_id").isNotNull())
+                   .groupBy("property_id", "month", "kind").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value"))
+                   .join(property.select("property_id", "city", "zip_code"), "property_id").drop("property_id"))
+    listed = events(property, "date_listed", "new_listings", "city", "zip_code").withColumn("n", F.lit(1).cast("bigint"))
+    months = (on_listings.unionByName(listed).groupBy("city", "zip_code", "month").agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == c, F.col("n"))), F.lit(0)).alias(c) for c in counts],
+        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,2)").alias("sales_value"), F.sum("n").alias("events")))
+    order = Window.partitionBy("city", "zip_code").orderBy("month")  # one row a month
+    follows = F.lag("month").over(order) == F.add_months("month", -1)
+    before = F.when(follows, F.lag("events").over(order)).otherwise(0)
+    return months.select("city", "zip_code", "month", *counts, "sales_value", (F.col("events") - before).alias("activity_change"))
+
+
 # ---------------------------------------------------------------- offices
 
 def _office_scores(office: DataFrame, employee: DataFrame, property: DataFrame, client: DataFrame,
@@ -600,10 +635,7 @@ def _office_scores(office: DataFrame, employee: DataFrame, property: DataFrame,
 
 def office_performance(office: DataFrame, employee: DataFrame, property: DataFrame, client: DataFrame,
                        lease: DataFrame, appointment: DataFrame, deal: DataFrame, min_listings: int = 3) -> DataFrame:
-    """Active offices through their active staff, weighted as the office/staff/fact join counts rows.
-
-    ``successful_transactions`` is NULL where the weighted count does not fit 64 bits.
-    """
+    """Active offices through their active staff, weighted as the office/staff/fact join counts rows."""
     s = _office_scores(office, employee, property, client, lease, appointment, deal, active_leases_only=False)
     return (s.filter(F.col("listings") >= min_listings).select(
         "office_name", F.col("city").alias("office_location"),
@@ -612,17 +644,14 @@ def office_performance(office: DataFrame, employee: DataFrame, property: DataFra
         F.col("clients").cast("bigint").alias("clients_served"),
         rounded(weighted_mean(F.col("rent_w"), F.col("rent_n_w")), 0).alias("avg_rental_price"),
         F.col("appointments").cast("bigint").alias("appointments_handled"),
-        F.col("done_w").try_cast("bigint").alias("successful_transactions"),
+        F.col("done_w").try_cast("decimal(38,0)").alias("successful_transactions"),
         rounded(percent(F.col("done_w"), F.col("deals_w")), 2).alias("transaction_success_rate"))
         .orderBy(F.desc_nulls_first("transaction_success_rate"), F.desc_nulls_first("properties_managed")))
 
 
 def management_scorecard(office: DataFrame, employee: DataFrame, property: DataFrame, client: DataFrame,
                          lease: DataFrame, appointment: DataFrame, deal: DataFrame, min_listings: int = 5) -> DataFrame:
-    """Active offices with enough listings, scored on active leases, deals, closing time and listings per agent.
-
-    ``successful_transactions`` is NULL where the weighted count does not fit 64 bits.
-    """
+    """Active offices with enough listings, scored on active leases, deals, closing time and listings per agent."""
     s = _office_scores(office, employee, property, client, lease, appointment, deal, active_leases_only=True)
     rate = percent(F.col("done_w"), F.col("listings"))
     rating = (F.when(rate >= 80, PERFORMANCE_RATINGS[0]).when(rate >= 60, PERFORMANCE_RATINGS[1])
@@ -634,7 +663,7 @@ def management_scorecard(office: DataFrame, employee: DataFrame, property: DataF
         F.col("leases").cast("bigint").alias("active_leases"),
         F.col("clients").cast("bigint").alias("clients_served"),
         rounded(weighted_mean(F.col("rent_w"), F.col("rent_n_w")), 0).alias("avg_rent_managed"),
-        F.col("done_w").try_cast("bigint").alias("successful_transactions"),
+        F.col("done_w").try_cast("decimal(38,0)").alias("successful_transactions"),
         F.col("appointments").cast("bigint").alias("appointments_handled"),
         rounded(ratio(F.col("days_w"), F.col("closed_w")), 0).alias("avg_days_to_complete"),
         F.try_divide(F.col("listings"), F.col("staff")).cast("bigint").cast("double").alias("properties_per_agent"),
