@@ -22,16 +22,20 @@ DECIMAL_COLUMNS = ("list_price", "offer_amount", "final_price", "appraisal_amoun
 DATE_COLUMNS = ("listing_date", "offer_date", "accepted_date", "closing_date", "inspection_date")
 
 
+def delivered_rows(listing_feed: DataFrame) -> DataFrame:
+    """Every delivered row, redeliveries included, with missing-value tokens turned into NULL."""
+    return listing_feed.select(
+        F.col("source_seq").cast("bigint").alias("source_seq"), "received_at",
+        *[parse.null_tokens(F.col(c).cast("string")).alias(c) for c in FEED_TEXT_COLUMNS])
+
+
 def feed_rows(listing_feed: DataFrame) -> DataFrame:
     """One row per ``source_seq`` with missing-value tokens turned into NULL.
 
     Exact redeliveries share a ``source_seq`` and collapse to one row; rows
     with copied content but their own ``source_seq`` both stay.
     """
-    cleaned = listing_feed.select(
-        F.col("source_seq").cast("bigint").alias("source_seq"), "received_at",
-        *[parse.null_tokens(F.col(c).cast("string")).alias(c) for c in FEED_TEXT_COLUMNS])
-    return cleaned.dropDuplicates(["source_seq"])
+    return delivered_rows(listing_feed).dropDuplicates(["source_seq"])
 
 
 def feed_typed_values(feed: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def _row_violations(tables: dict[str, DataFrame], *families: Rules) -> DataFrame
         if own:
             found.append(_broken(table, F.col(key), own))
         for child, (parent, nested, child_id) in schema.NESTED.items():
-            if parent != table:
+            if parent != table or nested not in df.columns:  # a flat table has its children elsewhere
                 continue
             kind, column = df.schema[nested].dataType, F.col(nested)
             element = kind.elementType if isinstance(kind, T.ArrayType) else kind

@@ -1,9 +1,10 @@
 """The whole feed load: staged feed, quarantine, new table rows, and the whole tables with them.
 
-The staged feed is checkpointed once into the cluster's shared checkpoint
-folder, so every table job reads parsed rows instead of re-parsing the feed,
-and a lost executor recomputes from the checkpoint rather than from the raw
-files.
+The accepted feed rows are written once, parsed, into the cluster's shared
+checkpoint folder, so no table job parses the feed again, and a lost executor
+recomputes from there rather than from the raw files.  These rows are wide:
+they are stored by column, and only keys, ids and statuses go through the joins
+that resolve a row's keys.
 """
 
 from __future__ import annotations
@@ -17,10 +18,17 @@ from keyhaven.functions.common import as_date
 from keyhaven.operators import changes, load
 from keyhaven.operators.nested import flat_tables
 from keyhaven.plans.quarantine import CORE, accepted_rows, split
-from keyhaven.session import DEFAULT_AS_OF, checkpoint_dir
+from keyhaven.session import DEFAULT_AS_OF, scratch_path
 from keyhaven.sources.snapshot import read_table, write_snapshot, write_table
 
 CHILD_STRIDE = 100000  # ids of list items (visits, features, documents): row id × stride + position
+#: Feed texts that no table takes as they are: staging has parsed all that is needed of them.
+PARSED_TEXTS = (
+    "received_at", "status_current", "property_address_full", "listing_agent_commission_rate", "client_seller_info",
+    "client_contact_details", "property_type", "bed_bath_info", "square_feet", "list_price", "offer_amount",
+    "final_price", "appraisal_amount", "listing_date", "offer_date", "accepted_date", "closing_date",
+    "inspection_date", "commission_total", "commission_split_info", "payout_status", "security_deposit",
+    "lease_start_end")
 
 
 def _base(stored: dict[str, DataFrame], table: str, id_name: str) -> Column:
@@ -39,42 +47,52 @@ def _child_id(base: Column, seq: Column, pos: Column) -> Column:
 def _resolved_rows(core: DataFrame, snapshot: dict[str, DataFrame], offices: DataFrame, employees: DataFrame,
                    clients: DataFrame, types: DataFrame, listings: DataFrame, transactions: DataFrame,
                    domain: str = load.DEFAULT_DOMAIN) -> DataFrame:
-    """Accepted feed rows with the ids of their office, agents, parties, listing, type and transaction.
+    """Accepted feed rows' statuses, with the ids of their office, agents, parties, listing, type and transaction.
 
     Each id comes from the snapshot when the entity already exists there, else
     from the rows the load creates; every lookup is an equi-join on a
     de-duplicated key table, so it is a broadcast or a plain shuffle join.
     """
+    def known(kind: str, table: DataFrame, key: str, id_name: str) -> DataFrame:
+        return table.select(F.lit(kind).alias("kind"), F.col(key).alias("key"), F.col(id_name).alias("id"))
+
+    def named(slot: str, kind: str, key: Column) -> Column:
+        return F.struct(F.lit(slot).alias("slot"), F.lit(kind).alias("kind"), key.alias("key"))
+
     office_ids = snapshot["office"].groupBy("office_name").agg(F.min("office_id").alias("office_id")) \
         .unionByName(offices.select("office_name", "office_id"))
-    agent_ids = snapshot["employee"].groupBy("email").agg(F.min("employee_id").alias("employee_id")) \
-        .unionByName(employees.select("email", "employee_id"))
     type_ids = snapshot["property_type"].groupBy("type_name").agg(F.min("type_id").alias("type_id")) \
         .unionByName(types.select("type_name", "type_id"))
+    agent_ids = snapshot["employee"].groupBy("email").agg(F.min("employee_id").alias("employee_id")) \
+        .unionByName(employees.select("email", "employee_id"))
     known_clients = snapshot["client"].filter(F.col("email").isNotNull()).groupBy("email") \
         .agg(F.min("client_id").alias("_known_id"))
     first_new = clients.groupBy("email").agg(F.min_by("client_id", F.struct("source_seq", "party")).alias("_new_id"))
-    new_buyers = clients.filter(F.col("party") == "buyer").select("source_seq", F.col("client_id").alias("_own_id"))
-    sellers = clients.filter(F.col("party") == "seller").select("source_seq", F.col("client_id").alias("seller_id"))
-
-    rows = core.withColumns({
-        "_la_email": load.agent_email("la", "listing", domain), "_sa_email": load.agent_email("sa", "selling", domain),
-    })
-    la = agent_ids.select(F.col("email").alias("_la_email"), F.col("employee_id").alias("listing_agent_id"))
-    sa = agent_ids.select(F.col("email").alias("_sa_email"), F.col("employee_id").alias("selling_agent_id"))
-    buyer_by_email = known_clients.join(first_new, "email", "full").select(
-        F.col("email").alias("b_email"), F.coalesce("_known_id", "_new_id").alias("_reused_id"))
-    return (rows
+    buyers = known_clients.join(first_new, "email", "full").select("email", F.coalesce("_known_id", "_new_id").alias("client_id"))
+    entities = known("agent", agent_ids, "email", "employee_id").unionByName(known("buyer", buyers, "email", "client_id")) \
+        .unionByName(known("listing", listings, "listing_key", "property_id")) \
+        .unionByName(known("transaction", transactions, "transaction_code", "transaction_id"))
+
+    # One join looks up all keys of a row, and moves nothing else of it.
+    names = core.select("source_seq", F.inline(F.array(
+        named("listing_agent_id", "agent", load.agent_email("la", "listing", domain)),
+        named("selling_agent_id", "agent", load.agent_email("sa", "selling", domain)),
+        named("_reused_id", "buyer", F.col("b_email")), named("property_id", "listing", F.col("listing_key")),
+        named("deal_id", "transaction", F.col("transaction_id"))))).filter(F.col("key").isNotNull())
+    created = clients.select("source_seq", F.when(F.col("party") == "buyer", "_own_id").otherwise("seller_id").alias("slot"),
+                             F.col("client_id").alias("id"))
+    ids = names.join(entities, ["kind", "key"]).select("source_seq", "slot", "id").unionByName(created) \
+        .groupBy("source_seq").agg(*[F.max(F.when(F.col("slot") == slot, F.col("id"))).alias(slot) for slot in (
+            "listing_agent_id", "selling_agent_id", "_own_id", "_reused_id", "seller_id", "property_id", "deal_id")])
+    return (core
             .join(office_ids.withColumnRenamed("office_name", "listing_office_name"), "listing_office_name", "left")
-            .join(la, "_la_email", "left").join(sa, "_sa_email", "left")
             .join(type_ids.withColumnRenamed("type_name", "r_type_name"), "r_type_name", "left")
-            .join(new_buyers, "source_seq", "left").join(sellers, "source_seq", "left")
-            .join(buyer_by_email, "b_email", "left")
-            .withColumn("buyer_id", F.when(load._has_buyer(rows), F.coalesce("_own_id", "_reused_id")))
-            .join(listings.select("listing_key", "property_id"), "listing_key", "left")
-            .join(transactions.select(F.col("transaction_code").alias("transaction_id"),
-                                      F.col("transaction_id").alias("deal_id")), "transaction_id", "left")
-            .drop("_la_email", "_sa_email", "_own_id", "_reused_id"))
+            .withColumn("_buys", load._has_buyer(core))
+            .select("source_seq", "transaction_id", "has_transaction", "transaction_type", "r_transaction_status",
+                    "r_property_status", "t_closing_date", "amount", "office_id", "type_id", "_buys")
+            .join(ids, "source_seq", "left")
+            .withColumn("buyer_id", F.when(F.col("_buys"), F.coalesce("_own_id", "_reused_id")))
+            .drop("_buys", "_own_id", "_reused_id"))
 
 
 def _property_rows(rows: DataFrame, listings: DataFrame, transactions: DataFrame, property: DataFrame,
@@ -193,19 +211,21 @@ def normalize(feed: DataFrame, snapshot: dict[str, DataFrame], as_of: date = DEF
               checkpoint: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
     """The rows the feed adds to (or changes in) each of the sixteen flat tables, plus the rejections.
 
-    ``feed`` is the de-duplicated feed (``feed_rows``); ``snapshot`` has the stored tables, with nested columns
-    or flat.  Core rejections drop the whole row before any dimension is built, so "first" means first
+    ``feed`` is the cleaned feed, with redeliveries (``delivered_rows``) or without (``feed_rows``); ``snapshot``
+    has the stored tables, with nested columns or flat.  Core rejections drop the whole row before any dimension is built, so "first" means first
     accepted; group rejections drop only that group's rows.  Every child row
     refers to its parents by id, new or stored.
     """
     as_of, snapshot = as_date(as_of), flat_tables(snapshot)
     created = F.lit(as_of).cast("timestamp_ntz")
-    staged = load.stage_feed(feed, as_of)
-    if checkpoint:
-        checkpoint_dir(staged.sparkSession)
-        staged = staged.checkpoint()
-    core, rejects = split(staged, snapshot)
-    core = _cut(core, checkpoint)
+    # Rows are judged where they are read, and a row is accepted only if all its deliveries are.  So the
+    # feed's wide rows move once: the same shuffle finds redeliveries and rejected rows.
+    _, rejects = split(load.stage_feed(feed, as_of), snapshot)
+    core = accepted_rows(load.stage_feed(feed.dropDuplicates(["source_seq"]), as_of), rejects).drop(*PARSED_TEXTS)
+    if checkpoint:  # by column, for a reader takes few of them
+        path = scratch_path(core.sparkSession, "accepted-feed")
+        core.write.parquet(path)
+        core = core.sparkSession.read.schema(core.schema).parquet(path)
 
     # Each dimension is materialized once: every table below reads it, and the
     # plans stay small instead of repeating the whole lineage per reader.

@@ -5,10 +5,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from keyhaven import schema
 from keyhaven.operators import cleanse, load
+from keyhaven.operators.nested import flat_tables
 from keyhaven.plans import load as load_plan
 from keyhaven.plans import quarantine
 from keyhaven.sources.tables import SNAPSHOT_TABLES, Tables
+from test_quarantine import GOOD
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +130,29 @@ def test_loaded_rows_pass_the_table_rules(loaded):
             limit = schema.CAPACITY_BY_TABLE.get((table, field.name), schema.CAPACITY.get(field.name))
             if limit and isinstance(field.dataType, T.StringType):
                 assert df.filter(F.length(field.name) > limit).count() == 0, (table, field.name)
+
+
+@pytest.fixture(scope="module")
+def redelivered(spark, loaded):
+    """Made-up feed with one row delivered twice, and tables without rows."""
+    row = {"source_seq": 7, **dict.fromkeys(schema.FEED_TEXT_COLUMNS), **GOOD, "property_features_list": "Pool, Gym"}
+    feed = spark.createDataFrame([tuple(row.get(c) for c in schema.FEED_SCHEMA.names)] * 2, schema.FEED_SCHEMA)
+    return cleanse.delivered_rows(feed), {name: df.filter("false") for name, df in loaded[0].items()}
+
+
+def test_redelivered_rows_load_once(redelivered):
+    new, rejects = load_plan.normalize(*redelivered)
+    assert rejects.isEmpty()
+    assert [new[t].count() for t in ("client", "property", "property_feature", "transaction", "lease", "document")] == [2, 1, 2, 1, 1, 1]
+
+
+def test_feed_texts_stay_out_of_key_lookups(redelivered):
+    feed, stored = redelivered[0].dropDuplicates(["source_seq"]), flat_tables(redelivered[1])
+    core = load.stage_feed(feed)
+    rows = load_plan._resolved_rows(
+        core, stored, load.feed_offices(core, stored["office"]), load.feed_employees(core, stored["employee"]),
+        load.feed_clients(core, stored["client"]), load.feed_property_types(core, stored["property_type"]),
+        load.feed_property_upsert(core, stored["property"]), load.feed_transaction_upsert(core, stored["transaction"]))
+    assert set(rows.columns) & set(schema.FEED_TEXT_COLUMNS) == {"transaction_id", "transaction_type"}
+    row = rows.first()
+    assert None not in (row.office_id, row.listing_agent_id, row.type_id, row.buyer_id, row.seller_id, row.property_id, row.deal_id)
