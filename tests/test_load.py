@@ -133,11 +133,13 @@ def test_loaded_rows_pass_the_table_rules(loaded):
 
 
 @pytest.fixture(scope="module")
-def redelivered(spark, loaded):
+def redelivered(spark):
     """Made-up feed with one row delivered twice, and tables without rows."""
+    from conftest import data_root
+    t = Tables(spark, os.path.join(data_root(), "sf0.001"))
     row = {"source_seq": 7, **dict.fromkeys(schema.FEED_TEXT_COLUMNS), **GOOD, "property_features_list": "Pool, Gym"}
     feed = spark.createDataFrame([tuple(row.get(c) for c in schema.FEED_SCHEMA.names)] * 2, schema.FEED_SCHEMA)
-    return cleanse.delivered_rows(feed), {name: df.filter("false") for name, df in loaded[0].items()}
+    return cleanse.delivered_rows(feed), {name: t[name].filter("false") for name in SNAPSHOT_TABLES}
 
 
 def test_redelivered_rows_load_once(redelivered):
