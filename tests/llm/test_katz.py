@@ -1,6 +1,7 @@
 """Katz scores against a plain model in dictionaries, and the sum of all probabilities."""
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -94,3 +95,26 @@ def test_totals_exceed_32_bits(spark):
     made = katz._totals(spark.createDataFrame(rows, katz._ASKED), np.uint32, first=True).collect()
     assert [unpack(bytes(r.answers[0]), np.int64).tolist() for r in made] == [[6_000_000_000]] * 2
     assert sum(r.stats[-1] for r in made if r.stats) == 6_000_000_000
+
+
+def test_asked_keys_leave_the_disk(spark, monkeypatch):
+    disk, asked, saved = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(), set(), katz.saved
+
+    def shuffled() -> set[str]:
+        found = disk.getAllFiles()
+        return {name for name in (found.apply(i).getName() for i in range(found.size())) if name.endswith(".data")}
+
+    def watched(frame):
+        made = saved(frame)
+        asked.update(shuffled() - before)
+        return made
+
+    before = shuffled()
+    monkeypatch.setattr(katz, "saved", watched)
+    docs = spark.createDataFrame([(i, f"a b c{i % 7} d{i}") for i in range(50)], "doc_id long, text string")
+    scores = katz.score(docs, F.lit(True), slices=3)
+    end = time.monotonic() + 20
+    while shuffled() & asked and time.monotonic() < end:
+        time.sleep(0.2)
+    assert asked and not shuffled() & asked
+    assert scores.count() == 50
