@@ -2,9 +2,12 @@
 
 import math
 import time
+import weakref
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,9 +108,11 @@ def test_asked_keys_leave_the_disk(spark, monkeypatch):
         return {name for name in (found.apply(i).getName() for i in range(found.size())) if name.endswith(".data")}
 
     def watched(frame):
-        made = saved(frame)
-        asked.update(shuffled() - before)
-        return made
+        with ThreadPoolExecutor(1) as pool:
+            made = pool.submit(saved, frame)
+            while not made.done():
+                asked.update(shuffled() - before)
+        return made.result()
 
     before = shuffled()
     monkeypatch.setattr(katz, "saved", watched)
@@ -118,3 +123,18 @@ def test_asked_keys_leave_the_disk(spark, monkeypatch):
         time.sleep(0.2)
     assert asked and not shuffled() & asked
     assert scores.count() == 50
+
+
+def test_one_block_is_in_memory_at_a_time(monkeypatch):
+    alive = weakref.WeakSet()
+
+    class Block:
+        def __init__(self, batch, at):
+            alive.add(self)
+
+    def step(block, row):
+        yield row["block"].as_py(), len(alive)
+
+    monkeypatch.setattr(katz, "_Block", Block)
+    batches = [pa.RecordBatch.from_pydict({"block": [1, 2]}), pa.RecordBatch.from_pydict({"block": [3]})]
+    assert list(katz._each_block(step)(batches)) == [(1, 1), (2, 1), (3, 1)]
